@@ -65,11 +65,47 @@ def window_summary(df: DataFrame, key: str, time_col: str, size_ms: int) -> Data
 
 
 def window_apply(df: DataFrame, key: str, time_col: str, size_ms: int, func, schema: str) -> DataFrame:
-    """Run user code on all rows of one key and window; it returns zero or more rows.
-
-    ``func(pandas.DataFrame) -> pandas.DataFrame`` receives the group's rows
-    with ``window_start`` and ``window_end``. This is the one aggregate that
-    buffers a whole window, so it suits code no built-in aggregate expresses.
+    """Run user code over whole windows: ``func(pandas.DataFrame) ->
+    pandas.DataFrame`` receives the rows of one or more complete (key, window)
+    groups, with ``window_start`` and ``window_end``, and returns zero or more
+    rows for them.
+
+    Rows are hash-partitioned by key and window, so a hot key's windows spread
+    over all tasks, and sorted within each partition. Arrow batches stream
+    through the function; a window cut by a batch boundary is held back and
+    completed with the next batch, so no call ever sees part of a window and
+    no call buffers more than one batch plus one window.
     """
     windowed = assign_window(df.where(F.col(key).isNotNull()), time_col, size_ms)
-    return windowed.groupBy(key, "window_start").applyInPandas(func, schema)
+    ordered = windowed.repartition(key, "window_start").sortWithinPartitions(key, "window_start")
+
+    def run(batches):
+        import pandas as pd
+
+        held = None
+        for pdf in batches:
+            if held is not None and len(held):
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = (pdf[key] == pdf[key].iloc[-1]) & (pdf["window_start"] == pdf["window_start"].iloc[-1])
+            held = pdf[last]
+            complete = pdf[~last]
+            if len(complete):
+                yield func(complete)
+        if held is not None and len(held):
+            yield func(held)
+
+    return ordered.mapInPandas(run, schema)
+
+
+def per_window(func, key: str):
+    """Adapt code written for a single (key, window) group to ``window_apply``."""
+
+    def apply(pdf):
+        import pandas as pd
+
+        parts = [func(g) for _, g in pdf.groupby([key, "window_start"], sort=False)]
+        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
+
+    return apply

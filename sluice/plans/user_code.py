@@ -1,13 +1,13 @@
 """User code per key and window.
 
-``window_apply`` hands all rows of one sensor and 5-second window to a
-Python function as a pandas DataFrame and takes back zero or more rows. A
-window holds at most the rows of its five seconds, so the buffered group is
-bounded by a sensor's event rate, not by its total row count.
+``window_apply`` hands whole windows (all rows of a sensor's 5-second window,
+never part of one) to a Python function as pandas DataFrames, one Arrow batch
+at a time, and takes back zero or more rows per window.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,22 +22,14 @@ WINDOW_STATS_SCHEMA = (
 
 
 def temperature_window_stats(group: pd.DataFrame) -> pd.DataFrame:
-    """Example user code: median and spread of the window's finite
-    temperatures; no row when the window has none."""
-    temps = group["temperature"].astype("float64")
-    temps = temps[temps.notna() & ~temps.isin([float("inf"), float("-inf")])]
-    if temps.empty:
-        return pd.DataFrame(columns=["sensor_id", "window_start", "window_end", "readings", "median_temperature",
-                                     "temperature_spread"])
-    first = group.iloc[0]
-    return pd.DataFrame({
-        "sensor_id": [first["sensor_id"]],
-        "window_start": [int(first["window_start"])],
-        "window_end": [int(first["window_end"])],
-        "readings": [int(len(temps))],
-        "median_temperature": [float(temps.median())],
-        "temperature_spread": [float(temps.max() - temps.min())],
-    })
+    """Example user code, given whole windows: median and spread of each
+    window's finite temperatures, and how many there are; windows without a
+    finite temperature give no row."""
+    finite = group[group["temperature"].notna() & np.isfinite(group["temperature"].astype("float64"))]
+    g = finite.groupby(["sensor_id", "window_start", "window_end"], sort=False)["temperature"]
+    out = g.agg(readings="count", median_temperature="median", low="min", high="max").reset_index()
+    out["temperature_spread"] = out["high"] - out["low"]
+    return out[["sensor_id", "window_start", "window_end", "readings", "median_temperature", "temperature_spread"]]
 
 
 def window_apply(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,7 @@ def with_watermark(
     floor: int | None = None,
     inclusive: bool = False,
     buckets: int | None = None,
+    carried_max: int | None = None,
 ) -> DataFrame:
     """Add the global watermark each row meets in arrival order:
     ``max(earlier event times) - delay_ms - offset_ms``.
@@ -103,9 +104,13 @@ def with_watermark(
     close once ``end - 1 <= watermark``. ``floor`` starts the running maximum at
     a value (0 for a maximum that starts at the epoch), in which case the first
     row also gets a watermark. ``inclusive`` counts the row itself.
+    ``carried_max`` is the largest event time of rows that arrived before
+    ``df`` (earlier micro-batches of a stream).
     """
     out = prefix_max(df, order_cols, time_col, "__prev_max", inclusive=inclusive, buckets=buckets)
     prev = F.col("__prev_max")
+    if carried_max is not None:
+        prev = F.greatest(prev, F.lit(carried_max).cast("bigint"))
     if floor is not None:
         prev = F.greatest(prev, F.lit(floor).cast("bigint"))
     return out.withColumn(out_col, prev - F.lit(delay_ms + offset_ms)).drop("__prev_max")

@@ -175,3 +175,18 @@ def parity_routes(rows: DataFrame) -> DataFrame:
 def bounded_source(spark: SparkSession, folder: str) -> DataFrame:
     """A finite table run as a batch through the same job a stream runs."""
     return parity_routes(read_table(spark, folder, "readings"))
+
+
+# Reference SQL (DuckDB) for streams whose drained result equals a table.
+
+LINE_FEED_SQL = """
+SELECT seq, received_at, line FROM water_lines
+"""
+
+CAPTURED_BIN_LOG_MESSAGES_SQL = """
+SELECT DISTINCT msg_offset, value->>'$.op' AS op, value AS json
+FROM change_json
+WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+  AND value->>'$.op' IN ('r', 'c', 'u', 'd')
+  AND value->>'$.source.db' = 'test' AND value->>'$.source.table' = 'bin_log'
+"""

@@ -14,33 +14,51 @@ a key's first reading counts as a rise. Two rules are offered:
     segment ends with a drop strictly within the hold.
 
 A timer fires only if it is due no later than ``clock_end`` (the largest time
-seen). Both rules use bounded-depth ``lag``/``lead`` and a running count over
-chunked windows, so no key is processed in one task.
+seen). Rows are shuffled once, by key and event-time chunk; the counts and
+neighbours that cross chunk edges come from per-chunk summaries (one row per
+chunk) joined back, so no key is processed in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.sequence import DEFAULT_CHUNK_MS, neighbours, next_name, prev_name, running_count
+from sluice.operators.sequence import CHUNK, DEFAULT_CHUNK_MS, with_previous
 
 
 def _with_changes(df: DataFrame, key: str, order: list[str], level: str, chunk_ms: int) -> DataFrame:
-    p = neighbours(df, [key], order, [level], back=1, chunk_ms=chunk_ms)
-    prev = F.col(prev_name(level))
+    rows = df.where(F.col(key).isNotNull() & F.col(level).isNotNull())
+    p = with_previous(rows, key, order, level, "__before", chunk_ms)
+    prev = F.col("__before")
     return (
         p.withColumn("is_rise", prev.isNull() | (F.col(level) > prev))
         .withColumn("is_drop", prev.isNotNull() & (F.col(level) < prev))
-        .drop(prev_name(level))
+        .drop("__before", "__rn")
     )
 
 
+def _next_in_key(events: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``__next``: the time of the key's next event in ``events``; within a
+    chunk a ``lead``, at a chunk's end the first event of the key's next chunk
+    that has one."""
+    time_col = order[0]
+    w = Window.partitionBy(key, CHUNK).orderBy(*order)
+    ranked = events.withColumn("__lead", F.lead(time_col).over(w))
+    firsts = ranked.groupBy(key, CHUNK).agg(F.min(time_col).alias("__first"))
+    after = firsts.select(key, CHUNK, F.lead("__first").over(Window.partitionBy(key).orderBy(CHUNK)).alias("__after"))
+    return ranked.join(after, [key, CHUNK], "left").withColumn(
+        "__next", F.coalesce(F.col("__lead"), F.col("__after"))).drop("__lead", "__after")
+
+
 def _alerts(armed: DataFrame, key: str, time_col: str, hold_ms: int, clock_end: Column) -> DataFrame:
     due = F.col(time_col) + F.lit(hold_ms)
-    return armed.where(due <= clock_end).select(
-        key, F.col(time_col).alias("armed_at"), due.alias("fired_at")
-    )
+    return armed.where(due <= clock_end).select(key, F.col(time_col).alias("armed_at"), due.alias("fired_at"))
+
+
+def _not_cut(time_col: str, hold_ms: int) -> Column:
+    nxt = F.col("__next")
+    return nxt.isNull() | (nxt >= F.col(time_col) + F.lit(hold_ms))
 
 
 def toggle_alerts(
@@ -49,14 +67,15 @@ def toggle_alerts(
 ) -> DataFrame:
     """Alerts under the toggle rule: (key, armed_at, fired_at)."""
     time_col = order[0]
-    rows = df.where(F.col(key).isNotNull() & F.col(level).isNotNull())
-    rises = _with_changes(rows, key, order, level, chunk_ms).where("is_rise")
-    numbered = running_count(rises, [key], order, F.lit(True), "rise_no", chunk_ms=chunk_ms)
-    nxt = neighbours(numbered, [key], order, [time_col], ahead=1, chunk_ms=chunk_ms)
-    next_rise = F.col(next_name(time_col))
-    armed = nxt.where(
-        (F.col("rise_no") % 2 == 1) & (next_rise.isNull() | (next_rise >= F.col(time_col) + F.lit(hold_ms)))
-    )
+    rises = _with_changes(df, key, order, level, chunk_ms).where("is_rise")
+    w = Window.partitionBy(key, CHUNK).orderBy(*order)
+    rises = rises.withColumn("__k", F.row_number().over(w))
+    counts = rises.groupBy(key, CHUNK).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, CHUNK, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    numbered = rises.join(offsets, [key, CHUNK], "left").withColumn("rise_no", F.col("__offset") + F.col("__k"))
+    nxt = _next_in_key(numbered, key, order)
+    armed = nxt.where((F.col("rise_no") % 2 == 1) & _not_cut(time_col, hold_ms))
     return _alerts(armed, key, time_col, hold_ms, clock_end)
 
 
@@ -66,15 +85,13 @@ def no_drop_alerts(
 ) -> DataFrame:
     """Alerts under the no-drop rule: (key, armed_at, fired_at)."""
     time_col = order[0]
-    rows = df.where(F.col(key).isNotNull() & F.col(level).isNotNull())
-    changes = _with_changes(rows, key, order, level, chunk_ms).where("is_rise OR is_drop")
+    changes = _with_changes(df, key, order, level, chunk_ms).where("is_rise OR is_drop")
     # A rise opens its segment's timer when the change before it is a drop or absent.
-    e1 = neighbours(changes, [key], order, ["is_drop"], back=1, chunk_ms=chunk_ms)
-    before = F.col(prev_name("is_drop"))
-    first_rises = e1.withColumn("first_rise", F.col("is_rise") & (before.isNull() | before))
-    # After a segment's first rise the next drop-or-first-rise is the segment's closing drop.
-    marks = first_rises.where("is_drop OR first_rise").drop(prev_name("is_drop"))
-    e2 = neighbours(marks, [key], order, [time_col], ahead=1, chunk_ms=chunk_ms)
-    closing = F.col(next_name(time_col))
-    armed = e2.where(F.col("first_rise") & (closing.isNull() | (closing >= F.col(time_col) + F.lit(hold_ms))))
+    marked = with_previous(changes, key, order, "is_drop", "__drop_before", chunk_ms)
+    before = F.col("__drop_before")
+    firsts = marked.withColumn("first_rise", F.col("is_rise") & (before.isNull() | before)).drop("__rn")
+    # After a segment's first rise the next drop-or-first-rise is the drop that closes it.
+    marks = firsts.where("is_drop OR first_rise")
+    nxt = _next_in_key(marks, key, order)
+    armed = nxt.where(F.col("first_rise") & _not_cut(time_col, hold_ms))
     return _alerts(armed, key, time_col, hold_ms, clock_end)

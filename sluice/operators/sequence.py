@@ -26,15 +26,38 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_MS = 3_600_000
 
-_CHUNK = "__chunk"
+CHUNK = "__chunk"
 _RN = "__rn"
 _CNT = "__cnt"
 
 
-def _chunk(time_col: str, chunk_ms: int) -> Column:
+def chunk_of(time_col: str, chunk_ms: int) -> Column:
+    """Event-time chunk number of a row: floor of time over the chunk length."""
     return F.floor(F.col(time_col) / F.lit(chunk_ms)).cast("bigint")
 
 
+def with_previous(df: DataFrame, key: str, order: list[str], value: str, out_col: str,
+                  chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Add ``out_col``, the previous row's ``value`` of the same key, with one
+    shuffle of the rows by ``(key, chunk)``.
+
+    Inside a chunk it is a ``lag``; a chunk's first row takes the last value of
+    the key's previous chunk from a per-chunk summary (one row per chunk)
+    joined back on ``(key, chunk)``. The result keeps ``__chunk`` and
+    ``__rn`` (the row's rank in its chunk) and stays partitioned by
+    ``(key, chunk)``, so windows on the same key and chunk need no new shuffle.
+    Rows that already carry ``__chunk`` keep it, and their partitioning.
+    """
+    x = df if CHUNK in df.columns else df.withColumn(CHUNK, chunk_of(order[0], chunk_ms))
+    w = Window.partitionBy(key, CHUNK).orderBy(*order)
+    x = x.withColumn(_RN, F.row_number().over(w)).withColumn("__lag", F.lag(value).over(w))
+    last = x.groupBy(key, CHUNK).agg(F.max_by(value, F.struct(*order)).alias("__last"))
+    carry = last.select(key, CHUNK, F.lag("__last").over(Window.partitionBy(key).orderBy(CHUNK)).alias("__carry"))
+    y = x.join(carry, [key, CHUNK], "left")
+    prev = F.when(F.col(_RN) == 1, F.col("__carry")).otherwise(F.col("__lag"))
+    return y.withColumn(out_col, prev).drop("__lag", "__carry")
+
+
 def prev_name(col: str, i: int = 1) -> str:
     return f"prev{i}_{col}"
 
@@ -58,10 +81,10 @@ def neighbours(
     null where there is none. ``order`` must order each key's rows totally
     and start with the event-time column in milliseconds."""
     reach = back + ahead
-    x = df.withColumn(_CHUNK, _chunk(order[0], chunk_ms))
-    in_chunk = Window.partitionBy(*key, _CHUNK).orderBy(*order)
+    x = df.withColumn(CHUNK, chunk_of(order[0], chunk_ms))
+    in_chunk = Window.partitionBy(*key, CHUNK).orderBy(*order)
     x = x.withColumn(_RN, F.row_number().over(in_chunk)).withColumn(
-        _CNT, F.count(F.lit(1)).over(Window.partitionBy(*key, _CHUNK))
+        _CNT, F.count(F.lit(1)).over(Window.partitionBy(*key, CHUNK))
     )
 
     def shifted(frame: DataFrame, w: Window) -> DataFrame:
@@ -77,7 +100,7 @@ def neighbours(
 
     interior = shifted(x, in_chunk).where(~needs_fix)
     boundary = shifted(x.where(near_edge), Window.partitionBy(*key).orderBy(*order)).where(needs_fix)
-    return interior.unionByName(boundary).drop(_CHUNK, _RN, _CNT)
+    return interior.unionByName(boundary).drop(CHUNK, _RN, _CNT)
 
 
 def running_count(
@@ -92,15 +115,15 @@ def running_count(
     """Add ``out_col``: how many rows of the same key, up to and including this
     one in ``order``, satisfy ``flag``."""
     ones = F.when(flag, 1).otherwise(0)
-    x = df.withColumn(_CHUNK, _chunk(order[0], chunk_ms)).withColumn("__one", ones)
-    upto = Window.partitionBy(*key, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = df.withColumn(CHUNK, chunk_of(order[0], chunk_ms)).withColumn("__one", ones)
+    upto = Window.partitionBy(*key, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = x.withColumn("__local", F.sum("__one").over(upto))
 
-    per_chunk = x.groupBy(*key, _CHUNK).agg(F.sum("__one").alias("__in_chunk"))
-    earlier = Window.partitionBy(*key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(*key, _CHUNK, F.coalesce(F.sum("__in_chunk").over(earlier), F.lit(0)).alias("__offset"))
+    per_chunk = x.groupBy(*key, CHUNK).agg(F.sum("__one").alias("__in_chunk"))
+    earlier = Window.partitionBy(*key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(*key, CHUNK, F.coalesce(F.sum("__in_chunk").over(earlier), F.lit(0)).alias("__offset"))
 
-    joined = local.join(offsets, on=[*key, _CHUNK], how="inner")
+    joined = local.join(offsets, on=[*key, CHUNK], how="inner")
     return joined.withColumn(out_col, (F.col("__local") + F.col("__offset")).cast("bigint")).drop(
-        _CHUNK, "__one", "__local", "__offset"
+        CHUNK, "__one", "__local", "__offset"
     )

@@ -48,10 +48,10 @@ def arrival_ranges(df: DataFrame, first_order_col: str, buckets: int | None = No
     cuts = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * n)) if n > 1 else []
     inner = sorted(set(c for c in cuts if c is not None))
     if not inner:
-        return keyed.withColumn(_RANGE, F.lit(0.0)).drop(_KEY)
+        return keyed.withColumn(_RANGE, F.lit(0)).drop(_KEY)
     splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_RANGE, handleInvalid="keep")
-    return bucketizer.transform(keyed).drop(_KEY)
+    return bucketizer.transform(keyed).withColumn(_RANGE, F.col(_RANGE).cast("int")).drop(_KEY)
 
 
 def prefix_max(

@@ -35,8 +35,7 @@ def non_decreasing_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matches(rows: DataFrame, carry: list[str]) -> DataFrame:
-    flagged = patterns.non_decreasing_flag(rows, "sensor_id", EVENT_ORDER, "temperature")
-    return patterns.pattern_matches(flagged, "sensor_id", EVENT_ORDER, carry, n=MATCH_LEN)
+    return patterns.rising_runs(rows, "sensor_id", EVENT_ORDER, "temperature", carry, n=MATCH_LEN)
 
 
 def pattern_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,3 +108,18 @@ def test_fixture_time_origin(spark):
     got = patterns.non_decreasing_flag(df, "sensor_id", ["ts_ms", "seq"], "temperature", chunk_ms=1)
     assert sorted((r.seq, r.qualifies) for r in got.collect()) == [(1, False), (2, True), (3, True)]
     assert dt.datetime.fromtimestamp(0, dt.timezone.utc).year == 1970
+
+
+def test_small_chunks_match_reference_sql(spark, sf001):
+    # Five-minute chunks put many chunk edges inside every sensor's readings.
+    src = spark.read.parquet(f"{sf001}/readings.parquet")
+    order = ["ts_ms", "seq"]
+    end = src.select(F.max("ts_ms")).scalar()
+    temps = src.where("sensor_id IS NOT NULL AND temperature IS NOT NULL")
+    runs = patterns.rising_runs(temps, "sensor_id", order, "temperature", ["seq"], chunk_ms=300_000).select(
+        "sensor_id", F.col("seqs")[0].alias("first_seq"), "seqs")
+    assert_matches_sql(runs, sf001, S.PATTERN_MATCH_SEQS_SQL, key=["first_seq"])
+    toggle = alerts.toggle_alerts(src, "sensor_id", order, "level", hold_ms=10000, clock_end=end, chunk_ms=300_000)
+    assert_matches_sql(toggle, sf001, S.TOGGLE_ALERTS_SQL, key=["sensor_id", "armed_at"])
+    nodrop = alerts.no_drop_alerts(src, "sensor_id", order, "level", hold_ms=10000, clock_end=end, chunk_ms=300_000)
+    assert_matches_sql(nodrop, sf001, S.NO_DROP_ALERTS_SQL, key=["sensor_id", "armed_at"])

@@ -199,3 +199,95 @@ SELECT f.sensor_id, f.t AS armed_at, f.t + 10000 AS fired_at
 FROM first_rise f LEFT JOIN closing d ON f.sensor_id = d.sensor_id AND f.segment = d.segment
 WHERE (d.drop_t IS NULL OR d.drop_t >= f.t + 10000) AND f.t + 10000 <= (SELECT max(ts_ms) FROM readings)
 """
+
+_RECORD_RUNS_CTE = r"""
+WITH t AS (SELECT seq, received_at, string_split(line, chr(9)) AS f FROM record_lines),
+s AS (
+  SELECT *, regexp_replace(f[2], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS sv,
+            regexp_replace(f[3], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS st
+  FROM t),
+p AS (
+  SELECT seq, received_at, f[1] AS sensor_id,
+    CASE WHEN regexp_full_match(sv, '[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))')
+         THEN TRY_CAST(sv AS DOUBLE) END AS temperature,
+    CASE WHEN regexp_full_match(st, '[+-]?[0-9]+') THEN TRY_CAST(st AS BIGINT) END AS ts_ms, len(f) AS n
+  FROM s),
+ok AS (SELECT * FROM p WHERE n >= 3 AND temperature IS NOT NULL AND ts_ms IS NOT NULL),
+w AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3001 AS wm
+  FROM ok),
+kept AS (SELECT * FROM w WHERE wm IS NULL OR ts_ms > wm),
+r AS (SELECT *, lag(temperature) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS prev FROM kept),
+q AS (
+  SELECT * FROM r
+  WHERE prev IS NOT NULL AND prev::VARCHAR <> 'nan' AND temperature::VARCHAR <> 'nan' AND temperature >= prev),
+m AS (
+  SELECT sensor_id, seq, ts_ms, temperature,
+         lead(seq, 1) OVER v AS s1, lead(seq, 2) OVER v AS s2,
+         lead(temperature, 1) OVER v AS v1, lead(temperature, 2) OVER v AS v2,
+         lead(ts_ms, 1) OVER v AS t1, lead(ts_ms, 2) OVER v AS t2
+  FROM q WINDOW v AS (PARTITION BY sensor_id ORDER BY ts_ms, seq))
+"""
+
+RECORD_RISING_RUNS_SQL = _RECORD_RUNS_CTE + """
+SELECT sensor_id, seq AS first_seq, [seq, s1, s2] AS seqs, [temperature, v1, v2] AS temperatures,
+       [ts_ms, t1, t2] AS times
+FROM m WHERE s2 IS NOT NULL
+"""
+
+_SUMS_AND_ALERTS = """
+main AS (
+  SELECT 'main' AS output, sensor_id, window_start, window_start + 5000 AS window_end,
+         sum(level)::BIGINT AS level_sum, arg_min(ts_ms, (arrival, seq)) AS first_ts,
+         NULL::BIGINT AS armed_at, NULL::BIGINT AS fired_at
+  FROM tagged WHERE NOT is_late AND sensor_id IS NOT NULL AND level IS NOT NULL
+  GROUP BY sensor_id, window_start),
+ch AS (
+  SELECT sensor_id, ts_ms, seq, level, lag(level) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS prev
+  FROM src WHERE sensor_id IS NOT NULL AND level IS NOT NULL),
+rises AS (
+  SELECT sensor_id, ts_ms,
+         row_number() OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS n,
+         lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS next_rise
+  FROM ch WHERE prev IS NULL OR level > prev),
+side AS (
+  SELECT 'side' AS output, sensor_id, NULL::BIGINT AS window_start, NULL::BIGINT AS window_end,
+         NULL::BIGINT AS level_sum, NULL::BIGINT AS first_ts, ts_ms AS armed_at, ts_ms + 10000 AS fired_at
+  FROM rises
+  WHERE n % 2 = 1 AND (next_rise IS NULL OR next_rise >= ts_ms + 10000)
+    AND ts_ms + 10000 <= (SELECT max(ts_ms) FROM src))
+SELECT * FROM main UNION ALL SELECT * FROM side
+"""
+
+READING_SUMS_AND_ALERTS_SQL = """
+WITH src AS (SELECT *, arrived_at AS arrival FROM readings),
+tagged AS (
+  SELECT *, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start,
+         coalesce(ts_ms - ((ts_ms % 5000) + 5000) % 5000 + 4999
+                  <= max(ts_ms) OVER (ORDER BY arrival, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2001,
+                  false) AS is_late
+  FROM src),
+""" + _SUMS_AND_ALERTS
+
+WATER_LINE_SUMS_AND_ALERTS_SQL = r"""
+WITH t AS (
+  SELECT seq, received_at, list_filter(string_split(line, ','), lambda x: x <> '') AS toks FROM water_lines),
+s AS (
+  SELECT *, regexp_replace(toks[2], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS s2,
+            regexp_replace(toks[3], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS s3
+  FROM t WHERE len(toks) >= 3),
+src AS (
+  SELECT seq, received_at AS arrival, toks[1] AS sensor_id,
+    TRY_CAST(CASE WHEN regexp_full_match(s2, '[+-]?[0-9]+') THEN TRY_CAST(s2 AS HUGEINT) * 1000 END AS BIGINT) AS ts_ms,
+    CASE WHEN regexp_full_match(s3, '[+-]?[0-9]+') THEN TRY_CAST(s3 AS INTEGER) END AS level
+  FROM s),
+good AS (SELECT * FROM src WHERE ts_ms IS NOT NULL AND level IS NOT NULL),
+tagged AS (
+  SELECT *, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start,
+         coalesce(ts_ms - ((ts_ms % 5000) + 5000) % 5000 + 4999
+                  <= max(ts_ms) OVER (ORDER BY arrival, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2001,
+                  false) AS is_late
+  FROM good),
+""" + _SUMS_AND_ALERTS.replace(
+    "FROM src WHERE sensor_id IS NOT NULL AND level IS NOT NULL", "FROM good").replace(
+    "(SELECT max(ts_ms) FROM src)", "(SELECT max(ts_ms) FROM good)")

@@ -17,6 +17,10 @@ CASES = [
     (S.pattern_select, S.PATTERN_MATCH_SPANS_SQL, ["first_seq"], ["sensor_id", "first_seq", "span_ms"]),
     (S.level_timer_alert, S.TOGGLE_ALERTS_SQL, ["sensor_id", "armed_at"], None),
     (S.level_timer_alert_no_drop, S.NO_DROP_ALERTS_SQL, ["sensor_id", "armed_at"], None),
+    (S.temperature_rise_matches, S.RECORD_RISING_RUNS_SQL, ["first_seq"], None),
+    (S.alerts_and_sums, S.READING_SUMS_AND_ALERTS_SQL, ["output", "sensor_id", "window_start", "armed_at"], None),
+    (S.water_level_sums_with_alerts, S.WATER_LINE_SUMS_AND_ALERTS_SQL,
+     ["output", "sensor_id", "window_start", "armed_at"], None),
 ]
 
 
@@ -44,6 +48,10 @@ def test_pattern_examples(spark, chunk_ms):
                                      chunk_ms=chunk_ms)
     m = patterns.pattern_matches(b, "sensor_id", order, ["seq"], chunk_ms=chunk_ms)
     assert sorted(r.seqs for r in m.collect()) == [[2, 3, 5], [3, 5, 6]]
+    runs = patterns.rising_runs(_series(spark, "s", [1, 2, 3, 0, 4, 5]), "sensor_id", order, "temperature",
+                                ["seq", "temperature"], chunk_ms=chunk_ms)
+    assert sorted((r.seqs, r.temperatures) for r in runs.collect()) == [
+        ([2, 3, 5], [2.0, 3.0, 4.0]), ([3, 5, 6], [3.0, 4.0, 5.0])]
 
 
 def test_nan_never_qualifies(spark):

@@ -17,14 +17,14 @@ from sluice.operators import ingest
 from sluice.operators import watermark as wm
 from sluice.operators import windows
 from sluice.session import fresh_dir
-from sluice.sinks.labelled import read_labelled, write_labelled
+from sluice.sinks.labelled import output, read_labelled, write_labelled, write_outputs
 from sluice.sources.tables import read_table
 
 ARRIVAL = ["received_at", "seq"]
 LINE_COLUMNS = ["seq", "received_at", "line"]
 
 
-def write_outputs(spark: SparkSession, df: DataFrame, name: str, label: Column) -> DataFrame:
+def write_by_label(spark: SparkSession, df: DataFrame, name: str, label: Column) -> DataFrame:
     """Write ``df`` once, labelled per row, and return the written table."""
     out = df.withColumn("label", label.cast("string"))
     path = write_labelled(out, fresh_dir(spark, name))
@@ -51,7 +51,7 @@ def filter_min_fields(spark: SparkSession, folder: str) -> DataFrame:
 def water_levels_written(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "water_lines")
     parsed = ingest.parse_water_levels(lines)
-    return write_outputs(spark, parsed, "water-levels", _parsed_or_quarantine())
+    return write_by_label(spark, parsed, "water-levels", _parsed_or_quarantine())
 
 
 def ingest_water_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,43 +72,38 @@ def ingest_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_csv_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed comma-separated temperature readings; bad lines are quarantined."""
     parsed = ingest.parse_csv_readings(read_table(spark, folder, "reading_lines"))
-    written = write_outputs(spark, parsed, "csv-readings", _parsed_or_quarantine())
+    written = write_by_label(spark, parsed, "csv-readings", _parsed_or_quarantine())
     return written.where(F.col("label") == "parsed").select("seq", "received_at", "sensor_id", "ts_ms", "temperature")
 
 
 def ingest_tsv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed tab-separated sensor records; bad lines are quarantined."""
     parsed = ingest.parse_tsv_records(read_table(spark, folder, "record_lines"))
-    written = write_outputs(spark, parsed, "tsv-records", _parsed_or_quarantine())
+    written = write_by_label(spark, parsed, "tsv-records", _parsed_or_quarantine())
     return written.where(F.col("label") == "parsed").select("seq", "received_at", "sensor_id", "temperature", "ts_ms")
 
 
-def _late_label(delay_ms: int, size_ms: int, parsed: DataFrame) -> DataFrame:
-    """Tag lateness on parsed rows only and label every line."""
+def _split_lines(parsed: DataFrame, delay_ms: int, size_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Bad lines with their reason, and parsed rows tagged with lateness under
+    the global watermark over parsed rows in arrival order."""
+    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
     good = parsed.where(F.col("reason").isNull())
-    bad = parsed.where(F.col("reason").isNotNull())
-    tagged = wm.lateness(good, ARRIVAL, "ts_ms", size_ms=size_ms, delay_ms=delay_ms)
-    bad = bad.withColumn("watermark", F.lit(None).cast("bigint")).withColumn("is_late", F.lit(None).cast("boolean"))
-    return tagged.unionByName(bad)
+    return bad, wm.lateness(good, ARRIVAL, "ts_ms", size_ms=size_ms, delay_ms=delay_ms)
 
 
-def _lateness_label() -> Column:
-    return (
-        F.when(F.col("reason").isNotNull(), "quarantine")
-        .when(F.col("is_late"), "late")
-        .otherwise("on_time")
-    )
+WINDOW_AVG_COLUMNS = ["sensor_id", "window_start", "window_end", "avg_temperature"]
 
 
 def temperature_window_average(spark: SparkSession, folder: str) -> DataFrame:
     """From comma-separated lines: mean temperature per sensor and 5 s window
-    over rows that arrived before their window closed (3 s watermark)."""
+    over rows that arrived before their window closed (3 s watermark). Bad
+    lines are written to the ``quarantine`` output in the same pass."""
     parsed = ingest.parse_csv_readings(read_table(spark, folder, "reading_lines"))
-    written = write_outputs(spark, _late_label(3000, 5000, parsed), "temperature-windows", _lateness_label())
-    on_time = written.where(F.col("label") == "on_time")
-    return windows.tumbling_avg(on_time, "sensor_id", "ts_ms", "temperature", 5000, count_col=None).select(
-        "sensor_id", "window_start", "window_end", "avg_temperature"
-    )
+    bad, tagged = _split_lines(parsed, 3000, 5000)
+    avgs = windows.tumbling_avg(tagged.where(~F.col("is_late")), "sensor_id", "ts_ms", "temperature", 5000,
+                                count_col=None).select(*WINDOW_AVG_COLUMNS)
+    written = write_outputs({"quarantine": bad, "windows": avgs}, fresh_dir(spark, "temperature-windows"))
+    return output(written, "windows", WINDOW_AVG_COLUMNS)
 
 
 def report_line(key: Column, start: Column, end: Column, mean: Column) -> Column:
@@ -124,15 +119,18 @@ def late_reading_window_average(spark: SparkSession, folder: str) -> DataFrame:
     with a report line; late rows go, unchanged, to the ``late`` output and bad
     lines to ``quarantine``."""
     parsed = ingest.parse_tsv_records(read_table(spark, folder, "record_lines"))
-    written = write_outputs(spark, _late_label(3000, 5000, parsed), "record-windows", _lateness_label())
-    on_time = written.where(F.col("label") == "on_time")
-    avgs = windows.tumbling_avg(on_time, "sensor_id", "ts_ms", "temperature", 5000, count_col=None)
-    return avgs.select(
-        "sensor_id", "window_start", "window_end", "avg_temperature",
+    bad, tagged = _split_lines(parsed, 3000, 5000)
+    late = tagged.where(F.col("is_late")).select("seq", "received_at", "line", "sensor_id", "temperature", "ts_ms")
+    avgs = windows.tumbling_avg(tagged.where(~F.col("is_late")), "sensor_id", "ts_ms", "temperature", 5000,
+                                count_col=None)
+    reports = avgs.select(
+        *WINDOW_AVG_COLUMNS,
         report_line(F.col("sensor_id"), F.col("window_start"), F.col("window_end"), F.col("avg_temperature")).alias(
             "report"
         ),
     )
+    written = write_outputs({"quarantine": bad, "late": late, "windows": reports}, fresh_dir(spark, "record-windows"))
+    return output(written, "windows", [*WINDOW_AVG_COLUMNS, "report"])
 
 
 # ------------------------------------------------------------------ code/time
@@ -142,20 +140,23 @@ CODE_WINDOW_MS = 3000
 CODE_DELAY_MS = 10000
 
 
-def code_times_written(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = ingest.parse_code_times(read_table(spark, folder, "code_lines"))
-    return write_outputs(spark, parsed, "code-times", _parsed_or_quarantine())
+CODE_COLUMNS = ["seq", "received_at", "code", "time_ms"]
+
+
+def parsed_code_times(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.parse_code_times(read_table(spark, folder, "code_lines"))
 
 
 def code_times(spark: SparkSession, folder: str) -> DataFrame:
-    written = code_times_written(spark, folder)
-    return written.where(F.col("label") == "parsed").select("seq", "received_at", "code", "time_ms")
+    """Parsed code/time rows (bad lines left out)."""
+    return parsed_code_times(spark, folder).where(F.col("reason").isNull()).select(*CODE_COLUMNS)
 
 
 def ingest_code_times(spark: SparkSession, folder: str) -> DataFrame:
     """Typed code/time pairs; the code keeps its leading zeros. Lines with
     fewer than two tokens or a non-integer time are quarantined."""
-    return code_times(spark, folder)
+    written = write_by_label(spark, parsed_code_times(spark, folder), "code-times", _parsed_or_quarantine())
+    return written.where(F.col("label") == "parsed").select(*CODE_COLUMNS)
 
 
 def watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,12 +194,15 @@ def window_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 def code_window_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Code/time lines → quarantine bad lines → custom watermark (running
     maximum from 0, minus 10 s) → drop late rows → 3 s window summaries as text."""
-    written = code_times_written(spark, folder)
-    rows = written.where(F.col("label") == "parsed").select("seq", "received_at", "code", "time_ms")
+    parsed = parsed_code_times(spark, folder)
+    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    rows = parsed.where(F.col("reason").isNull()).select(*CODE_COLUMNS)
     marked = wm.with_watermark(rows, ARRIVAL, "time_ms", CODE_DELAY_MS, offset_ms=0, floor=0)
     tagged = wm.tag_late(marked, "time_ms", CODE_WINDOW_MS)
-    summary = windows.window_summary(tagged.where(~F.col("is_late")), "code", "time_ms", CODE_WINDOW_MS)
-    return _summary_texts(summary)
+    summary = _summary_texts(windows.window_summary(tagged.where(~F.col("is_late")), "code", "time_ms",
+                                                    CODE_WINDOW_MS))
+    written = write_outputs({"quarantine": bad, "windows": summary}, fresh_dir(spark, "code-windows"))
+    return output(written, "windows", summary.columns)
 
 
 # Reference SQL (DuckDB) for the ingestion and code/time jobs. Numbers may

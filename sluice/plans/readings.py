@@ -15,15 +15,14 @@ from sluice.functions.timefmt import plain_double_text, utc_day
 from sluice.operators import watermark as wm
 from sluice.operators import windows
 from sluice.session import fresh_dir
-from sluice.sinks.labelled import read_labelled, write_labelled
-from sluice.sources.tables import SCHEMAS, read_table
+from sluice.sinks.labelled import output, write_outputs
+from sluice.sources.tables import read_table
 
 ARRIVAL = ["arrived_at", "seq"]
 WINDOW_MS = 5000
 DELAY_MS = 3000
 GRACE_MS = 15000
 READING_COLUMNS = ["seq", "sensor_id", "ts_ms", "temperature", "level", "arrived_at"]
-LABELLED_READINGS_SCHEMA = SCHEMAS["readings"] + ", label string"
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,17 +34,6 @@ def tagged_readings(spark: SparkSession, folder: str, *, delay_ms: int = DELAY_M
     return wm.lateness(readings(spark, folder), ARRIVAL, "ts_ms", size_ms=WINDOW_MS, delay_ms=delay_ms, grace_ms=grace_ms)
 
 
-def split_late(spark: SparkSession, folder: str, *, delay_ms: int = DELAY_MS, grace_ms: int = 0) -> str:
-    """Tag lateness once and write every reading, unchanged, under the label
-    ``late`` or ``on_time``. Both outputs then read the written table, so the
-    watermark is computed once and the lineage is cut at a durable table."""
-    tagged = tagged_readings(spark, folder, delay_ms=delay_ms, grace_ms=grace_ms)
-    out = tagged.select(
-        *READING_COLUMNS, F.when(F.col("is_late"), "late").otherwise("on_time").alias("label")
-    )
-    return write_labelled(out, fresh_dir(spark, "readings-by-lateness"))
-
-
 def bounded_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The watermark each reading meets: largest earlier event time − 3 s − 1 ms."""
     out = wm.with_watermark(readings(spark, folder), ARRIVAL, "ts_ms", DELAY_MS)
@@ -68,14 +56,18 @@ def drop_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return tagged_readings(spark, folder).where(~F.col("is_late")).select("seq", "sensor_id", "ts_ms")
 
 
+AVG_COLUMNS = ["sensor_id", "window_start", "window_end", "avg_temperature", "row_count"]
+
+
 def on_time_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per sensor and window over on-time readings; late
-    readings are written, unchanged, to the ``late`` output."""
-    path = split_late(spark, folder)
-    on_time = read_labelled(spark, path, LABELLED_READINGS_SCHEMA).where(F.col("label") == "on_time")
-    return windows.tumbling_avg(on_time, "sensor_id", "ts_ms", "temperature", WINDOW_MS).select(
-        "sensor_id", "window_start", "window_end", "avg_temperature", "row_count"
-    )
+    readings are written, unchanged, to the ``late`` output beside the
+    averages, in one pass over the readings."""
+    tagged = tagged_readings(spark, folder)
+    late = tagged.where(F.col("is_late")).select(*READING_COLUMNS)
+    avgs = windows.tumbling_avg(tagged.where(~F.col("is_late")), "sensor_id", "ts_ms", "temperature", WINDOW_MS)
+    written = write_outputs({"late": late, "windows": avgs.select(*AVG_COLUMNS)}, fresh_dir(spark, "on-time-windows"))
+    return output(written, "windows", AVG_COLUMNS)
 
 
 def allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators import alerts, ingest, patterns, windows
 from sluice.operators import watermark as wm
-from sluice.plans.lines import write_outputs
+from sluice.session import fresh_dir
+from sluice.sinks.labelled import output, write_outputs
 from sluice.sources.tables import read_table
 
 EVENT_ORDER = ["ts_ms", "seq"]
@@ -59,16 +60,17 @@ def temperature_rise_matches(spark: SparkSession, folder: str) -> DataFrame:
     """From tab-separated records: quarantine bad lines, drop rows at or behind
     the 3 s watermark, then find runs of three non-decreasing temperatures."""
     parsed = ingest.parse_tsv_records(read_table(spark, folder, "record_lines"))
-    written = write_outputs(spark, parsed, "rise-matches", F.when(F.col("reason").isNull(), "parsed").otherwise(
-        "quarantine"))
-    rows = written.where(F.col("label") == "parsed").select("seq", "received_at", "sensor_id", "temperature", "ts_ms")
+    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    rows = parsed.where(F.col("reason").isNull()).select("seq", "received_at", "sensor_id", "temperature", "ts_ms")
     marked = wm.with_watermark(rows, ["received_at", "seq"], "ts_ms", 3000)
     kept = marked.where(F.col("watermark").isNull() | (F.col("ts_ms") > F.col("watermark")))
     m = _matches(kept.where(F.col("sensor_id").isNotNull()), ["seq", "temperature", "ts_ms"])
-    return m.select(
+    matches = m.select(
         "sensor_id", F.col("seqs")[0].alias("first_seq"), "seqs",
         F.col("temperatures").alias("temperatures"), F.col("ts_mss").alias("times"),
     )
+    written = write_outputs({"quarantine": bad, "matches": matches}, fresh_dir(spark, "rise-matches"))
+    return output(written, "matches", matches.columns)
 
 
 def _clock_end(df: DataFrame, col: str = "ts_ms"):
@@ -90,17 +92,23 @@ def level_timer_alert_no_drop(spark: SparkSession, folder: str) -> DataFrame:
 OUTPUT_COLUMNS = ["output", "sensor_id", "window_start", "window_end", "level_sum", "first_ts", "armed_at", "fired_at"]
 
 
-def _labelled_union(main: DataFrame, side: DataFrame) -> DataFrame:
+def _outputs(main: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
     main = main.select(
-        F.lit("main").alias("output"), "sensor_id", "window_start", "window_end", "level_sum", "first_ts",
+        "sensor_id", "window_start", "window_end", "level_sum", "first_ts",
         F.lit(None).cast("bigint").alias("armed_at"), F.lit(None).cast("bigint").alias("fired_at"),
     )
     side = side.select(
-        F.lit("side").alias("output"), "sensor_id",
+        "sensor_id",
         *[F.lit(None).cast("bigint").alias(c) for c in ["window_start", "window_end", "level_sum", "first_ts"]],
         "armed_at", "fired_at",
     )
-    return main.unionByName(side)
+    return main, side
+
+
+def _labelled_union(main: DataFrame, side: DataFrame) -> DataFrame:
+    main, side = _outputs(main, side)
+    return main.withColumn("output", F.lit("main")).unionByName(side.withColumn("output", F.lit("side"))).select(
+        *OUTPUT_COLUMNS)
 
 
 def alerts_and_sums(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,16 +128,16 @@ def water_level_sums_with_alerts(spark: SparkSession, folder: str) -> DataFrame:
     parsed rows (``side``), written under their labels."""
     lines = read_table(spark, folder, "water_lines").where(ingest.has_min_fields("line"))
     parsed = ingest.parse_water_levels(lines)
-    written = write_outputs(spark, parsed, "water-level-input", F.when(F.col("reason").isNull(), "parsed").otherwise(
-        "quarantine"))
-    rows = written.where(F.col("label") == "parsed").select("seq", "received_at", "sensor_id", "ts_ms", "level")
+    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    rows = parsed.where(F.col("reason").isNull()).select("seq", "received_at", "sensor_id", "ts_ms", "level")
     tagged = wm.lateness(rows, ["received_at", "seq"], "ts_ms", size_ms=5000, delay_ms=2000)
     main = windows.tumbling_sum(tagged.where(~F.col("is_late")), "sensor_id", "ts_ms", "level", 5000,
                                 ["received_at", "seq"])
     side = alerts.toggle_alerts(rows, "sensor_id", EVENT_ORDER, "level", hold_ms=HOLD_MS, clock_end=_clock_end(rows))
-    out = _labelled_union(main, side)
-    labelled = write_outputs(spark, out, "water-level-outputs", F.col("output"))
-    return labelled.select(*OUTPUT_COLUMNS)
+    main, side = _outputs(main, side)
+    written = write_outputs({"quarantine": bad, "main": main, "side": side}, fresh_dir(spark, "water-level-outputs"),
+                            label_col="output")
+    return written.where(F.col("output").isin("main", "side")).select(*OUTPUT_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the sequence jobs.

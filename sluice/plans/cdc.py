@@ -46,11 +46,18 @@ def cdc_changelog_scan(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*cdc.POSITION, "kind", "id", "product_name", "create_time")
 
 
+INSERT_SELECT_STATEMENT = """
+SELECT file, pos, row_in_event, kind, id, product_name, create_time, 0 AS delete_sign
+FROM order_changelog
+"""
+
+
 def insert_select(spark: SparkSession, folder: str) -> DataFrame:
     """Changelog rows projected onto the target's columns plus a literal
-    delete sign 0, keeping kind and position."""
-    rows = cdc_changelog_scan(spark, folder)
-    return rows.select(*cdc.POSITION, "kind", "id", "product_name", "create_time", F.lit(0).alias("delete_sign"))
+    delete sign 0, keeping kind and position: the changelog is registered as
+    a view and the projection is a SQL statement over it."""
+    cdc_changelog_scan(spark, folder).createOrReplaceTempView("order_changelog")
+    return spark.sql(INSERT_SELECT_STATEMENT)
 
 
 # -------------------------------------------------------------- keyed states

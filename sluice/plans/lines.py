@@ -21,7 +21,6 @@ from sluice.sinks.labelled import output, read_labelled, write_labelled, write_o
 from sluice.sources.tables import read_table
 
 ARRIVAL = ["received_at", "seq"]
-LINE_COLUMNS = ["seq", "received_at", "line"]
 
 
 def write_by_label(spark: SparkSession, df: DataFrame, name: str, label: Column) -> DataFrame:
@@ -338,3 +337,13 @@ SELECT code, row_count, 'ele start:' || {lo} AS ele_start, 'ele end:' || {hi} AS
        'win start:' || {ws} AS win_start, 'win end:' || {we} AS win_end
 FROM s
 """.format(lo=_TEXT.format(x="lo"), hi=_TEXT.format(x="hi"), ws=_TEXT.format(x="ws"), we=_TEXT.format(x="ws + 3000"))
+
+ON_TIME_TSV_WINDOW_REPORTS_SQL = """
+SELECT sensor_id, window_start, window_end, avg_temperature,
+  sensor_id || ' window: [' || window_start || ', ' || window_end || '] temperature:' ||
+  CASE WHEN isnan(avg_temperature) THEN 'NaN'
+       WHEN avg_temperature = 'infinity'::DOUBLE THEN 'Infinity'
+       WHEN avg_temperature = '-infinity'::DOUBLE THEN '-Infinity'
+       ELSE avg_temperature::VARCHAR END AS report
+FROM (""" + ON_TIME_TSV_WINDOW_AVERAGES_SQL + """)
+"""

@@ -226,3 +226,15 @@ FROM tagged
 WHERE sensor_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+_REPORT_TEXT = """
+  sensor_id || ' window: [' || window_start || ', ' || window_end || '] temperature:' ||
+  CASE WHEN isnan(avg_temperature) THEN 'NaN'
+       WHEN avg_temperature = 'infinity'::DOUBLE THEN 'Infinity'
+       WHEN avg_temperature = '-infinity'::DOUBLE THEN '-Infinity'
+       ELSE avg_temperature::VARCHAR END"""
+
+WINDOW_REPORTS_SQL = """
+SELECT sensor_id, window_start, avg_temperature,""" + _REPORT_TEXT + """ AS report
+FROM (""" + WINDOW_AVERAGES_SQL + """)
+"""

@@ -10,6 +10,11 @@ load ever rewrites another load's files.
 
 Loads can be stored as Parquet, as JSON lines (one object per line, nulls
 written as null) or as JSON arrays of at most N rows per line.
+
+``compact`` folds the current state into one new load marked as a base;
+reads then start from the latest base and the loads committed after it, so
+the cost of a read stays bounded however many loads a long-running job has
+made. Older loads stay in place.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from sluice.operators.cdc import POSITION
 from sluice.sinks.jsonfmt import json_array_batches
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = "label string, seq bigint, base boolean"
 
 
 class LoadTarget:
@@ -46,15 +52,21 @@ class LoadTarget:
         self.max_retries = max_retries
 
     # ------------------------------------------------------------- commits
-    def committed(self) -> set[str]:
+    def _commits(self) -> list[tuple[str, int, bool]]:
+        """(label, commit number, is a compacted base), in commit order; one
+        row per load, so this stays small."""
         try:
-            rows = self.spark.read.schema("label string").parquet(f"{self.path}/{COMMITS}").collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/{COMMITS}").collect()
         except AnalysisException:
-            return set()
-        return {r.label for r in rows}
+            return []
+        return sorted(((r.label, r.seq, r.base) for r in rows), key=lambda c: c[1])
+
+    def committed(self) -> set[str]:
+        return {label for label, _, _ in self._commits()}
 
-    def _commit(self, label: str) -> None:
-        self.spark.createDataFrame([(label,)], "label string").coalesce(1).write.mode("append").parquet(
+    def _commit(self, label: str, base: bool = False) -> None:
+        seq = max((c[1] for c in self._commits()), default=0) + 1
+        self.spark.createDataFrame([(label, seq, base)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/{COMMITS}"
         )
 
@@ -91,9 +103,15 @@ class LoadTarget:
         return True
 
     # ---------------------------------------------------------------- read
+    def _live_labels(self) -> list[str]:
+        commits = self._commits()
+        bases = [c for c in commits if c[2]]
+        start = bases[-1][1] if bases else 0
+        return [label for label, seq, _ in commits if seq >= start]
+
     def rows(self) -> DataFrame:
-        """All rows of committed loads."""
-        labels = sorted(self.committed())
+        """Rows of the latest compacted base and of the loads committed after it."""
+        labels = self._live_labels()
         if not labels:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.path}/load={lb}" for lb in labels]
@@ -105,6 +123,14 @@ class LoadTarget:
         arr = F.from_json("value", f"array<{self.schema.simpleString()}>")
         return text.select(F.explode(arr).alias("r")).select("r.*")
 
+    def compact(self, label: str | None = None) -> str:
+        """Write the current state as one base load; later reads start there."""
+        label = label or f"compact-{max((c[1] for c in self._commits()), default=0) + 1}"
+        state = self.current().select(*[F.col(f.name) for f in self.schema.fields])
+        self._write(state, f"{self.path}/load={label}")
+        self._commit(label, base=True)
+        return label
+
     def current(self) -> DataFrame:
         """Per key, the stored row with the greatest log position."""
         values = [f.name for f in self.schema.fields if f.name != self.key]

@@ -97,3 +97,25 @@ def test_small_changelog_by_hand(spark):
     assert upsert == {1: "11", 2: "20"}
     signed = {r.id: r.product_name for r in cdc.delete_sign_state(feed).where("delete_sign = 0").collect()}
     assert signed == {1: "11"}
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json_lines", "json_arrays"])
+def test_load_target_replays_and_compaction(spark, sf0001, tmp_path, fmt):
+    from sluice.sinks.loads import LoadTarget
+
+    feed = C.order_feed(spark, sf0001)
+    rows = C.upsert_load_rows(feed)
+    half = rows.where(F.col("pos") % 2 == 0)
+    other = rows.where(F.col("pos") % 2 == 1)
+    target = LoadTarget(spark, str(tmp_path / "t"), C.TARGET_SCHEMA, fmt=fmt, batch_rows=3)
+    assert target.load(half, "a") and target.load(other, "b")
+    assert not target.load(other, "b")
+    expected = C.cdc_upsert_sink(spark, sf0001)
+    got = target.current().select(*C.TARGET_COLUMNS)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    target.compact()
+    # A late replay of an old load under a new label changes nothing.
+    target.load(half, "c")
+    got = target.current().select(*C.TARGET_COLUMNS)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert target._live_labels()[0].startswith("compact-")

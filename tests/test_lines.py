@@ -26,6 +26,17 @@ CASES = [
     (L.late_reading_window_average, L.ON_TIME_TSV_WINDOW_AVERAGES_SQL, ["sensor_id", "window_start"]),
 ]
 
+REPORT_CASES = [
+    (L.late_reading_window_average, L.ON_TIME_TSV_WINDOW_REPORTS_SQL, ["sensor_id", "window_start"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", REPORT_CASES, ids=[c[0].__name__ for c in REPORT_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_report_text_matches_reference_sql(spark, request, folder, job, sql, key):
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, path), path, sql, key=key)
+
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -71,7 +82,7 @@ CODE_LINES = [
 ]
 
 
-def test_code_fixture_watermarks_and_late_row(spark):
+def test_code_example_watermarks_and_late_row(spark):
     parsed = ingest.parse_code_times(_lines(spark, CODE_LINES)).where("reason IS NULL")
     trace = wm.prefix_max(parsed, ["received_at", "seq"], "time_ms", "m", inclusive=True, buckets=3)
     got = [r.m - 10000 for r in trace.orderBy("seq").collect()]

@@ -23,6 +23,7 @@ CASES = [
     (R.tumbling_avg, R.WINDOW_AVERAGES_SQL, ["sensor_id", "window_start"]),
     (R.tumbling_sum, R.WINDOW_LEVEL_SUMS_SQL, ["sensor_id", "window_start"]),
     (R.late_rows_per_sensor, R.LATE_SHARE_PER_SENSOR_DAY_SQL, ["sensor_id", "day"]),
+    (R.window_avg_report, R.WINDOW_REPORTS_SQL, ["sensor_id", "window_start"]),
 ]
 
 
@@ -39,7 +40,7 @@ LATE_TEMPS = [20, 20, 22, 23, 22, 22, 25, 22, 22, 22, 25, 22]
 LATE_TIMES = [0, 4000, 6800, 4900, 8001, 8100, 4950, 8200, 10001, 15001, 4988, 15120]
 
 
-def _late_fixture(spark):
+def _late_example(spark):
     base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = [
         (i + 1, "sensor01", t, float(v), None, base + dt.timedelta(seconds=i))
@@ -48,8 +49,8 @@ def _late_fixture(spark):
     return spark.createDataFrame(rows, "seq bigint, sensor_id string, ts_ms bigint, temperature double, level int, arrived_at timestamp")
 
 
-def test_late_fixture_rows_and_first_window(spark):
-    tagged = wm.lateness(_late_fixture(spark), ["arrived_at", "seq"], "ts_ms", size_ms=5000, delay_ms=3000, buckets=3)
+def test_late_example_rows_and_first_window(spark):
+    tagged = wm.lateness(_late_example(spark), ["arrived_at", "seq"], "ts_ms", size_ms=5000, delay_ms=3000, buckets=3)
     late = sorted(r.seq for r in tagged.where("is_late").collect())
     assert late == [7, 11]
     avgs = windows.tumbling_avg(tagged.where(~F.col("is_late")), "sensor_id", "ts_ms", "temperature", 5000)
@@ -57,8 +58,8 @@ def test_late_fixture_rows_and_first_window(spark):
     assert got == {0: (21.0, 3), 5000: (22.0, 4), 10000: (22.0, 1), 15000: (22.0, 2)}
 
 
-def test_grace_keeps_every_fixture_row(spark):
-    tagged = wm.lateness(_late_fixture(spark), ["arrived_at", "seq"], "ts_ms", size_ms=5000, delay_ms=3000,
+def test_grace_keeps_every_example_row(spark):
+    tagged = wm.lateness(_late_example(spark), ["arrived_at", "seq"], "ts_ms", size_ms=5000, delay_ms=3000,
                          grace_ms=15000, buckets=2)
     assert tagged.where("is_late").count() == 0
     first = windows.tumbling_avg(tagged, "sensor_id", "ts_ms", "temperature", 5000).where("window_start = 0").first()

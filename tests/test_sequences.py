@@ -110,7 +110,7 @@ def test_running_count_independent_of_chunk_size(spark, sf001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_fixture_time_origin(spark):
+def test_time_origin(spark):
     # Event times at the epoch and before it are chunked by floor, not truncation.
     df = _series(spark, "s", [1, 2, 3], [-1, 0, 1])
     got = patterns.non_decreasing_flag(df, "sensor_id", ["ts_ms", "seq"], "temperature", chunk_ms=1)

@@ -138,3 +138,34 @@ def test_closed_windows_match_batch_windows(spark, sf0001, job):
     assert joined.where(F.col("row_count") != F.col("n")).count() == 0
     final = spark.read.parquet(f"{sf0001}/readings.parquet").agg(F.max("ts_ms")).first()[0] - 3000
     assert got.where(F.col("window_end") > final).count() == 0
+
+
+def test_routing_and_quarantine_streams_resume_without_loss(spark, sf0001, tmp_path):
+    readings_src, lines_src = str(tmp_path / "readings"), str(tmp_path / "lines")
+    r_files = _slices(spark, read_table(spark, sf0001, "readings"), str(tmp_path / "r_all"), "readings",
+                      ["arrived_at", "seq"], 3)
+    l_files = _slices(spark, read_table(spark, sf0001, "water_lines"), str(tmp_path / "l_all"), "water_lines",
+                      ["received_at", "seq"], 3)
+    os.makedirs(readings_src)
+    os.makedirs(lines_src)
+    routes, routes_ck = str(tmp_path / "routes"), str(tmp_path / "routes_ck")
+    parsed, bad, parse_ck = str(tmp_path / "parsed"), str(tmp_path / "bad"), str(tmp_path / "parse_ck")
+    for stop in (1, 3):
+        for f in r_files[:stop]:
+            target = os.path.join(readings_src, os.path.basename(f))
+            if not os.path.exists(target):
+                os.link(f, target)
+        for f in l_files[:stop]:
+            target = os.path.join(lines_src, os.path.basename(f))
+            if not os.path.exists(target):
+                os.link(f, target)
+        jobs.route_by_parity(stream_table(spark, readings_src, "readings", max_files_per_trigger=1), routes, routes_ck)
+        jobs.parse_with_quarantine(stream_table(spark, lines_src, "water_lines", max_files_per_trigger=1),
+                                   parsed, bad, parse_ck)
+    got_routes = None
+    for name in ("even", "odd", "main"):
+        part = spark.read.parquet(f"{routes}/tag={name}").select("seq", F.lit(name).alias("tag"))
+        got_routes = part if got_routes is None else got_routes.unionByName(part)
+    assert _same(got_routes, S.bounded_source(spark, sf0001))
+    assert _same(spark.read.parquet(parsed), L.ingest_water_levels(spark, sf0001))
+    assert _same(spark.read.parquet(bad), L.ingest_quarantine_bad_lines(spark, sf0001))

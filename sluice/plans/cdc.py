@@ -9,12 +9,15 @@ envelope per message, ``msg_offset`` unique per message).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.functions.timefmt import ntz_from_millis
 from sluice.operators import cdc
 from sluice.session import fresh_dir
+from sluice.sinks.bucketed import BucketedTarget
 from sluice.sinks.loads import LoadTarget
 from sluice.sources.tables import read_table, stream_table_file
 from sluice.streaming.runner import label_prefix, run_foreach_batch
@@ -177,38 +180,41 @@ def idempotent_load(spark: SparkSession, folder: str, batches: int = 8) -> DataF
     return target.current().select(*TARGET_COLUMNS)
 
 
-def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | None = None) -> DataFrame:
-    """Merge the change log into the target one log file at a time. After
-    each file the merged target is written as a new version and the file is
-    recorded, so a rerun on the same target skips merged files."""
+MERGE_STATE_SCHEMA = "id bigint, product_name string, create_time bigint, file string, pos bigint, row_in_event int"
+
+
+def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | None = None,
+                          buckets: int = 64) -> DataFrame:
+    """Merge the change log into the target one log file at a time. The
+    target is kept in hash buckets of the key; each file's merge rewrites only
+    the buckets its changes touch, as a new version, and the merged file is
+    recorded, so a rerun on the same target skips it."""
     base = target_path or fresh_dir(spark, "order-merge")
+    target = BucketedTarget(spark, f"{base}/target", StructType.fromDDL(MERGE_STATE_SCHEMA), buckets=buckets)
     progress_path = f"{base}/_merged_files"
-    changes = read_table(spark, folder, "order_changes")
     try:
-        done = {r.file: r.version for r in spark.read.schema("file string, version string").parquet(
-            progress_path).collect()}
-    except Exception:
-        done = {}
-    files = sorted(r.source_file for r in changes.select("source_file").distinct().collect())
+        done = {r.file for r in spark.read.schema("file string, version bigint").parquet(progress_path).collect()}
+    except AnalysisException:
+        done = set()
     state_cols = ["id", "product_name", "create_time", *cdc.POSITION]
-    if done:
-        current_path = done[max(done)]
-    else:
-        current_path = f"{base}/v0"
-        cdc.upsert_state(cdc.snapshot_feed(read_table(spark, folder, "order_snapshot"))).select(
-            *state_cols).write.parquet(current_path)
-    for n, name in enumerate(files, start=1):
+
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        return cdc.latest_per_key(rows, ["product_name", "create_time", *cdc.POSITION]).select(*state_cols)
+
+    if target.version() == 0:
+        snapshot = read_table(spark, folder, "order_snapshot")
+        target.merge(cdc.upsert_state(cdc.snapshot_feed(snapshot)).select(*state_cols), keep_latest)
+    changes = read_table(spark, folder, "order_changes")
+    # The log files, in log order; one row per file name.
+    files = sorted(r.source_file for r in changes.select("source_file").distinct().collect())
+    for name in files:
         if name in done:
             continue
-        previous = spark.read.parquet(current_path).select(*state_cols)
         batch = cdc.upsert_state(cdc.change_feed(changes.where(F.col("source_file") == name))).select(*state_cols)
-        merged = cdc.latest_per_key(previous.unionByName(batch), ["product_name", "create_time", *cdc.POSITION])
-        current_path = f"{base}/v{n}"
-        merged.select(*state_cols).write.parquet(current_path)
-        spark.createDataFrame([(name, current_path)], "file string, version string").write.mode("append").parquet(
+        version = target.merge(batch, keep_latest)
+        spark.createDataFrame([(name, version)], "file string, version bigint").write.mode("append").parquet(
             progress_path)
-    final = spark.read.parquet(current_path)
-    return cdc.as_typed_target(final).select(*TARGET_COLUMNS)
+    return cdc.as_typed_target(target.current()).select(*TARGET_COLUMNS)
 
 
 # --------------------------------------------------------------- raw feed

@@ -1,0 +1,91 @@
+"""A keyed target that a merge rewrites only where it changes.
+
+Rows are spread over hash buckets of the key. A merge writes the buckets its
+changes touch into a new version folder and then appends one manifest row per
+touched bucket (bucket, folder, version); the current table is, per bucket,
+the folder of its latest manifest row. Untouched buckets are never rewritten,
+so a merge costs the size of the buckets it touches, and a merge that fails
+before its manifest rows are written leaves the published table unchanged.
+The manifest holds at most one row per bucket per merge.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "bucket int, folder string, version bigint"
+BUCKET = "__bucket"
+
+
+class BucketedTarget:
+    """Keyed rows of ``schema`` in ``buckets`` hash buckets of ``key``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str = "id", buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def folders(self) -> dict[int, str]:
+        """The current folder of every bucket ever written ('' when empty)."""
+        try:
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/{MANIFEST}").collect()
+        except AnalysisException:
+            return {}
+        latest: dict[int, tuple[int, str]] = {}
+        for r in rows:
+            if r.bucket not in latest or r.version > latest[r.bucket][0]:
+                latest[r.bucket] = (r.version, r.folder)
+        return {b: folder for b, (_, folder) in latest.items()}
+
+    def version(self) -> int:
+        try:
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/{MANIFEST}").agg(
+                F.max("version")).first()[0] or 0
+        except AnalysisException:
+            return 0
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame:
+        """The table, or only the given buckets of it."""
+        folders = self.folders()
+        chosen = [folders[b] for b in (buckets if buckets is not None else folders) if folders.get(b)]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*chosen)
+
+    def merge(self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> int:
+        """Merge ``changes`` (rows of the target's schema) into the table:
+        ``reduce`` turns the touched buckets' rows plus the changes into the
+        new rows of those buckets. Returns the new version number."""
+        tagged = changes.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BUCKET, self._bucket())
+        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+        version = self.version() + 1
+        if not touched:
+            return version - 1
+        before = self.current(touched).withColumn(BUCKET, self._bucket())
+        merged = reduce(before.unionByName(tagged))
+        out = f"{self.path}/v{version}"
+        merged.withColumn(BUCKET, self._bucket()).write.partitionBy(BUCKET).parquet(out)
+        written = self._written_buckets(out)
+        # A touched bucket left without rows is recorded with an empty folder.
+        rows = [(b, f"{out}/{BUCKET}={b}" if b in written else "", version) for b in touched]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/{MANIFEST}")
+        return version
+
+    def _written_buckets(self, folder: str) -> set[int]:
+        try:
+            listed = self.spark.read.parquet(folder).select(BUCKET).distinct().collect()
+        except AnalysisException:
+            return set()
+        return {int(r[0]) for r in listed}

@@ -119,3 +119,35 @@ def test_load_target_replays_and_compaction(spark, sf0001, tmp_path, fmt):
     got = target.current().select(*C.TARGET_COLUMNS)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert target._live_labels()[0].startswith("compact-")
+
+
+def test_bucketed_merge_in_pieces_equals_merge_at_once(spark, odd, tmp_path):
+    # Merging the log split into two pieces, then rerunning on the same target,
+    # gives the one-step upsert table; reruns skip merged files.
+    path = str(tmp_path / "merge")
+    first_rows = C.incremental_cdc_merge(spark, odd, target_path=path, buckets=4).collect()
+    first = spark.createDataFrame(first_rows, C.cdc_upsert_sink(spark, odd).schema)
+    again = C.incremental_cdc_merge(spark, odd, target_path=path, buckets=4)
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    expected = C.cdc_upsert_sink(spark, odd)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_bucketed_target_touches_only_changed_buckets(spark, tmp_path):
+    from pyspark.sql.types import StructType
+    from sluice.sinks.bucketed import BucketedTarget
+
+    schema = StructType.fromDDL("id bigint, v string, file string, pos bigint, row_in_event int")
+    target = BucketedTarget(spark, str(tmp_path / "t"), schema, buckets=8)
+
+    def keep_latest(rows):
+        return cdc.latest_per_key(rows, ["v", "file", "pos", "row_in_event"])
+
+    base = spark.createDataFrame([(i, "a", "f", 1, 0) for i in range(100)], schema)
+    target.merge(base, keep_latest)
+    change = spark.createDataFrame([(7, "b", "f", 2, 0)], schema)
+    target.merge(change, keep_latest)
+    versions = {folder.split("/v")[-1].split("/")[0] for folder in target.folders().values()}
+    assert versions == {"1", "2"}
+    got = {r.id: r.v for r in target.current().collect()}
+    assert len(got) == 100 and got[7] == "b" and got[8] == "a"

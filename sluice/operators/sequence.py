@@ -3,20 +3,20 @@
 Comparing a reading with the previous reading of the same sensor is a window
 partitioned by sensor. A window partition is processed by one task, so a
 sensor holding a large share of all rows would become one huge task. Here a
-key's rows are cut into event-time chunks and every window is partitioned by
-``(key, chunk)``; only the rows near the edges of a chunk need rows of another
-chunk, and they are fixed up separately:
-
+key's rows are cut into event-time chunks and every window over rows is
+partitioned by ``(key, chunk)``; a chunk holds at most the key's event rate
+times ``chunk_ms`` rows. What crosses a chunk edge is carried separately:
+
+* ``with_previous`` gives each row the previous value of its key. Rows are
+  shuffled once; a chunk's first row takes the last value of the key's
+  previous chunk from a per-chunk summary (one row per chunk) joined back on
+  ``(key, chunk)``, and the result stays partitioned for further windows.
 * ``neighbours`` gives each row the values of its i-th previous and j-th next
-  row of the same key. Rows near a chunk edge are recomputed over the
-  *boundary set*: the first and last ``back + ahead`` rows of every chunk. The
-  boundary set holds, for each such row, all rows between it and its
-  neighbours, so a window over it by key alone is exact; its size per key is
-  bounded by the number of chunks, not by the key's row count.
+  row. Rows near a chunk edge are recomputed over the *boundary set*, the
+  first and last ``back + ahead`` rows of every chunk, whose size per key is
+  bounded by the key's number of chunks.
 * ``running_count`` numbers flagged rows per key: a count within the chunk
   plus the count of all earlier chunks, taken from a per-chunk summary.
-
-A chunk holds at most the key's event rate times ``chunk_ms`` rows.
 """
 
 from __future__ import annotations

@@ -50,16 +50,20 @@ class LoadTarget:
         self.fmt = fmt
         self.batch_rows = batch_rows
         self.max_retries = max_retries
+        self._known: list[tuple[str, int, bool]] | None = None
 
     # ------------------------------------------------------------- commits
     def _commits(self) -> list[tuple[str, int, bool]]:
         """(label, commit number, is a compacted base), in commit order; one
-        row per load, so this stays small."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/{COMMITS}").collect()
-        except AnalysisException:
-            return []
-        return sorted(((r.label, r.seq, r.base) for r in rows), key=lambda c: c[1])
+        row per load. Read once per target object (one writer per target),
+        then kept up to date by its own commits."""
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/{COMMITS}").collect()
+            except AnalysisException:
+                rows = []
+            self._known = sorted(((r.label, r.seq, r.base) for r in rows), key=lambda c: c[1])
+        return list(self._known)
 
     def committed(self) -> set[str]:
         return {label for label, _, _ in self._commits()}
@@ -69,6 +73,7 @@ class LoadTarget:
         self.spark.createDataFrame([(label, seq, base)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/{COMMITS}"
         )
+        self._known = self._commits() + [(label, seq, base)]
 
     # --------------------------------------------------------------- loads
     def _write(self, rows: DataFrame, folder: str) -> None:

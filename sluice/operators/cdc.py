@@ -46,20 +46,23 @@ def snapshot_feed(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def change_feed(changes: DataFrame) -> DataFrame:
-    """Distinct change envelopes (identical copies share a log position)."""
-    return changes.dropDuplicates(ENVELOPE_KEY).select(
+def change_feed(changes: DataFrame, distinct: bool = True) -> DataFrame:
+    """Change envelopes as feed rows. Identical copies share a log position;
+    ``distinct`` drops them (a shuffle). Keyed states reduce by log position,
+    where a copy changes nothing, so they pass ``distinct=False``."""
+    rows = changes.dropDuplicates(ENVELOPE_KEY) if distinct else changes
+    return rows.select(
         F.col("source_file").alias("file"), F.col("source_pos").alias("pos"), F.col("source_row").alias("row_in_event"),
         "op", "ts_ms", "before_id", "before_product_name", "before_create_time",
         "after_id", "after_product_name", "after_create_time",
     )
 
 
-def order_feed(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Snapshot then distinct change envelopes, as one feed with columns
-    file, pos, row_in_event, op, ts_ms and the before/after image fields
-    (create times in epoch ms)."""
-    return snapshot_feed(snapshot).unionByName(change_feed(changes))
+def order_feed(snapshot: DataFrame, changes: DataFrame, distinct: bool = True) -> DataFrame:
+    """Snapshot then change envelopes, as one feed with columns file, pos,
+    row_in_event, op, ts_ms and the before/after image fields (create times
+    in epoch ms); copies dropped when ``distinct``."""
+    return snapshot_feed(snapshot).unionByName(change_feed(changes, distinct))
 
 
 def _image(side: str) -> list[Column]:
@@ -176,12 +179,14 @@ ENVELOPE_SCHEMA = (
 CHANGE_OPS = ["r", "c", "u", "d"]
 
 
-def parse_envelopes(raw: DataFrame) -> DataFrame:
-    """Parse raw messages once per distinct ``msg_offset``. Adds ``env`` (null
-    for empty or truncated text) and ``db``/``table_name`` from its source."""
+def parse_envelopes(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """Parse raw messages, once per ``msg_offset`` when ``distinct`` (copies
+    share their offset). Adds ``env`` (null for empty or truncated text) and
+    ``db``/``table_name`` from its source."""
     env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
+    rows = raw.dropDuplicates(["msg_offset"]) if distinct else raw
     return (
-        raw.dropDuplicates(["msg_offset"])
+        rows
         .withColumn("env", env)
         .withColumn("db", F.col("env.source.db"))
         .withColumn("table_name", F.col("env.source.table"))

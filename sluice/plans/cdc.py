@@ -30,9 +30,15 @@ TARGET_SCHEMA = (
 TARGET_COLUMNS = ["id", "product_name", "create_time"]
 
 
-def order_feed(spark: SparkSession, folder: str, changes: DataFrame | None = None) -> DataFrame:
+def order_feed(spark: SparkSession, folder: str, changes: DataFrame | None = None, distinct: bool = True
+               ) -> DataFrame:
+    """Snapshot and change log as one feed. Jobs that reduce each key to its
+    latest change pass ``distinct=False``: a copy of an envelope has the same
+    position, so it cannot change the result, and skipping the deduplication
+    saves a shuffle of the whole log."""
     snapshot = read_table(spark, folder, "order_snapshot")
-    return cdc.order_feed(snapshot, changes if changes is not None else read_table(spark, folder, "order_changes"))
+    changes = changes if changes is not None else read_table(spark, folder, "order_changes")
+    return cdc.order_feed(snapshot, changes, distinct)
 
 
 # ------------------------------------------------------------ changelog views
@@ -68,7 +74,7 @@ def insert_select(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Latest image per key ever seen; source deletes are not applied."""
-    state = cdc.as_typed_target(cdc.upsert_state(order_feed(spark, folder)))
+    state = cdc.as_typed_target(cdc.upsert_state(order_feed(spark, folder, distinct=False)))
     return state.select(*TARGET_COLUMNS)
 
 
@@ -76,7 +82,7 @@ def cdc_delete_sign(spark: SparkSession, folder: str) -> DataFrame:
     """Latest image per key with deletes applied through a delete sign. The
     state, with sign and last log position per key, is written as a table;
     the visible rows are those with sign 0."""
-    state = cdc.as_typed_target(cdc.delete_sign_state(order_feed(spark, folder)))
+    state = cdc.as_typed_target(cdc.delete_sign_state(order_feed(spark, folder, distinct=False)))
     path = fresh_dir(spark, "order-delete-sign")
     state.write.parquet(path)
     stored = spark.read.schema(state.schema).parquet(path)
@@ -87,13 +93,13 @@ def cdc_table_as_of(spark: SparkSession, folder: str, as_of_ms: int = AS_OF_MS)
     """The table as it stood at commit time ``as_of_ms``: snapshot plus the
     changes committed by then, deletes applied."""
     changes = read_table(spark, folder, "order_changes").where(F.col("ts_ms") <= F.lit(as_of_ms))
-    state = cdc.as_typed_target(cdc.delete_sign_state(order_feed(spark, folder, changes)))
+    state = cdc.as_typed_target(cdc.delete_sign_state(order_feed(spark, folder, changes, distinct=False)))
     return state.where(F.col("delete_sign") == 0).select(*TARGET_COLUMNS)
 
 
 def cdc_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Each key's last change, enough to rebuild the table over the snapshot."""
-    out = cdc.compacted_log(order_feed(spark, folder))
+    out = cdc.compacted_log(order_feed(spark, folder, distinct=False))
     return out.select("id", "op", "file", "pos", "row_in_event", "product_name", "create_time")
 
 
@@ -136,7 +142,7 @@ def replicate_orders(
     target.load(to_rows(cdc.snapshot_feed(snapshot)), f"{prefix}-snapshot")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target.load(to_rows(cdc.change_feed(batch)), f"{prefix}-{batch_id}")
+        target.load(to_rows(cdc.change_feed(batch, distinct=False)), f"{prefix}-{batch_id}")
 
     run_foreach_batch(stream_table_file(spark, folder, "order_changes"), handle, checkpoint, every_ms=every_ms)
     return target
@@ -174,7 +180,7 @@ def idempotent_load(spark: SparkSession, folder: str, batches: int = 8) -> DataF
     bounds = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     for n, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:]), start=1):
         part = ranked.where((F.col("__rank") > lo) & (F.col("__rank") <= hi)).drop("__rank")
-        target.load(upsert_load_rows(cdc.change_feed(part)), f"{prefix}-{n}")
+        target.load(upsert_load_rows(cdc.change_feed(part, distinct=False)), f"{prefix}-{n}")
     # A replayed batch is recognised by its label and skipped.
     target.load(upsert_load_rows(cdc.snapshot_feed(snapshot)), f"{prefix}-0")
     return target.current().select(*TARGET_COLUMNS)
@@ -210,7 +216,8 @@ def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | N
     for name in files:
         if name in done:
             continue
-        batch = cdc.upsert_state(cdc.change_feed(changes.where(F.col("source_file") == name))).select(*state_cols)
+        batch = cdc.upsert_state(cdc.change_feed(changes.where(F.col("source_file") == name), distinct=False)).select(
+            *state_cols)
         version = target.merge(batch, keep_latest)
         spark.createDataFrame([(name, version)], "file string, version bigint").write.mode("append").parquet(
             progress_path)
@@ -271,7 +278,7 @@ def multi_table_replication(spark: SparkSession, folder: str) -> DataFrame:
     """Every (database, table) in the feed replicated into its own keyed
     target: per key the image of its last change (deletes keep their before
     image), as the JSON object written in the message."""
-    env = cdc.parse_envelopes(read_table(spark, folder, "change_json")).where(cdc.is_change())
+    env = cdc.parse_envelopes(read_table(spark, folder, "change_json"), distinct=False).where(cdc.is_change())
     is_delete = F.col("env.op") == "d"
     key = F.when(is_delete, F.col("env.before")["id"]).otherwise(F.col("env.after")["id"]).cast("bigint")
     image = F.when(is_delete, F.get_json_object("value", "$.before")).otherwise(
@@ -288,7 +295,7 @@ def multi_table_replication(spark: SparkSession, folder: str) -> DataFrame:
 def order_load_rows_from_json(batch: DataFrame) -> DataFrame:
     """Captured test.order messages to load rows (delete sign 0): the after
     image, or the before image for deletes; snapshot reads sort first."""
-    env = cdc.parse_envelopes(batch).where(
+    env = cdc.parse_envelopes(batch, distinct=False).where(
         cdc.is_change() & cdc.capture_filter(["test"], ["test.order"], F.col("db"), F.col("table_name")))
     img = cdc.load_image()
     return env.select(

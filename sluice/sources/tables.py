@@ -53,9 +53,16 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
 
 
 def stream_table_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream one table of a folder holding several tables, matching its file name."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
+    """Stream one table of a folder holding several tables.
+
+    A table stored as a folder of part files is streamed from that folder, so
+    new parts become new micro-batches. A table stored as one file is streamed
+    from the enclosing folder with a file-name filter, since a stream source
+    must be a folder.
+    """
+    path = table_path(folder, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if not single_file:
+        return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -50,10 +50,15 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, out_col
     """
     x = df if CHUNK in df.columns else df.withColumn(CHUNK, chunk_of(order[0], chunk_ms))
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
-    x = x.withColumn(_RN, F.row_number().over(w)).withColumn("__lag", F.lag(value).over(w))
-    last = x.groupBy(key, CHUNK).agg(F.max_by(value, F.struct(*order)).alias("__last"))
+    x = (
+        x.withColumn(_RN, F.row_number().over(w))
+        .withColumn("__lag", F.lag(value).over(w))
+        .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull())
+    )
+    # The chunk's last row is known in the same window pass: no second scan.
+    last = x.where("__is_last").select(key, CHUNK, F.col(value).alias("__last"))
     carry = last.select(key, CHUNK, F.lag("__last").over(Window.partitionBy(key).orderBy(CHUNK)).alias("__carry"))
-    y = x.join(carry, [key, CHUNK], "left")
+    y = x.join(carry, [key, CHUNK], "left").drop("__is_last")
     prev = F.when(F.col(_RN) == 1, F.col("__carry")).otherwise(F.col("__lag"))
     return y.withColumn(out_col, prev).drop("__lag", "__carry")
 

@@ -51,14 +51,19 @@ def _next_in_key(events: DataFrame, key: str, order: list[str]) -> DataFrame:
         "__next", F.coalesce(F.col("__lead"), F.col("__after"))).drop("__lead", "__after")
 
 
+def _due(time_col: str, hold_ms: int) -> Column:
+    """When a timer armed at the row's time falls due; null past the bigint range."""
+    return F.try_add(F.col(time_col), F.lit(hold_ms).cast("bigint"))
+
+
 def _alerts(armed: DataFrame, key: str, time_col: str, hold_ms: int, clock_end: Column) -> DataFrame:
-    due = F.col(time_col) + F.lit(hold_ms)
+    due = _due(time_col, hold_ms)
     return armed.where(due <= clock_end).select(key, F.col(time_col).alias("armed_at"), due.alias("fired_at"))
 
 
 def _not_cut(time_col: str, hold_ms: int) -> Column:
     nxt = F.col("__next")
-    return nxt.isNull() | (nxt >= F.col(time_col) + F.lit(hold_ms))
+    return nxt.isNull() | (nxt >= _due(time_col, hold_ms))
 
 
 def toggle_alerts(

@@ -45,3 +45,54 @@ def test_late_flags_match_brute_force(spark, rows, buckets):
     flags = {r.seq: r.is_late for r in got.select("seq", "is_late").collect()}
     assert flags == _brute_force(rows, 3000, 5000)
     assert len(flags) == len(rows)
+
+
+def _simulate(rows, hold, rule):
+    """Replay one key's readings in (time, seq) order with real timers."""
+    end = max(t for t, _, _ in rows)
+    alerts, last, due, armed_at, opened = [], None, None, None, False
+    for t, _, level in sorted(rows, key=lambda r: (r[0], r[1])):
+        if due is not None and due <= t:  # a due timer fires before the row is handled
+            alerts.append((armed_at, due))
+            due = None
+        rise = last is None or level > last
+        drop = last is not None and level < last
+        if rule == "toggle":
+            if rise:
+                if armed_at is not None:  # the next rise disarms, fired or not
+                    armed_at, due = None, None
+                else:
+                    armed_at, due = t, t + hold
+        else:
+            if drop:
+                armed_at, due, opened = None, None, False
+            elif rise and not opened:
+                armed_at, due, opened = t, t + hold, True
+        last = level
+    if due is not None and due <= end:
+        alerts.append((armed_at, due))
+    return alerts
+
+
+levels = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=40_000), st.integers(min_value=0, max_value=3)),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=levels, chunk_ms=st.sampled_from([1_000, 7_000, 3_600_000]), rule=st.sampled_from(["toggle", "no_drop"]))
+def test_alerts_match_timer_simulation(spark, rows, chunk_ms, rule):
+    from pyspark.sql import functions as F
+
+    from sluice.operators import alerts
+
+    data = [(i + 1, "s", t, lv) for i, (t, lv) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq bigint, sensor_id string, ts_ms bigint, level int")
+    end = F.lit(max(t for t, _ in rows)).cast("bigint")
+    run = alerts.toggle_alerts if rule == "toggle" else alerts.no_drop_alerts
+    got = sorted((r.armed_at, r.fired_at) for r in run(df, "sensor_id", ["ts_ms", "seq"], "level", hold_ms=10_000,
+                                                        clock_end=end, chunk_ms=chunk_ms).collect())
+    expected = sorted(_simulate([(t, i + 1, lv) for i, (t, lv) in enumerate(rows)], 10_000, rule))
+    assert got == expected

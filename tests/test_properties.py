@@ -96,3 +96,59 @@ def test_alerts_match_timer_simulation(spark, rows, chunk_ms, rule):
                                                         clock_end=end, chunk_ms=chunk_ms).collect())
     expected = sorted(_simulate([(t, i + 1, lv) for i, (t, lv) in enumerate(rows)], 10_000, rule))
     assert got == expected
+
+
+changes = st.lists(
+    st.tuples(
+        st.sampled_from(["c", "u", "d"]),
+        st.integers(min_value=1, max_value=4),  # key before the change
+        st.integers(min_value=1, max_value=4),  # key after the change (updates may move a row)
+        st.sampled_from(["a", "b", " B ", ""]),
+        st.booleans(),  # delivered twice
+    ),
+    max_size=25,
+)
+
+
+def _replay(snapshot, log, deletes):
+    """Apply the snapshot and then each change in log order to a dict."""
+    state = {k: (name, True) for k, name in snapshot}
+    for op, before, after, name in log:
+        if op == "c":
+            state[after] = (name, True)
+        elif op == "u":
+            if before != after:  # the old key keeps its before image, or is hidden with deletes applied
+                state[before] = (f"was-{before}", not deletes)
+            state[after] = (name, True)
+        elif deletes:
+            state[before] = (state.get(before, (None, True))[0], False)
+    return {k: v[0] for k, v in state.items() if v[1]}
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(log=changes, seed=st.integers(min_value=0, max_value=10))
+def test_keyed_states_match_replay(spark, log, seed):
+    import random
+
+    from sluice.operators import cdc
+
+    snapshot = [(1, "s1"), (2, "s2")]
+    rows = []
+    for pos, (op, before, after, name, twice) in enumerate(log, start=1):
+        before_img = (before, f"was-{before}", None) if op in ("u", "d") else (None, None, None)
+        after_img = (after, name, None) if op in ("c", "u") else (None, None, None)
+        env = (*before_img, *after_img, "test", "order", "log.000001", pos, 0, op, 1000 + pos)
+        rows.extend([env, env] if twice else [env])
+    random.Random(seed).shuffle(rows)  # storage order is not log order
+    schema = ("before_id bigint, before_product_name string, before_create_time bigint, after_id bigint, "
+              "after_product_name string, after_create_time bigint, source_db string, source_table string, "
+              "source_file string, source_pos bigint, source_row int, op string, ts_ms bigint")
+    snap = spark.createDataFrame([(k, n, None) for k, n in snapshot], "id bigint, product_name string, "
+                                                                       "create_time timestamp_ntz")
+    log_rows = [(op, b, a, n) for op, b, a, n, _ in log]
+    for distinct in (True, False):
+        feed = cdc.order_feed(snap, spark.createDataFrame(rows, schema), distinct)
+        upsert = {r.id: r.product_name for r in cdc.upsert_state(feed).collect()}
+        signed = {r.id: r.product_name for r in cdc.delete_sign_state(feed).where("delete_sign = 0").collect()}
+        assert upsert == _replay(snapshot, log_rows, deletes=False)
+        assert signed == _replay(snapshot, log_rows, deletes=True)

@@ -152,3 +152,31 @@ def test_keyed_states_match_replay(spark, log, seed):
         signed = {r.id: r.product_name for r in cdc.delete_sign_state(feed).where("delete_sign = 0").collect()}
         assert upsert == _replay(snapshot, log_rows, deletes=False)
         assert signed == _replay(snapshot, log_rows, deletes=True)
+
+
+temps = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=20_000), st.sampled_from([1.0, 2.0, 3.0, float("nan")])),
+    min_size=1,
+    max_size=30,
+)
+
+
+def _runs(rows, n=3):
+    ordered = sorted(((t, i + 1, v) for i, (t, v) in enumerate(rows)))
+    qualifying, prev = [], None
+    for t, seq, v in ordered:
+        if prev is not None and prev == prev and v == v and v >= prev:
+            qualifying.append(seq)
+        prev = v
+    return sorted(qualifying[i:i + n] for i in range(len(qualifying) - n + 1))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=temps, chunk_ms=st.sampled_from([1, 1_000, 3_600_000]))
+def test_rising_runs_match_brute_force(spark, rows, chunk_ms):
+    from sluice.operators import patterns
+
+    data = [(i + 1, "s", t, v) for i, (t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq bigint, sensor_id string, ts_ms bigint, temperature double")
+    got = patterns.rising_runs(df, "sensor_id", ["ts_ms", "seq"], "temperature", ["seq"], chunk_ms=chunk_ms)
+    assert sorted(r.seqs for r in got.collect()) == _runs(rows)

@@ -85,7 +85,7 @@ def windowed(readings: DataFrame, *, delay_ms: int, size_ms: int = 5000) -> Data
         .withWatermark("event_time", f"{delay_ms} milliseconds")
 
 
-def _bounds(size_ms: int) -> list[Column]:
+def _bounds() -> list[Column]:
     return [
         F.unix_millis(F.col("w.start")).alias("window_start"),
         F.unix_millis(F.col("w.end")).alias("window_end"),
@@ -99,7 +99,7 @@ def level_sums(readings: DataFrame, *, delay_ms: int = 2000, size_ms: int = 5000
         F.sum(F.col("level").cast("bigint")).alias("level_sum"),
         F.min_by("ts_ms", F.struct("arrived_at", "seq")).alias("first_ts"),
     )
-    return agg.select("sensor_id", *_bounds(size_ms), "level_sum", "first_ts")
+    return agg.select("sensor_id", *_bounds(), "level_sum", "first_ts")
 
 
 def temperature_means(readings: DataFrame, *, delay_ms: int = 3000, size_ms: int = 5000) -> DataFrame:
@@ -108,7 +108,7 @@ def temperature_means(readings: DataFrame, *, delay_ms: int = 3000, size_ms: int
     agg = rows.groupBy("sensor_id", F.window("event_time", f"{size_ms} milliseconds").alias("w")).agg(
         F.avg("temperature").alias("avg_temperature"), F.count(F.lit(1)).alias("row_count"),
     )
-    return agg.select("sensor_id", *_bounds(size_ms), "avg_temperature", "row_count")
+    return agg.select("sensor_id", *_bounds(), "avg_temperature", "row_count")
 
 
 def closed_windows(aggregated: DataFrame, out: str, checkpoint: str, *, every_ms: int | None = None

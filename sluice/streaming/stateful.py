@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.stateful_processor import (
@@ -62,20 +63,24 @@ class RiseTimerProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values(["arrived_at", "seq"], kind="stable")
+        levels = batch["level"].dropna().to_numpy(dtype="int64")
+        if len(levels) == 0:
+            return iter([])
         now = timerValues.getCurrentProcessingTimeInMs()
         last = self.last_level.get()[0] if self.last_level.exists() else None
         armed = self.armed.get() if self.armed.exists() else None
-        for level in batch["level"].dropna().astype("int64"):
-            if last is None or level > last:
-                if armed is None:
-                    armed = (now, now + self.hold_ms)
-                    self.handle.registerTimer(armed[1])
-                else:
-                    self.handle.deleteTimer(armed[1])
-                    armed = None
-            last = int(level)
-        if last is not None:
-            self.last_level.update((last,))
+        # Every rise toggles the timer, and all rows of a batch share one
+        # processing time, so only the number of rises matters.
+        previous = np.concatenate([[levels[0] - 1 if last is None else last], levels[:-1]])
+        rises = int(np.count_nonzero(levels > previous))
+        if rises:
+            if armed is not None:
+                self.handle.deleteTimer(armed[1])
+            now_armed = (armed is not None) != (rises % 2 == 1)
+            armed = (now, now + self.hold_ms) if now_armed else None
+            if armed is not None:
+                self.handle.registerTimer(armed[1])
+        self.last_level.update((int(levels[-1]),))
         if armed is None:
             self.armed.clear()
         else:
@@ -135,18 +140,16 @@ class RisingRunProcessor(StatefulProcessor):
             self.buffer.clear()
         prev = self.prev.get()[0] if self.prev.exists() else None
         recent = list(self.recent.get()[0]) if self.recent.exists() else []
-        matches = []
-        for seq, _, temp in ready:
-            ok = prev is not None and not pd.isna(prev) and not pd.isna(temp) and temp >= prev
-            prev = temp
-            if ok:
-                recent.append(seq)
-                if len(recent) >= self.n:
-                    window = recent[-self.n:]
-                    matches.append(window)
-                recent = recent[-(self.n - 1):]
-        self.prev.update((prev,))
-        self.recent.update((recent,))
+        seqs = np.array([e[0] for e in ready], dtype="int64")
+        temps = np.array([e[2] for e in ready], dtype="float64")
+        before = np.concatenate([[np.nan if prev is None else prev], temps[:-1]])
+        with np.errstate(invalid="ignore"):
+            ok = ~np.isnan(before) & ~np.isnan(temps) & (temps >= before)
+        chain = np.concatenate([np.array(recent, dtype="int64"), seqs[ok]])
+        starts = len(chain) - self.n + 1
+        matches = [chain[i:i + self.n].tolist() for i in range(max(0, len(recent) - self.n + 1), max(0, starts))]
+        self.prev.update((float(temps[-1]),))
+        self.recent.update((chain[-(self.n - 1):].tolist(),))
         if matches:
             yield pd.DataFrame({"sensor_id": [key[0]] * len(matches), "first_seq": [m[0] for m in matches],
                                 "seqs": matches})
@@ -174,11 +177,10 @@ class LevelChangeProcessor(StatefulProcessor):
         if batch.empty:
             return
         state = self.last.get() if self.last.exists() else None
-        prev = state[0] if state else None
-        tags = []
-        for level in batch["level"].astype("int64"):
-            tags.append("rise" if prev is None or level > prev else "drop" if level < prev else "same")
-            prev = int(level)
+        levels = batch["level"].to_numpy(dtype="int64")
+        previous = np.concatenate([[levels[0] - 1 if state is None else state[0]], levels[:-1]])
+        tags = np.where(levels > previous, "rise", np.where(levels < previous, "drop", "same"))
+        prev = int(levels[-1])
         newest = max(int(batch["ts_ms"].max()), state[1] if state else int(batch["ts_ms"].max()))
         due = newest + self.idle_ms
         if state and state[2] != due:

@@ -169,3 +169,25 @@ def test_routing_and_quarantine_streams_resume_without_loss(spark, sf0001, tmp_p
     assert _same(got_routes, S.bounded_source(spark, sf0001))
     assert _same(spark.read.parquet(parsed), L.ingest_water_levels(spark, sf0001))
     assert _same(spark.read.parquet(bad), L.ingest_quarantine_bad_lines(spark, sf0001))
+
+
+def test_update_mode_final_emissions_equal_batch_averages(spark, sf0001):
+    # One micro-batch holds the whole table, so nothing is late and the last
+    # emission of every window averages all of its rows.
+    got = S.streaming_allowed_lateness(spark, sf0001)
+    expected = R.tumbling_avg(spark, sf0001)
+    cols = ["sensor_id", "window_start", "window_end", "row_count"]
+    assert _same(got.select(*cols), expected.select(*cols))
+    joined = got.alias("g").join(expected.alias("e"), ["sensor_id", "window_start"])
+    g, e = F.col("g.avg_temperature"), F.col("e.avg_temperature")
+    # Spark's equality holds for NaN = NaN and for equal infinities.
+    assert joined.where(~((g == e) | (F.abs(g - e) <= 1e-9))).count() == 0
+
+
+def test_streaming_level_sums_match_batch_sums_of_closed_windows(spark, sf0001):
+    got = S.streaming_tumbling_sum(spark, sf0001)
+    batch = R.tumbling_sum(spark, sf0001)
+    final = spark.read.parquet(f"{sf0001}/readings.parquet").agg(F.max("ts_ms")).first()[0] - 2000
+    closed = batch.where(F.col("window_end") <= final)
+    cols = ["sensor_id", "window_start", "window_end", "level_sum", "first_ts"]
+    assert _same(got.select(*cols), closed.select(*cols))

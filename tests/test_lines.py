@@ -107,3 +107,17 @@ def test_report_time_text(spark):
     from sluice.functions.timefmt import utc_text
     row = spark.range(1).select(utc_text(F.lit(1461756862000)).alias("a"), utc_text(F.lit(0)).alias("b")).first()
     assert (row.a, row.b) == ("2016-04-27 11:34:22.000", "1970-01-01 00:00:00.000")
+
+
+def test_integer_range_sign_and_blank_tokens(spark):
+    # Made-up lines: a level beyond the int range, explicit signs, and a blank
+    # token that still counts as a field.
+    df = _lines(spark, ["s,10,2147483648", "s,+10,-3", "s, ,4", "s,10,2147483647", "s,9223372036854776,1"])
+    out = {r.seq: (r.ts_ms, r.level, r.reason) for r in ingest.parse_water_levels(df).collect()}
+    assert out[1][2] == "bad_number"
+    assert out[2] == (10_000, -3, None)
+    assert out[3][2] == "bad_number"
+    assert out[4] == (10_000, 2147483647, None)
+    assert out[5][2] == "bad_number"  # seconds fit a bigint, milliseconds do not
+    kept = {r.seq for r in df.where(ingest.has_min_fields("line")).collect()}
+    assert kept == {1, 2, 3, 4, 5}

@@ -154,24 +154,35 @@ def tag_late_per_batch(readings: DataFrame, out: str, checkpoint: str, *, delay_
     event time of earlier micro-batches, combined with the running maximum in
     arrival order inside its own micro-batch, minus the delay and 1 ms. So the
     result does not depend on how the feed is cut into micro-batches, as long
-    as they come in arrival order. Each batch records its largest event time
-    in a log keyed by batch id, so a replayed batch sees what it saw before.
+    as they come in arrival order. Each batch records the largest event time
+    seen through it in a log keyed by batch id, so the next batch reads one
+    entry, and a replayed batch sees what it saw before.
     """
     log = f"{out}/_event_time_log"
 
+    def seen_before(spark: SparkSession, batch_id: int):
+        try:
+            return spark.read.schema("batch_id bigint, max_ts bigint").parquet(
+                f"{log}/batch={batch_id - 1}").first()[1]
+        except (AnalysisException, TypeError):
+            pass
+        try:
+            return spark.read.parquet(log).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        except AnalysisException:
+            return None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        try:
-            earlier = spark.read.parquet(log).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-        except AnalysisException:
-            earlier = None
+        earlier = seen_before(spark, batch_id) if batch_id > 0 else None
         marked = wm.with_watermark(batch, list(arrival), "ts_ms", delay_ms, carried_max=earlier)
         tagged = wm.tag_late(marked, "ts_ms", size_ms).drop("watermark")
         labelled = tagged.withColumn("label", F.when(F.col("is_late"), "late").otherwise("on_time")).drop("is_late")
         labelled.write.mode("overwrite").partitionBy("label").parquet(f"{out}/batch={batch_id}")
         batch_max = batch.agg(F.max("ts_ms")).first()[0]
-        spark.createDataFrame([(batch_id, batch_max)], "batch_id bigint, max_ts bigint").write.mode(
+        known = [v for v in (earlier, batch_max) if v is not None]
+        through = max(known) if known else None
+        spark.createDataFrame([(batch_id, through)], "batch_id bigint, max_ts bigint").write.mode(
             "overwrite").parquet(f"{log}/batch={batch_id}")
         batch.unpersist()
 

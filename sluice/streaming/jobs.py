@@ -218,11 +218,20 @@ def changelog_stream(changes: DataFrame, out: str, checkpoint: str, *, every_ms:
 
 
 def capture_json(raw: DataFrame, out: str, checkpoint: str, databases: list[str], tables: list[str], *,
-                 every_ms: int | None = 3000, drain: bool = True) -> StreamingQuery:
+                 every_ms: int | None = 3000, drain: bool = True, dedupe_watermark: str | None = None
+                 ) -> StreamingQuery:
     """Captured messages of the listed tables as unchanged JSON text, each
-    kept message once across restarts (``dropDuplicates`` on msg_offset)."""
+    kept message once across restarts (``dropDuplicates`` on msg_offset).
+
+    Copies of a message share its receive time, so for a feed read in arrival
+    order a ``dedupe_watermark`` on ``received_at`` bounds the state without
+    letting a copy through; without it every offset seen stays in state."""
+    if dedupe_watermark:
+        distinct = raw.withWatermark("received_at", dedupe_watermark).dropDuplicates(["msg_offset", "received_at"])
+    else:
+        distinct = raw.dropDuplicates(["msg_offset"])
     env = F.from_json(F.col("value"), cdc.ENVELOPE_SCHEMA)
-    kept = raw.dropDuplicates(["msg_offset"]).withColumn("env", env).where(
+    kept = distinct.withColumn("env", env).where(
         cdc.is_change() & cdc.capture_filter(databases, tables, F.col("env.source.db"), F.col("env.source.table")))
     rows = kept.select("msg_offset", F.col("env.op").alias("op"), F.col("value").alias("json"))
     return file_sink(rows, out, checkpoint, every_ms=None if drain else every_ms)

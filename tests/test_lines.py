@@ -121,3 +121,12 @@ def test_integer_range_sign_and_blank_tokens(spark):
     assert out[5][2] == "bad_number"  # seconds fit a bigint, milliseconds do not
     kept = {r.seq for r in df.where(ingest.has_min_fields("line")).collect()}
     assert kept == {1, 2, 3, 4, 5}
+
+
+def test_plain_number_text(spark):
+    from sluice.functions.timefmt import plain_double_text
+
+    values = [21.0, 22.6, 1e7, 12345678.5, 1e-4, float("nan"), float("inf"), float("-inf"), -3.25]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(plain_double_text(F.col("x")).alias("t")).collect()]
+    assert got == ["21.0", "22.6", "10000000.0", "12345678.5", "0.0001", "NaN", "Infinity", "-Infinity", "-3.25"]

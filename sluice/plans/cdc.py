@@ -274,15 +274,23 @@ def bin_log_changelog_view(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("msg_offset", "e.kind", "file", "pos", "row_in_event", "e.id", "e.price")
 
 
+RAW_IMAGE_SCHEMA = (
+    "before string, after string, source struct<db:string, table:string, file:string, pos:bigint, row:int>, "
+    "op string"
+)
+
+
 def multi_table_replication(spark: SparkSession, folder: str) -> DataFrame:
     """Every (database, table) in the feed replicated into its own keyed
     target: per key the image of its last change (deletes keep their before
     image), as the JSON object written in the message."""
-    env = cdc.parse_envelopes(read_table(spark, folder, "change_json"), distinct=False).where(cdc.is_change())
+    # One parse per message: images come back as their JSON text.
+    raw = read_table(spark, folder, "change_json")
+    env = raw.withColumn("env", F.from_json(F.col("value"), RAW_IMAGE_SCHEMA)).where(cdc.is_change())
+    env = env.withColumn("db", F.col("env.source.db")).withColumn("table_name", F.col("env.source.table"))
     is_delete = F.col("env.op") == "d"
-    key = F.when(is_delete, F.col("env.before")["id"]).otherwise(F.col("env.after")["id"]).cast("bigint")
-    image = F.when(is_delete, F.get_json_object("value", "$.before")).otherwise(
-        F.get_json_object("value", "$.after"))
+    image = F.when(is_delete, F.col("env.before")).otherwise(F.col("env.after"))
+    key = F.get_json_object(image, "$.id").cast("bigint")
     order = F.struct(
         (F.col("env.op") != "r").alias("is_change"), F.col("env.source.file"), F.col("env.source.pos"),
         F.col("env.source.row"), F.col("msg_offset"),

@@ -177,6 +177,8 @@ ENVELOPE_SCHEMA = (
     "op string, ts_ms bigint"
 )
 CHANGE_OPS = ["r", "c", "u", "d"]
+# Just what routing a message needs: its kind and where it comes from.
+ROUTING_SCHEMA = "op string, source struct<db:string, table:string>"
 
 
 def parse_envelopes(raw: DataFrame, distinct: bool = True) -> DataFrame:

@@ -230,7 +230,7 @@ def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | N
 def cdc_table_filter(spark: SparkSession, folder: str, databases=("test",), tables=("test.bin_log",)) -> DataFrame:
     """Raw messages of the listed databases and tables, unchanged, repeats included."""
     raw = read_table(spark, folder, "change_json")
-    env = F.from_json(F.col("value"), cdc.ENVELOPE_SCHEMA)
+    env = F.from_json(F.col("value"), cdc.ROUTING_SCHEMA)
     keep = cdc.capture_filter(list(databases), list(tables), env["source"]["db"], env["source"]["table"])
     return raw.where(F.coalesce(keep, F.lit(False))).select("msg_offset", "value", "received_at")
 

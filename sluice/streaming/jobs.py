@@ -230,7 +230,7 @@ def capture_json(raw: DataFrame, out: str, checkpoint: str, databases: list[str]
         distinct = raw.withWatermark("received_at", dedupe_watermark).dropDuplicates(["msg_offset", "received_at"])
     else:
         distinct = raw.dropDuplicates(["msg_offset"])
-    env = F.from_json(F.col("value"), cdc.ENVELOPE_SCHEMA)
+    env = F.from_json(F.col("value"), cdc.ROUTING_SCHEMA)
     kept = distinct.withColumn("env", env).where(
         cdc.is_change() & cdc.capture_filter(databases, tables, F.col("env.source.db"), F.col("env.source.table")))
     rows = kept.select("msg_offset", F.col("env.op").alias("op"), F.col("value").alias("json"))

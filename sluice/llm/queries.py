@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.exact_dedup import equal_texts
+from sluice.llm.language_model import score_texts, train
 from sluice.llm.mixing import choose_mixture
 from sluice.llm.quality import clean_lines
 from sluice.llm.secrets import find_secrets
 from sluice.llm.token_counts import count_tokens
 from sluice.llm.tokens import encode_documents
+from sluice.llm.toxicity import fit, fold, score_toxicity
 
 # A general mixture: half English, the rest shared by three languages; other nodes
 # (domains, sources) weigh as much as they have.
@@ -69,3 +71,21 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics per document and whether it survives line-by-line cleaning."""
     return clean_lines(documents(spark, folder)).drop("clean_text")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; every fifth one is kept out of the training."""
+    docs = documents(spark, folder)
+    held_out = fold(F.col("doc_id"), 5) == 1
+    model = train(docs.filter(~held_out).select("text"))
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *[
+        "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    ])
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; labels of every third one are kept out of the training."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = fit(docs, labels.filter(~held_out), "doc_id", "text")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")

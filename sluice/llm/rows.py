@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
@@ -23,6 +24,24 @@ def sliced(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, rows)
 
 
+def shared_tool[T](spark: SparkSession, tool: T) -> Callable[[], T]:
+    """Send an object to the workers once; the function returned gives it to tasks there.
+
+    The object is rebuilt when a worker first asks for it and then serves all of that
+    worker's tasks, so tables and caches inside it are kept. It travels with its
+    class, which executors therefore need not have installed.
+    """
+    sent = spark.sparkContext.broadcast([cloudpickle.dumps(tool)])
+
+    def get() -> T:
+        held = sent.value
+        if len(held) == 1:
+            held.append(cloudpickle.loads(held[0]))
+        return held[1]
+
+    return get
+
+
 def map_texts(
     docs: DataFrame, id_col: str, text_col: str, schema: str, per_slice: Callable[[pa.RecordBatch], pa.RecordBatch]
 ) -> DataFrame:

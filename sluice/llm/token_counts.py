@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.bpe import PieceEncoder, Vocabulary, beyond_latin, spaced_pattern
-from sluice.llm.rows import map_texts
+from sluice.llm.rows import map_texts, shared_tool
 from sluice.llm.words import Block, blocks, mix
 
 TABLE_WORDS = 1 << 16
@@ -180,12 +180,12 @@ def count_tokens(
     through; other columns are not read.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(definition, frequent_words(docs, text_col)))
+    counter = shared_tool(docs.sparkSession, TokenCounter(definition, frequent_words(docs, text_col)))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = part.column(1)
-        n_tokens = counter.value.count_texts(texts)
+        n_tokens = counter().count_texts(texts)
         n_bytes = pc.fill_null(pc.cast(pc.binary_length(texts), pa.int64()), 0)
         return pa.RecordBatch.from_arrays(
             [part.column(0), n_bytes, pa.array(n_tokens), pa.array(n_tokens > limit)],

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from sluice.llm.bpe import OffsetDecoder, PieceEncoder, Vocabulary, beyond_latin, word_pattern
-from sluice.llm.rows import map_texts
+from sluice.llm.rows import map_texts, shared_tool
 
 
 class PieceCache(dict):
@@ -91,11 +91,11 @@ def encode_documents(
     empty: no tokens, the digests of empty strings. Repeated rows and null ids
     pass through as they are; other columns are not read.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = shared_tool(docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(part: pa.RecordBatch) -> pa.RecordBatch:
-        tool = encoder.value
+        tool = encoder()
         sizes, id_digests, text_digests, all_ids = [], [], [], []
         for text in part.column(1).to_pylist():
             ids = tool.encode(text or "")

@@ -65,3 +65,40 @@ def group_sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return keys[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v[:0] for v in values)
+
+
+class SortedTable:
+    """Sorted keys with values, cut into one memory-mapped file per bucket."""
+
+    def __init__(self, bits: int, files: dict[int, str], names: tuple[str, ...] = ()):
+        self.bits, self.files, self.names = bits, files, names
+        self._open: dict[int, dict[str, np.ndarray]] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_open": {}}
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which keys are in the table, then each value (0 for keys that are not)."""
+        distinct, where = np.unique(keys, return_inverse=True)
+        hit = np.zeros(len(distinct), bool)
+        values = [np.zeros(len(distinct), np.int64) for _ in self.names]
+        buckets = bucket_of(distinct, self.bits)
+        cuts = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1)) if len(buckets) else np.zeros(1, np.int64)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            bucket = int(buckets[a])
+            if bucket not in self.files:
+                continue
+            if bucket not in self._open:
+                self._open[bucket] = map_arrays(self.files[bucket])
+            stored = self._open[bucket]
+            if len(stored["key"]):
+                place = np.minimum(np.searchsorted(stored["key"], distinct[a:b]), len(stored["key"]) - 1)
+                hit[a:b] = stored["key"][place] == distinct[a:b]
+                for own, name in zip(values, self.names, strict=True):
+                    own[a:b] = np.where(hit[a:b], stored[name][place], 0)
+        return hit[where], *(v[where] for v in values)
+
+
+def bucket_bits(partitions: int) -> int:
+    """Bits for about as many buckets as there are shuffle partitions, at least."""
+    return max(2, partitions - 1).bit_length()

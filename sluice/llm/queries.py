@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.exact_dedup import equal_texts
+from sluice.llm.jaccard_join import similar_documents
 from sluice.llm.language_model import score_texts, train
 from sluice.llm.mixing import choose_mixture
 from sluice.llm.quality import clean_lines
+from sluice.llm.repeats import remove_repeats
 from sluice.llm.secrets import find_secrets
 from sluice.llm.token_counts import count_tokens
 from sluice.llm.tokens import encode_documents
@@ -89,3 +91,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     model = fit(docs, labels.filter(~held_out), "doc_id", "text")
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to: 80 % of 5-word shingles in common."""
+    return similar_documents(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 20-word passages that occurred earlier."""
+    return remove_repeats(documents(spark, folder), keep_text=False)

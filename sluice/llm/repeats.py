@@ -13,14 +13,15 @@ sorted arrays in shared storage that tasks memory-map, so texts are never shuffl
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import SortedTable, bucket_bits, bucket_of, packed, unpacked, write_arrays
+from sluice.llm.arrays import bucket_bits
+from sluice.llm.repeated_keys import NOWHERE, repeated_keys
 from sluice.llm.rows import shared_tool
 from sluice.llm.words import Block, blocks, mix, sequence_hashes
 from sluice.session import fresh_dir
@@ -31,8 +32,6 @@ ROUNDS = 2
 # shared window may be named differently. A phrase is the symbols that cover 6 words or
 # more (so up to 9); one that starts 3 to 8 words into a window lies in its interior.
 PHRASE_WORDS, FIRST_START, LAST_START = 6, 3, 8
-FLUSH_ROWS = 2_000_000
-NOWHERE = np.iinfo(np.int64).max
 _M = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -86,56 +85,6 @@ class Windows:
         return sequence_hashes(block.hashes, WINDOW)[self.first[which]]
 
 
-def _first_of_equal(keys: np.ndarray, *rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the least ranked element of each distinct key (ascending), and the key's count."""
-    order = np.lexsort((*rank[::-1], keys))
-    starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return order[starts], np.diff(np.concatenate([starts, [len(keys)]]))
-
-
-def _gather(docs: DataFrame, folder: str, name: str, bits: int, collect: Callable) -> SortedTable:
-    """Keys that occur more than once, each with the first place it occurs at.
-
-    Every task sends a key once, however often it met it, so a passage that a third of
-    all documents hold is one small entry per task.
-    """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-
-        def flush() -> pa.RecordBatch:
-            keys, doc, place = (np.concatenate(c) for c in zip(*held, strict=True))
-            held.clear()
-            least, counts = _first_of_equal(keys, doc, place)
-            columns = {"keys": keys[least], "doc": doc[least], "place": place[least].astype(np.uint32), "more": (counts > 1).astype(np.uint8)}
-            return packed(bucket_of(keys[least], bits), bits, columns)
-
-        for batch in batches:
-            ids = batch.column(0).fill_null(NOWHERE).to_numpy()
-            for row, block in blocks(batch.column(1), fold_case=False):
-                held.append(collect(block, ids[row : row + len(block)]))
-                if sum(len(k) for k, *_ in held) >= FLUSH_ROWS:
-                    yield flush()
-        if held:
-            yield flush()
-
-    def merge(rows: pa.Table) -> pa.Table:
-        bucket = rows.column("bucket")[0].as_py()
-        keys, doc = unpacked(rows, "keys", np.uint64), unpacked(rows, "doc", np.int64)
-        place, more = unpacked(rows, "place", np.uint32), unpacked(rows, "more", np.uint8)
-        least, counts = _first_of_equal(keys, doc, place, 1 - more)
-        order = np.argsort(keys, kind="stable")
-        starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-        repeated = (counts > 1) | (np.maximum.reduceat(more[order], starts) > 0)
-        kept = least[repeated]
-        path = write_arrays(folder, f"{name}-{bucket}", {"key": keys[kept], "doc": doc[kept], "place": place[kept]})
-        return pa.table({"bucket": pa.array([bucket], pa.int32()), "path": [path]})
-
-    sent = docs.mapInArrow(send, "bucket int, keys binary, doc binary, place binary, more binary")
-    files = sent.groupBy("bucket").applyInArrow(merge, "bucket int, path string").collect()  # one row per bucket
-    return SortedTable(bits, {f.bucket: f.path for f in files}, ("doc", "place"))
-
-
 def kept_texts(block: Block, removed: np.ndarray) -> list[bytes]:
     """Per text: its words that were not removed, joined by one space."""
     words = np.flatnonzero(~removed)
@@ -165,14 +114,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         own = Windows(block).selected
         return own, np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
 
-    shared = shared_tool(spark, _gather(rows, folder, "phrases", bits, phrases))
+    shared = shared_tool(spark, repeated_keys(rows, folder, "phrases", bits, False, phrases))
 
     def candidates(block: Block, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         windows = Windows(block)
         which = np.flatnonzero(shared().find(windows.phrase)[0])
         return windows.hashes(block, which), ids[windows.owner[which]], windows.place[which]
 
-    repeated = shared_tool(spark, _gather(rows, folder, "windows", bits, candidates))
+    repeated = shared_tool(spark, repeated_keys(rows, folder, "windows", bits, False, candidates))
     names = [id_col, "n_words", "n_removed", "kept_sha256"] + ["kept_text"] * keep_text
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

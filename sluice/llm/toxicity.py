@@ -213,3 +213,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     schema = f"`{id_col}` {id_type}, score double, predicted int, passages array<struct<first_word:long,last_word:long,sum:double>>"
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(score, schema)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The rows, with all their columns, whose text scores below the threshold."""
+    shared = shared_tool(docs.sparkSession, model)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [e for _, block in blocks(batch.column(place), fold_case=True) for e, _ in shared().evidence(block)]
+            yield batch.filter(pa.array(shared().probability(np.array(found, float)) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -29,7 +29,7 @@ from sluice.session import fresh_dir
 
 SHINGLE = 5
 PERCENT = 80
-PART_SHINGLES = 1_000_000
+PART_SHINGLES = 250_000
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +210,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     parts = members.filter("id <> pivot or parts = 1").withColumn("part", own_part).withColumn("guest", F.lit(False)).select(columns)
     shared_pivots = members.filter("id = pivot and parts > 1").withColumn("part", everywhere).withColumn("guest", F.lit(False)).select(columns)
     schema = "region long, id long, least long, outside boolean"
-    parts.unionByName(shared_pivots).groupBy("region", "part").applyInArrow(join, schema).write.parquet(f"{folder}/links")
+
+    def joined(tables: DataFrame) -> DataFrame:
+        # Dealt out by part: left to itself, Spark would keep a whole region in the task that joined it.
+        return tables.repartition("region", "part").groupBy("region", "part").applyInArrow(join, schema)
+
+    joined(parts.unionByName(shared_pivots)).write.parquet(f"{folder}/links")
     first = spark.read.parquet(f"{folder}/links")
 
     outside = first.join(spread.filter("parts > 1").select("region"), "region").filter("outside").select("region", "id").distinct()
@@ -218,7 +223,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     guests = large.join(outside, ["region", "id"]).withColumn("part", everywhere).withColumn("guest", F.lit(True)).select(columns)
     # Guests meet the members of every part; their own part holds them once, as guests.
     hosts = large.join(outside, ["region", "id"], "left_anti").withColumn("part", own_part).withColumn("guest", F.lit(False)).select(columns)
-    second = guests.unionByName(hosts).groupBy("region", "part").applyInArrow(join, schema)
+    second = joined(guests.unionByName(hosts))
 
     links = first.unionByName(second).filter("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))
     copies = assigned.filter("copy_of is not null").select(F.col("id").alias("a"), F.col("copy_of").alias("b"))

@@ -129,8 +129,9 @@ def tag_late(
     ``window_end - 1 + grace <= watermark``. Rows without a watermark (the
     first arrival) are on time. Lateness depends on the window end, so a row
     older than the watermark still counts while its window is open."""
-    end = window_start(F.col(time_col), size_ms) + F.lit(size_ms)
-    late = (end - F.lit(1) + F.lit(grace_ms)) <= F.col(watermark_col)
+    # A time near the end of the number range has no window end; such a row is not late.
+    last = F.try_add(window_start(F.col(time_col), size_ms), F.lit(size_ms - 1 + grace_ms).cast("bigint"))
+    late = last <= F.col(watermark_col)
     return df.withColumn(out_col, F.coalesce(late, F.lit(False)))
 
 

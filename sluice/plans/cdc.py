@@ -9,15 +9,12 @@ envelope per message, ``msg_offset`` unique per message).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sluice.functions.timefmt import ntz_from_millis
 from sluice.operators import cdc
 from sluice.session import fresh_dir
-from sluice.sinks.bucketed import BucketedTarget
 from sluice.sinks.loads import LoadTarget
 from sluice.sources.tables import read_table, stream_table_file
 from sluice.streaming.runner import label_prefix, run_foreach_batch
@@ -186,42 +183,23 @@ def idempotent_load(spark: SparkSession, folder: str, batches: int = 8) -> DataF
     return target.current().select(*TARGET_COLUMNS)
 
 
-MERGE_STATE_SCHEMA = "id bigint, product_name string, create_time bigint, file string, pos bigint, row_in_event int"
+def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | None = None) -> DataFrame:
+    """Merge the change log into the target one log file at a time.
 
-
-def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | None = None,
-                          buckets: int = 64) -> DataFrame:
-    """Merge the change log into the target one log file at a time. The
-    target is kept in hash buckets of the key; each file's merge rewrites only
-    the buckets its changes touch, as a new version, and the merged file is
-    recorded, so a rerun on the same target skips it."""
-    base = target_path or fresh_dir(spark, "order-merge")
-    target = BucketedTarget(spark, f"{base}/target", StructType.fromDDL(MERGE_STATE_SCHEMA), buckets=buckets)
-    progress_path = f"{base}/_merged_files"
-    try:
-        done = {r.file for r in spark.read.schema("file string, version bigint").parquet(progress_path).collect()}
-    except AnalysisException:
-        done = set()
-    state_cols = ["id", "product_name", "create_time", *cdc.POSITION]
-
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        return cdc.latest_per_key(rows, ["product_name", "create_time", *cdc.POSITION]).select(*state_cols)
-
-    if target.version() == 0:
-        snapshot = read_table(spark, folder, "order_snapshot")
-        target.merge(cdc.upsert_state(cdc.snapshot_feed(snapshot)).select(*state_cols), keep_latest)
+    The log is split by file in one pass; each file is then one labelled load. A run on
+    the same target skips files that were merged, and repeats one whose load had not
+    been committed when an earlier run stopped."""
+    target = LoadTarget(spark, target_path or fresh_dir(spark, "order-merge"), TARGET_SCHEMA)
+    target.load(upsert_load_rows(cdc.snapshot_feed(read_table(spark, folder, "order_snapshot"))), "snapshot")
     changes = read_table(spark, folder, "order_changes")
+    split = fresh_dir(spark, "order-log-files")
+    changes.repartition("source_file", F.pmod(F.col("source_pos"), F.lit(8))).write.partitionBy("source_file").parquet(split)
+    by_file = spark.read.schema(changes.schema).parquet(split)
     # The log files, in log order; one row per file name.
-    files = sorted(r.source_file for r in changes.select("source_file").distinct().collect())
-    for name in files:
-        if name in done:
-            continue
-        batch = cdc.upsert_state(cdc.change_feed(changes.where(F.col("source_file") == name), distinct=False)).select(
-            *state_cols)
-        version = target.merge(batch, keep_latest)
-        spark.createDataFrame([(name, version)], "file string, version bigint").write.mode("append").parquet(
-            progress_path)
-    return cdc.as_typed_target(target.current()).select(*TARGET_COLUMNS)
+    for name in sorted(r.source_file for r in by_file.select("source_file").distinct().collect()):
+        part = by_file.where(F.col("source_file") == name)
+        target.load(upsert_load_rows(cdc.change_feed(part, distinct=False)), f"log-{name}")
+    return target.current().select(*TARGET_COLUMNS)
 
 
 # --------------------------------------------------------------- raw feed
@@ -236,8 +214,10 @@ def cdc_table_filter(spark: SparkSession, folder: str, databases=("test",), tabl
 
 
 def _bin_log_changes(spark: SparkSession, folder: str) -> DataFrame:
-    env = cdc.parse_envelopes(read_table(spark, folder, "change_json"))
-    return env.where(cdc.is_change() & (F.col("db") == "test") & (F.col("table_name") == "bin_log"))
+    # One table's messages are picked before copies are dropped, so the rest is never shuffled.
+    env = cdc.parse_envelopes(read_table(spark, folder, "change_json"), distinct=False)
+    wanted = env.where(cdc.is_change() & (F.col("db") == "test") & (F.col("table_name") == "bin_log"))
+    return wanted.drop("value").dropDuplicates(["msg_offset"])
 
 
 PRICE_TYPE = "decimal(4,0)"
@@ -250,7 +230,7 @@ def cdc_decode_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = _bin_log_changes(spark, folder)
     image = cdc.load_image()
     return rows.select(
-        "msg_offset", F.col("env.op").alias("op"), image["id"].cast("bigint").alias("id"),
+        "msg_offset", F.col("env.op").alias("op"), image["id"].try_cast("bigint").alias("id"),
         image["price"].try_cast(PRICE_TYPE).alias("price"), F.timestamp_millis(F.col("env.ts_ms")).alias("ts"),
     )
 
@@ -262,7 +242,7 @@ def bin_log_changelog_view(spark: SparkSession, folder: str) -> DataFrame:
 
     def row(kind: str, side: str, when) -> F.Column:
         img = F.col(f"env.{side}")
-        return F.when(when, F.struct(F.lit(kind).alias("kind"), img["id"].cast("bigint").alias("id"),
+        return F.when(when, F.struct(F.lit(kind).alias("kind"), img["id"].try_cast("bigint").alias("id"),
                                      img["price"].try_cast(PRICE_TYPE).alias("price")))
 
     arr = F.array(row("-U", "before", op == "u"), row("-D", "before", op == "d"), row("+U", "after", op == "u"),
@@ -290,7 +270,7 @@ def multi_table_replication(spark: SparkSession, folder: str) -> DataFrame:
     env = env.withColumn("db", F.col("env.source.db")).withColumn("table_name", F.col("env.source.table"))
     is_delete = F.col("env.op") == "d"
     image = F.when(is_delete, F.col("env.before")).otherwise(F.col("env.after"))
-    key = F.get_json_object(image, "$.id").cast("bigint")
+    key = F.get_json_object(image, "$.id").try_cast("bigint")
     order = F.struct(
         (F.col("env.op") != "r").alias("is_change"), F.col("env.source.file"), F.col("env.source.pos"),
         F.col("env.source.row"), F.col("msg_offset"),
@@ -307,8 +287,8 @@ def order_load_rows_from_json(batch: DataFrame) -> DataFrame:
         cdc.is_change() & cdc.capture_filter(["test"], ["test.order"], F.col("db"), F.col("table_name")))
     img = cdc.load_image()
     return env.select(
-        img["id"].cast("bigint").alias("id"), img["product_name"].alias("product_name"),
-        ntz_from_millis(img["create_time"].cast("bigint")).alias("create_time"), F.lit(0).alias("delete_sign"),
+        img["id"].try_cast("bigint").alias("id"), img["product_name"].alias("product_name"),
+        ntz_from_millis(img["create_time"].try_cast("bigint")).alias("create_time"), F.lit(0).alias("delete_sign"),
         F.when(F.col("env.op") == "r", F.lit("")).otherwise(F.col("env.source.file")).alias("file"),
         F.col("env.source.pos").alias("pos"), F.col("env.source.row").alias("row_in_event"),
     ).where(F.col("id").isNotNull())

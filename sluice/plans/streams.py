@@ -8,7 +8,6 @@ resumes from its saved position and adds nothing twice.
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from sluice.plans.cdc import TARGET_COLUMNS, replicate_orders
 from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, read_table, stream_table_file
 from sluice.streaming import jobs, stateful
-from sluice.streaming.runner import start, until_done
+from sluice.streaming.runner import start, until_done, until_timers_fired
 
 
 READING_COLUMNS = ["seq", "sensor_id", "ts_ms", "temperature", "level", "arrived_at"]
@@ -141,12 +140,7 @@ def streaming_level_timer_alert(spark: SparkSession, folder: str, hold_ms: int =
                                     time_mode="ProcessingTime")
     query = start(alerts.writeStream.format("parquet").option("path", out), ck, every_ms=1000)
     try:
-        deadline = time.time() + 600
-        while query.lastProgress is None and query.isActive and time.time() < deadline:
-            time.sleep(0.5)
-        # Pending processing-time timers keep a query running, so wait until
-        # every timer armed by the input is due, then stop.
-        time.sleep(hold_ms / 1000 + 3)
+        until_timers_fired(query, hold_ms)  # pending timers keep the query running
     finally:
         query.stop()
     return spark.read.schema(stateful.ALERT_SCHEMA).parquet(out)

@@ -24,7 +24,7 @@ from sluice.streaming.runner import start, until_done
 
 def file_sink(stream: DataFrame, path: str, checkpoint: str, *, every_ms: int | None = None,
                mode: str = "append", partition_by: list[str] | None = None, name: str | None = None,
-               timeout_s: float = 600.0) -> StreamingQuery:
+               timeout_s: float | None = None) -> StreamingQuery:
     writer = stream.writeStream.format("parquet").option("path", path).outputMode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -212,7 +212,7 @@ def changelog_stream(changes: DataFrame, out: str, checkpoint: str, *, every_ms:
         distinct = changes.dropDuplicates([*cdc.ENVELOPE_KEY, "__commit"]).drop("__commit")
     else:
         distinct = changes.dropDuplicates(cdc.ENVELOPE_KEY)
-    rows = cdc.changelog_rows(cdc.change_feed(distinct)).select(
+    rows = cdc.changelog_rows(cdc.change_feed(distinct, distinct=False)).select(
         *cdc.POSITION, "kind", "id", "product_name", "create_time")
     return file_sink(rows, out, checkpoint, every_ms=every_ms)
 
@@ -226,12 +226,14 @@ def capture_json(raw: DataFrame, out: str, checkpoint: str, databases: list[str]
     Copies of a message share its receive time, so for a feed read in arrival
     order a ``dedupe_watermark`` on ``received_at`` bounds the state without
     letting a copy through; without it every offset seen stays in state."""
-    if dedupe_watermark:
-        distinct = raw.withWatermark("received_at", dedupe_watermark).dropDuplicates(["msg_offset", "received_at"])
-    else:
-        distinct = raw.dropDuplicates(["msg_offset"])
     env = F.from_json(F.col("value"), cdc.ROUTING_SCHEMA)
-    kept = distinct.withColumn("env", env).where(
+    # Filtered first: only offsets of the listed tables are kept in state.
+    kept = raw.withColumn("env", env).where(
         cdc.is_change() & cdc.capture_filter(databases, tables, F.col("env.source.db"), F.col("env.source.table")))
-    rows = kept.select("msg_offset", F.col("env.op").alias("op"), F.col("value").alias("json"))
+    rows = kept.select("msg_offset", "received_at", F.col("env.op").alias("op"), F.col("value").alias("json"))
+    if dedupe_watermark:
+        rows = rows.withWatermark("received_at", dedupe_watermark).dropDuplicates(["msg_offset", "received_at"])
+    else:
+        rows = rows.dropDuplicates(["msg_offset"])
+    rows = rows.drop("received_at")
     return file_sink(rows, out, checkpoint, every_ms=None if drain else every_ms)

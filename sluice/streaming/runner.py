@@ -10,7 +10,9 @@ the query running and saves its position on that interval.
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,9 +30,10 @@ def start(writer: DataStreamWriter, checkpoint: str, *, every_ms: int | None = N
     return w.start()
 
 
-def until_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an available-now query to finish, and surface its failure."""
-    finished = query.awaitTermination(timeout_s)
+def until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an available-now query to finish, however long its backlog takes,
+    and surface its failure. ``timeout_s`` sets a limit."""
+    finished = query.awaitTermination(timeout_s) if timeout_s is not None else (query.awaitTermination() or True)
     if not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
@@ -39,10 +42,34 @@ def until_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
 
 
 def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *,
-                      every_ms: int | None = None, timeout_s: float = 600.0) -> StreamingQuery:
+                      every_ms: int | None = None, timeout_s: float | None = None) -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` for each micro-batch; drain and stop
     unless ``every_ms`` asks for a continuous query."""
     query = start(stream.writeStream.foreachBatch(handle), checkpoint, every_ms=every_ms)
     if every_ms is None:
         until_done(query, timeout_s)
     return query
+
+
+def until_timers_fired(query: StreamingQuery, hold_ms: int, poll_s: float = 0.2) -> None:
+    """Wait until every processing-time timer armed by the input has fired.
+
+    Timers are due ``hold_ms`` after the last micro-batch that had input ended. They
+    have all fired once a later micro-batch, started when they were due, is complete.
+    However slow a batch is, none is cut off.
+    """
+
+    def started(progress) -> float:
+        return datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00")).timestamp()
+
+    due = None
+    while query.isActive:
+        for progress in query.recentProgress:
+            if progress["numInputRows"] > 0:
+                due = started(progress) + (progress["durationMs"].get("triggerExecution", 0) + hold_ms) / 1000
+        last = query.lastProgress
+        if last is not None and last["numInputRows"] == 0 and started(last) > (due or 0):
+            return
+        time.sleep(poll_s)
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))

@@ -118,7 +118,6 @@ class RisingRunProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch[batch["temperature"].notna()]
         entries = [(int(s), int(t), float(v)) for s, t, v in zip(batch["seq"], batch["ts_ms"], batch["temperature"])]
         if entries:
             self.buffer.appendList(entries)

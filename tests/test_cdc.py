@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import cdc
 from sluice.plans import cdc as C
+from sluice.sinks.loads import LoadTarget
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -121,33 +122,32 @@ def test_load_target_replays_and_compaction(spark, sf0001, tmp_path, fmt):
     assert target._live_labels()[0].startswith("compact-")
 
 
-def test_bucketed_merge_in_pieces_equals_merge_at_once(spark, odd, tmp_path):
-    # Merging the log split into two pieces, then rerunning on the same target,
-    # gives the one-step upsert table; reruns skip merged files.
+def test_merge_survives_a_stop_between_write_and_commit(spark, odd, tmp_path, monkeypatch):
     path = str(tmp_path / "merge")
-    first_rows = C.incremental_cdc_merge(spark, odd, target_path=path, buckets=4).collect()
-    first = spark.createDataFrame(first_rows, C.cdc_upsert_sink(spark, odd).schema)
-    again = C.incremental_cdc_merge(spark, odd, target_path=path, buckets=4)
-    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
-    expected = C.cdc_upsert_sink(spark, odd)
-    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+    commit = LoadTarget._commit
 
+    def stop_at_first_log_file(self, label, base=False):
+        if label.startswith("log-"):
+            raise KeyboardInterrupt
+        commit(self, label, base)
 
-def test_bucketed_target_touches_only_changed_buckets(spark, tmp_path):
-    from pyspark.sql.types import StructType
-    from sluice.sinks.bucketed import BucketedTarget
+    monkeypatch.setattr(LoadTarget, "_commit", stop_at_first_log_file)
+    with pytest.raises(KeyboardInterrupt):
+        C.incremental_cdc_merge(spark, odd, target_path=path)
+    monkeypatch.setattr(LoadTarget, "_commit", commit)
+    expected = C.cdc_upsert_sink(spark, odd)
+    for _ in range(2):  # the rerun finishes the merge, one more changes nothing
+        merged = C.incremental_cdc_merge(spark, odd, target_path=path)
+        assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
-    schema = StructType.fromDDL("id bigint, v string, file string, pos bigint, row_in_event int")
-    target = BucketedTarget(spark, str(tmp_path / "t"), schema, buckets=8)
 
-    def keep_latest(rows):
-        return cdc.latest_per_key(rows, ["v", "file", "pos", "row_in_event"])
+def test_a_text_key_does_not_stop_replication(spark, tmp_path):
+    # Made-up messages: one table has a text key.
+    def message(n, key):
+        return json.dumps({"before": None, "after": {"id": key}, "op": "c", "ts_ms": 1,
+                           "source": {"db": "crm", "table": "t", "file": "f", "pos": n, "row": 0}})
 
-    base = spark.createDataFrame([(i, "a", "f", 1, 0) for i in range(100)], schema)
-    target.merge(base, keep_latest)
-    change = spark.createDataFrame([(7, "b", "f", 2, 0)], schema)
-    target.merge(change, keep_latest)
-    versions = {folder.split("/v")[-1].split("/")[0] for folder in target.folders().values()}
-    assert versions == {"1", "2"}
-    got = {r.id: r.v for r in target.current().collect()}
-    assert len(got) == 100 and got[7] == "b" and got[8] == "a"
+    rows = [(1, message(1, "u-7")), (2, message(2, 8))]
+    feed = spark.createDataFrame(rows, "msg_offset bigint, value string").withColumn("received_at", F.current_timestamp())
+    feed.write.parquet(str(tmp_path / "change_json.parquet"))
+    assert [r.id for r in C.multi_table_replication(spark, str(tmp_path)).collect()] == [8]

@@ -100,6 +100,8 @@ def choose_mixture(
     placed = sized.join(budgets, keys).withColumn("_place", place).withColumn(
         "_section", F.floor(F.col("_place") * F.ceil(F.sqrt("n_docs")))
     )
+    # Dealt out by section: left to itself, Spark would keep a large leaf in the task that joined it.
+    placed = placed.repartition(*keys, "_section")
     sections = placed.groupBy(*keys, "_section").agg(F.sum("n_tokens").alias("_in_section"))
     before = Window.partitionBy(*keys).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
     sections = sections.withColumn("_before", F.coalesce(F.sum("_in_section").over(before), F.lit(0)))

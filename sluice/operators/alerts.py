@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.sequence import CHUNK, DEFAULT_CHUNK_MS, with_previous
+from sluice.operators.sequence import CHUNK, DEFAULT_CHUNK_MS, with_next, with_previous
 
 
 def _with_changes(df: DataFrame, key: str, order: list[str], level: str, chunk_ms: int) -> DataFrame:
@@ -38,19 +38,6 @@ def _with_changes(df: DataFrame, key: str, order: list[str], level: str, chunk_m
     )
 
 
-def _next_in_key(events: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Add ``__next``: the time of the key's next event in ``events``; within a
-    chunk a ``lead``, at a chunk's end the first event of the key's next chunk
-    that has one."""
-    time_col = order[0]
-    w = Window.partitionBy(key, CHUNK).orderBy(*order)
-    ranked = events.withColumn("__lead", F.lead(time_col).over(w))
-    firsts = ranked.groupBy(key, CHUNK).agg(F.min(time_col).alias("__first"))
-    after = firsts.select(key, CHUNK, F.lead("__first").over(Window.partitionBy(key).orderBy(CHUNK)).alias("__after"))
-    return ranked.join(after, [key, CHUNK], "left").withColumn(
-        "__next", F.coalesce(F.col("__lead"), F.col("__after"))).drop("__lead", "__after")
-
-
 def _due(time_col: str, hold_ms: int) -> Column:
     """When a timer armed at the row's time falls due; null past the bigint range."""
     return F.try_add(F.col(time_col), F.lit(hold_ms).cast("bigint"))
@@ -79,7 +66,7 @@ def toggle_alerts(
     earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, CHUNK, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     numbered = rises.join(offsets, [key, CHUNK], "left").withColumn("rise_no", F.col("__offset") + F.col("__k"))
-    nxt = _next_in_key(numbered, key, order)
+    nxt = with_next(numbered, key, order, time_col, "__next")
     armed = nxt.where((F.col("rise_no") % 2 == 1) & _not_cut(time_col, hold_ms))
     return _alerts(armed, key, time_col, hold_ms, clock_end)
 
@@ -97,6 +84,6 @@ def no_drop_alerts(
     firsts = marked.withColumn("first_rise", F.col("is_rise") & (before.isNull() | before)).drop("__rn")
     # After a segment's first rise the next drop-or-first-rise is the drop that closes it.
     marks = firsts.where("is_drop OR first_rise")
-    nxt = _next_in_key(marks, key, order)
+    nxt = with_next(marks, key, order, time_col, "__next")
     armed = nxt.where(F.col("first_rise") & _not_cut(time_col, hold_ms))
     return _alerts(armed, key, time_col, hold_ms, clock_end)

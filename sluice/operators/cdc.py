@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import millis_from_ntz, ntz_from_millis
+from sluice.operators.sequence import CHUNK, with_next, with_previous
 
 POSITION = ["file", "pos", "row_in_event"]
 ENVELOPE_KEY = ["source_db", "source_table", "source_file", "source_pos", "source_row"]
@@ -75,7 +76,7 @@ def _image(side: str) -> list[Column]:
 
 def effects(feed: DataFrame) -> DataFrame:
     """Per envelope, its effects on keys: id, the image (product_name,
-    create_time in ms), the effect kind, the envelope's op and position."""
+    create_time in ms), the effect kind, the envelope's op, commit time, ``after_id`` and position."""
     key_change = (F.col("op") == "u") & ~F.col("before_id").eqNullSafe(F.col("after_id"))
 
     def effect(kind: str, side: str, when: Column) -> Column:
@@ -87,9 +88,9 @@ def effects(feed: DataFrame) -> DataFrame:
         effect(MOVED_FROM, "before", key_change),
     )
     return (
-        feed.select(*POSITION, "op", "ts_ms", F.explode(arr).alias("e"))
+        feed.select(*POSITION, "op", "ts_ms", "after_id", F.explode(arr).alias("e"))
         .where(F.col("e").isNotNull())
-        .select("e.id", "e.product_name", "e.create_time", "e.kind", "op", "ts_ms", *POSITION)
+        .select("e.id", "e.product_name", "e.create_time", "e.kind", "op", "ts_ms", "after_id", *POSITION)
     )
 
 
@@ -122,6 +123,38 @@ def compacted_log(feed: DataFrame) -> DataFrame:
     return latest_per_key(eff, ["op", *POSITION, "product_name", "create_time"])
 
 
+def removed_keys(feed: DataFrame) -> DataFrame:
+    """Keys whose last change deleted them or moved their row to another key: the reason,
+    the new key, the commit time and the image before the change."""
+    eff = effects(feed).where(F.col("id").isNotNull())
+    last = latest_per_key(eff, ["kind", "after_id", "ts_ms", "product_name", "create_time"])
+    moved = F.col("kind") == MOVED_FROM
+    return last.where(F.col("kind") != SET).select(
+        "id", F.when(moved, "rekeyed").otherwise("deleted").alias("reason"), F.when(moved, F.col("after_id")).alias("new_id"),
+        F.col("ts_ms").alias("removed_at"), "product_name", "create_time",
+    )
+
+
+LOG_CHUNK_BITS = 26  # 64 MB of log
+
+
+def versions(feed: DataFrame) -> DataFrame:
+    """Every version of every key: its image, the position and commit time that opened it
+    (``valid_from``) and the commit time that ended it (``valid_to``, null while open).
+
+    A change that repeats the open version's image opens none. Keys are followed through
+    the log in chunks of its positions, so a key that changes all the time is spread over
+    tasks. ``feed`` must hold each envelope once."""
+    eff = effects(feed).where(F.col("id").isNotNull()).withColumn("state", F.struct("kind", "product_name", "create_time"))
+    eff = eff.withColumn(CHUNK, F.struct("file", F.shiftright("pos", LOG_CHUNK_BITS).alias("part")))
+    x = with_previous(eff, "id", POSITION, "state", "before")
+    # A key's version is open exactly when its previous effect set an image.
+    kept = x.where((F.col("kind") != SET) | ~F.col("state").eqNullSafe(F.col("before")))
+    ended = with_next(kept, "id", POSITION, "ts_ms", "valid_to")
+    return ended.where(F.col("kind") == SET).select(
+        "id", *POSITION, "product_name", "create_time", F.col("ts_ms").alias("valid_from"), "valid_to")
+
+
 def as_typed_target(state: DataFrame) -> DataFrame:
     """Create times from epoch ms to UTC zone-less timestamps."""
     return state.withColumn("create_time", ntz_from_millis(F.col("create_time")))

@@ -63,6 +63,19 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, out_col
     return y.withColumn(out_col, prev).drop("__lag", "__carry")
 
 
+def with_next(events: DataFrame, key: str, order: list[str], value: str, out_col: str) -> DataFrame:
+    """Add ``out_col``, the next row's ``value`` of the same key, to rows that carry
+    ``__chunk``: a ``lead`` within the chunk, and at a chunk's end the first value of
+    the key's next chunk that has rows, from a per-chunk summary."""
+    w = Window.partitionBy(key, CHUNK).orderBy(*order)
+    held = F.struct(F.col(value).alias("v"))
+    ranked = events.withColumn("__lead", F.lead(held).over(w))
+    firsts = ranked.groupBy(key, CHUNK).agg(F.min_by(held, F.struct(*order)).alias("__first"))
+    after = firsts.select(key, CHUNK, F.lead("__first").over(Window.partitionBy(key).orderBy(CHUNK)).alias("__after"))
+    return ranked.join(after, [key, CHUNK], "left").withColumn(
+        out_col, F.coalesce(F.col("__lead"), F.col("__after"))["v"]).drop("__lead", "__after")
+
+
 def prev_name(col: str, i: int = 1) -> str:
     return f"prev{i}_{col}"
 

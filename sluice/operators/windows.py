@@ -64,6 +64,20 @@ def window_summary(df: DataFrame, key: str, time_col: str, size_ms: int) -> Data
     )
 
 
+def median_and_spread(df: DataFrame, key: str, time_col: str, value_col: str, size_ms: int) -> DataFrame:
+    """Per key and window: row count, exact median and largest minus smallest value,
+    over rows with a key and a value. One NaN makes both NaN."""
+    rows = df.where(F.col(key).isNotNull() & F.col(value_col).isNotNull())
+    g, _ = _grouped(rows, key, time_col, size_ms)
+    # NaN counts as the largest value, so it shows in the maximum.
+    nan = F.isnan(F.max(value_col))
+    return g.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.when(nan, F.lit(float("nan"))).otherwise(F.median(value_col)).alias("median_temperature"),
+        (F.max(value_col) - F.min(value_col)).alias("temperature_spread"),
+    )
+
+
 def window_apply(df: DataFrame, key: str, time_col: str, size_ms: int, func, schema: str) -> DataFrame:
     """Run user code over whole windows: ``func(pandas.DataFrame) ->
     pandas.DataFrame`` receives the rows of one or more complete (key, window)

@@ -16,7 +16,7 @@ from sluice.functions.timefmt import ntz_from_millis
 from sluice.operators import cdc
 from sluice.session import fresh_dir
 from sluice.sinks.loads import LoadTarget
-from sluice.sources.tables import read_table, stream_table_file
+from sluice.sources.tables import SCHEMAS, read_table, stream_table_file
 from sluice.streaming.runner import label_prefix, run_foreach_batch
 
 AS_OF_MS = 1772625600000  # 2026-03-04 12:00:00 UTC
@@ -100,6 +100,16 @@ def cdc_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("id", "op", "file", "pos", "row_in_event", "product_name", "create_time")
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order, with the time it became valid and the time it ended."""
+    return cdc.as_typed_target(cdc.versions(order_feed(spark, folder)))
+
+
+def stale_warehouse_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that a replica without deletes still shows although the source removed them."""
+    return cdc.as_typed_target(cdc.removed_keys(order_feed(spark, folder, distinct=False)))
+
+
 # ------------------------------------------------------------ replication
 
 
@@ -122,14 +132,16 @@ def replicate_orders(
     fmt: str = "parquet",
     batch_rows: int = 5,
     deletes: bool = False,
-    every_ms: int | None = None,
+    every_ms: int | None = 1000,
+    follow: bool = False,
     target_path: str | None = None,
     checkpoint: str | None = None,
 ) -> LoadTarget:
     """Load the snapshot, then stream the change log into the target, one
     labelled load per micro-batch. Labels are ``<prefix>-<batch id>`` with a
     prefix fixed by the checkpoint folder, so a micro-batch replayed after a
-    restart finds its label committed and is skipped."""
+    restart finds its label committed and is skipped. Positions are saved every
+    ``every_ms``; the stream is drained unless it is to ``follow`` its source."""
     to_rows = delete_sign_load_rows if deletes else upsert_load_rows
     target = LoadTarget(spark, target_path or fresh_dir(spark, "ods_order"), TARGET_SCHEMA, fmt=fmt,
                         batch_rows=batch_rows)
@@ -141,14 +153,15 @@ def replicate_orders(
     def handle(batch: DataFrame, batch_id: int) -> None:
         target.load(to_rows(cdc.change_feed(batch, distinct=False)), f"{prefix}-{batch_id}")
 
-    run_foreach_batch(stream_table_file(spark, folder, "order_changes"), handle, checkpoint, every_ms=every_ms)
+    run_foreach_batch(stream_table_file(spark, folder, "order_changes"), handle, checkpoint, every_ms=every_ms,
+                      follow=follow)
     return target
 
 
 def order_replication_delete_sign(spark: SparkSession, folder: str) -> DataFrame:
     """Replication into ``ods_order`` with a delete-sign column that is always
     0 (deletes not applied), loaded in JSON arrays of at most 3 rows."""
-    target = replicate_orders(spark, folder, fmt="json_arrays", batch_rows=3)
+    target = replicate_orders(spark, folder, fmt="json_arrays", batch_rows=3, every_ms=500)
     return target.current().select(*TARGET_COLUMNS, "delete_sign")
 
 
@@ -164,20 +177,22 @@ def restartable_replication(spark: SparkSession, folder: str) -> DataFrame:
     return replicate_orders(spark, folder).current().select(*TARGET_COLUMNS)
 
 
-def idempotent_load(spark: SparkSession, folder: str, batches: int = 8) -> DataFrame:
-    """Replication in successive labelled batches cut by log position; each
-    batch is loaded once, and replaying a batch changes nothing."""
+def idempotent_load(spark: SparkSession, folder: str, batch_changes: int = 1_000_000) -> DataFrame:
+    """Replication in successive labelled batches of about ``batch_changes`` log rows, in log
+    order. The log is cut in one pass; replaying a batch changes nothing."""
     changes = read_table(spark, folder, "order_changes")
     target = LoadTarget(spark, fresh_dir(spark, "ods_order"), TARGET_SCHEMA)
     prefix = label_prefix(target.path)
     snapshot = read_table(spark, folder, "order_snapshot")
     target.load(upsert_load_rows(cdc.snapshot_feed(snapshot)), f"{prefix}-0")
-    ranked = changes.withColumn("__rank", F.col("source_pos").cast("double"))
-    cuts = ranked.approxQuantile("__rank", [i / batches for i in range(1, batches)], 0.001)
-    bounds = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    for n, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:]), start=1):
-        part = ranked.where((F.col("__rank") > lo) & (F.col("__rank") <= hi)).drop("__rank")
-        target.load(upsert_load_rows(cdc.change_feed(part, distinct=False)), f"{prefix}-{n}")
+    batches = max(2, -(-changes.count() // batch_changes))
+    cut = fresh_dir(spark, "order-log-batches")
+    ordered = changes.repartitionByRange(batches, "source_file", "source_pos", "source_row")
+    ordered.withColumn("batch", F.spark_partition_id()).write.partitionBy("batch").parquet(cut)
+    by_batch = spark.read.schema(f"{SCHEMAS['order_changes']}, batch int").parquet(cut)
+    for n in range(batches):
+        part = by_batch.where(F.col("batch") == n)
+        target.load(upsert_load_rows(cdc.change_feed(part, distinct=False)), f"{prefix}-{n + 1}")
     # A replayed batch is recognised by its label and skipped.
     target.load(upsert_load_rows(cdc.snapshot_feed(snapshot)), f"{prefix}-0")
     return target.current().select(*TARGET_COLUMNS)
@@ -294,18 +309,21 @@ def order_load_rows_from_json(batch: DataFrame) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
-def order_replication_batched_json(spark: SparkSession, folder: str) -> DataFrame:
+def order_replication_batched_json(spark: SparkSession, folder: str, target_path: str | None = None,
+                                   checkpoint: str | None = None) -> DataFrame:
     """Capture test.order from the raw feed and load it in JSON arrays of at
     most five rows, retrying failed loads; the result is each key's last
-    loaded image."""
-    target = LoadTarget(spark, fresh_dir(spark, "ods_order"), TARGET_SCHEMA, fmt="json_arrays", batch_rows=5)
-    checkpoint = fresh_dir(spark, "ods_order-checkpoint")
+    loaded image. Run again on the same target and checkpoint, it resumes."""
+    target = LoadTarget(spark, target_path or fresh_dir(spark, "ods_order"), TARGET_SCHEMA, fmt="json_arrays",
+                        batch_rows=5)
+    checkpoint = checkpoint or fresh_dir(spark, "ods_order-checkpoint")
     prefix = label_prefix(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         target.load(order_load_rows_from_json(batch), f"{prefix}-{batch_id}")
 
-    run_foreach_batch(stream_table_file(spark, folder, "change_json"), handle, checkpoint)
+    run_foreach_batch(stream_table_file(spark, folder, "change_json"), handle, checkpoint, every_ms=1000,
+                      follow=False)
     return target.current().select(*TARGET_COLUMNS, "delete_sign")
 
 
@@ -324,12 +342,12 @@ feed AS (
   FROM ch WHERE ts_ms <= {as_of}),
 eff AS (
   SELECT after_id AS id, after_product_name AS product_name, after_create_time AS create_time, 'set' AS kind,
-         op, file, pos, row_in_event FROM feed WHERE op IN ('r', 'c', 'u')
+         op, file, pos, row_in_event, ts_ms, after_id FROM feed WHERE op IN ('r', 'c', 'u')
   UNION ALL
-  SELECT before_id, before_product_name, before_create_time, 'delete', op, file, pos, row_in_event
+  SELECT before_id, before_product_name, before_create_time, 'delete', op, file, pos, row_in_event, ts_ms, after_id
   FROM feed WHERE op = 'd'
   UNION ALL
-  SELECT before_id, before_product_name, before_create_time, 'moved_from', op, file, pos, row_in_event
+  SELECT before_id, before_product_name, before_create_time, 'moved_from', op, file, pos, row_in_event, ts_ms, after_id
   FROM feed WHERE op = 'u' AND before_id IS DISTINCT FROM after_id)
 """
 
@@ -358,6 +376,29 @@ DELETE_SIGN_TARGET_SQL = _ORDER_EFFECTS_CTE.format(as_of=_ALL_CHANGES) + _VISIBL
 
 TABLE_AS_OF_SQL = _ORDER_EFFECTS_CTE.format(as_of=AS_OF_MS) + _VISIBLE_TAIL
 
+REMOVED_ORDERS_SQL = _ORDER_EFFECTS_CTE.format(as_of=_ALL_CHANGES) + """
+SELECT id, CASE kind WHEN 'delete' THEN 'deleted' ELSE 'rekeyed' END AS reason,
+       CASE kind WHEN 'moved_from' THEN after_id END AS new_id, ts_ms AS removed_at, product_name,
+       make_timestamp(create_time * 1000) AS create_time
+FROM (
+  SELECT * FROM eff WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY file DESC, pos DESC, row_in_event DESC) = 1)
+WHERE kind <> 'set'
+"""
+
+ORDER_VERSIONS_SQL = _ORDER_EFFECTS_CTE.format(as_of=_ALL_CHANGES) + """,
+e AS (
+  SELECT *, lag(kind) OVER w AS last_kind, lag(product_name) OVER w AS last_name, lag(create_time) OVER w AS last_time
+  FROM eff WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY file, pos, row_in_event)),
+k AS (
+  SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY file, pos, row_in_event) AS valid_to FROM e
+  WHERE kind <> 'set' OR last_kind IS DISTINCT FROM 'set' OR last_name IS DISTINCT FROM product_name
+     OR last_time IS DISTINCT FROM create_time)
+SELECT id, file, pos, row_in_event, product_name, make_timestamp(create_time * 1000) AS create_time,
+       ts_ms AS valid_from, valid_to
+FROM k WHERE kind = 'set'
+"""
+
 COMPACTED_LOG_SQL = _ORDER_EFFECTS_CTE.format(as_of=_ALL_CHANGES) + """
 SELECT id, CASE WHEN kind = 'set' THEN op ELSE 'd' END AS op, file, pos, row_in_event, product_name, create_time
 FROM eff WHERE op <> 'r'

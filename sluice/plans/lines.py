@@ -1,10 +1,8 @@
 """Ingestion jobs over the raw line feeds, and the windowed jobs built on them.
 
 Each feed has ``seq``, ``received_at`` and ``line``; arrival order is
-``(received_at, seq)``. Jobs that must keep bad lines or late rows write one
-labelled table (labels ``parsed``/``on_time``, ``late``, ``quarantine``) in a
-fresh folder under the shared root, and build their result from the written
-``parsed`` or ``on_time`` rows, so parsing and watermarking run once.
+``(received_at, seq)``. Jobs that keep bad lines or late rows write them aside in a
+fresh folder under the shared root, and never copy the rows they return as they are.
 """
 
 from __future__ import annotations
@@ -12,30 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.timefmt import plain_double_text, utc_text
+from sluice.functions.timefmt import plain_double_text, utc_day, utc_text
 from sluice.operators import ingest
 from sluice.operators import watermark as wm
 from sluice.operators import windows
 from sluice.session import fresh_dir
-from sluice.sinks.labelled import output, read_labelled, write_labelled, write_outputs
+from sluice.sinks.labelled import output, write_outputs
 from sluice.sources.tables import read_table
 
 ARRIVAL = ["received_at", "seq"]
 
 
-def write_by_label(spark: SparkSession, df: DataFrame, name: str, label: Column) -> DataFrame:
-    """Write ``df`` once, labelled per row, and return the written table."""
-    out = df.withColumn("label", label.cast("string"))
-    path = write_labelled(out, fresh_dir(spark, name))
-    return read_labelled(spark, path, out.schema)
-
-
-def _parsed_or_quarantine() -> Column:
-    return F.when(F.col("reason").isNull(), "parsed").otherwise("quarantine")
+def set_aside(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
+    """Write the bad lines of a parsed feed to a quarantine table and return that table."""
+    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    path = fresh_dir(spark, name)
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
-def _quarantine(written: DataFrame) -> DataFrame:
-    return written.where(F.col("label") == "quarantine").select("seq", "line", "reason")
+def typed(spark: SparkSession, parsed: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """The typed rows of a parsed feed; its bad lines are written aside."""
+    set_aside(spark, parsed, f"{name}-quarantine")
+    return parsed.where(F.col("reason").isNull()).select(*columns)
 
 
 # ---------------------------------------------------------------- water levels
@@ -47,22 +44,16 @@ def filter_min_fields(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(ingest.has_min_fields("line")).select("seq", "line")
 
 
-def water_levels_written(spark: SparkSession, folder: str) -> DataFrame:
-    lines = read_table(spark, folder, "water_lines")
-    parsed = ingest.parse_water_levels(lines)
-    return write_by_label(spark, parsed, "water-levels", _parsed_or_quarantine())
-
-
 def ingest_water_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Typed water levels (time converted from seconds to ms); bad lines go to
     the quarantine output with their reason."""
-    written = water_levels_written(spark, folder)
-    return written.where(F.col("label") == "parsed").select("seq", "received_at", "sensor_id", "ts_ms", "level")
+    parsed = ingest.parse_water_levels(read_table(spark, folder, "water_lines"))
+    return typed(spark, parsed, "water-levels", ["seq", "received_at", "sensor_id", "ts_ms", "level"])
 
 
 def ingest_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Water-level lines that cannot become readings, with the reason."""
-    return _quarantine(water_levels_written(spark, folder))
+    return set_aside(spark, ingest.parse_water_levels(read_table(spark, folder, "water_lines")), "water-quarantine")
 
 
 # ------------------------------------------------------------ temperature lines
@@ -71,15 +62,13 @@ def ingest_quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_csv_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed comma-separated temperature readings; bad lines are quarantined."""
     parsed = ingest.parse_csv_readings(read_table(spark, folder, "reading_lines"))
-    written = write_by_label(spark, parsed, "csv-readings", _parsed_or_quarantine())
-    return written.where(F.col("label") == "parsed").select("seq", "received_at", "sensor_id", "ts_ms", "temperature")
+    return typed(spark, parsed, "csv-readings", ["seq", "received_at", "sensor_id", "ts_ms", "temperature"])
 
 
 def ingest_tsv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed tab-separated sensor records; bad lines are quarantined."""
     parsed = ingest.parse_tsv_records(read_table(spark, folder, "record_lines"))
-    written = write_by_label(spark, parsed, "tsv-records", _parsed_or_quarantine())
-    return written.where(F.col("label") == "parsed").select("seq", "received_at", "sensor_id", "temperature", "ts_ms")
+    return typed(spark, parsed, "tsv-records", ["seq", "received_at", "sensor_id", "temperature", "ts_ms"])
 
 
 def _split_lines(parsed: DataFrame, delay_ms: int, size_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -154,8 +143,7 @@ def code_times(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_code_times(spark: SparkSession, folder: str) -> DataFrame:
     """Typed code/time pairs; the code keeps its leading zeros. Lines with
     fewer than two tokens or a non-integer time are quarantined."""
-    written = write_by_label(spark, parsed_code_times(spark, folder), "code-times", _parsed_or_quarantine())
-    return written.where(F.col("label") == "parsed").select(*CODE_COLUMNS)
+    return typed(spark, parsed_code_times(spark, folder), "code-times", CODE_COLUMNS)
 
 
 def watermark_trace(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +192,50 @@ def code_window_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     return output(written, "windows", summary.columns)
 
 
+# ------------------------------------------------------------ all line feeds
+
+# Per feed: its parser, event-time and value columns, watermark distance and window size.
+SENSOR_FEEDS = {
+    "water_lines": (ingest.parse_water_levels, "ts_ms", "level", 2001, 5000),
+    "reading_lines": (ingest.parse_csv_readings, "ts_ms", "temperature", 3001, 5000),
+    "record_lines": (ingest.parse_tsv_records, "ts_ms", "temperature", 3001, 5000),
+}
+FEEDS = SENSOR_FEEDS | {"code_lines": (ingest.parse_code_times, "time_ms", None, CODE_DELAY_MS, CODE_WINDOW_MS)}
+
+
+def merged_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The three sensor feeds as one typed table that holds each reading once, with its
+    earliest delivery and the number of deliveries; bad lines are quarantined."""
+    parts = []
+    for name, (parse, _, value, _, _) in SENSOR_FEEDS.items():
+        parsed = parse(read_table(spark, folder, name))
+        parts.append(parsed.select(F.lit(name).alias("feed"), "seq", "received_at", "line", "sensor_id", "ts_ms",
+                                   F.col(value).cast("double").alias("value"), "reason"))
+    lines = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    bad = lines.where(F.col("reason").isNotNull()).select("feed", "seq", "line", "reason")
+    bad.write.parquet(fresh_dir(spark, "merged-readings-quarantine"))
+    readings = lines.where(F.col("reason").isNull()).groupBy("feed", "sensor_id", "ts_ms", "value").agg(
+        F.min(F.struct("received_at", "seq")).alias("first"), F.count("*").alias("deliveries"))
+    return readings.select("feed", F.col("first.seq").alias("first_seq"), "sensor_id", "ts_ms", "value",
+                           F.col("first.received_at").alias("first_received_at"), "deliveries")
+
+
+def feed_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line feed and UTC day of arrival: lines, unusable lines, and rows that arrived
+    after their window had closed."""
+    reports = []
+    for name, (parse, time_col, _, behind_ms, size_ms) in FEEDS.items():
+        usable = F.col("reason").isNull()
+        rows = parse(read_table(spark, folder, name)).select(
+            "seq", "received_at", usable.alias("usable"), F.when(usable, F.col(time_col)).alias("event_ms"))
+        # Bad lines have no event time: they neither move the watermark nor are late.
+        tagged = wm.tag_late(wm.with_watermark(rows, ARRIVAL, "event_ms", behind_ms, offset_ms=0), "event_ms", size_ms)
+        reports.append(tagged.groupBy(F.lit(name).alias("feed"), utc_day(F.unix_millis("received_at")).alias("day")).agg(
+            F.count("*").alias("line_count"), F.count_if(~F.col("usable")).alias("bad_lines"),
+            F.count_if("is_late").alias("late_rows")))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2]).unionByName(reports[3])
+
+
 # Reference SQL (DuckDB) for the ingestion and code/time jobs. Numbers may
 # carry surrounding white space; integers are optionally signed digits.
 
@@ -347,3 +379,26 @@ SELECT sensor_id, window_start, window_end, avg_temperature,
        ELSE avg_temperature::VARCHAR END AS report
 FROM (""" + ON_TIME_TSV_WINDOW_AVERAGES_SQL + """)
 """
+
+_PARSED_FEED = {
+    "water_lines": (PARSED_WATER_LEVELS_SQL, "ts_ms", "level::DOUBLE", 2001, 5000),
+    "reading_lines": (PARSED_CSV_READINGS_SQL, "ts_ms", "temperature", 3001, 5000),
+    "record_lines": (PARSED_TSV_RECORDS_SQL, "ts_ms", "temperature", 3001, 5000),
+    "code_lines": (PARSED_CODE_TIMES_SQL, "time_ms", None, 10000, 3000),
+}
+
+DISTINCT_READINGS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS feed, arg_min(seq, (received_at, seq)) AS first_seq, sensor_id, ts_ms, {value} + 0.0 AS value,
+       min(received_at) AS first_received_at, count(*) AS deliveries
+FROM ({parsed}) GROUP BY sensor_id, ts_ms, {value} + 0.0
+""" for name, (parsed, _, value, _, _) in _PARSED_FEED.items() if value)
+
+FEED_HEALTH_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS feed, CAST(l.received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS line_count,
+       count(*) FILTER (WHERE p.seq IS NULL) AS bad_lines, count(*) FILTER (WHERE p.late) AS late_rows
+FROM {name} l LEFT JOIN (
+  SELECT seq, {t} - (({t} % {size}) + {size}) % {size} + {size} - 1 <= max({t}) OVER (
+           ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {behind} AS late
+  FROM ({parsed})) p ON l.seq = p.seq
+GROUP BY 2
+""" for name, (parsed, t, _, behind, size) in _PARSED_FEED.items())

@@ -125,6 +125,11 @@ def late_rows_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("late_share", F.col("late_rows") / F.col("total_rows"))
 
 
+def window_stats_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and spread of temperature per sensor and 5-second window, late rows included."""
+    return windows.median_and_spread(readings(spark, folder), "sensor_id", "ts_ms", "temperature", 5000)
+
+
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
@@ -238,3 +243,21 @@ WINDOW_REPORTS_SQL = """
 SELECT sensor_id, window_start, avg_temperature,""" + _REPORT_TEXT + """ AS report
 FROM (""" + WINDOW_AVERAGES_SQL + """)
 """
+
+_WINDOW_STATS = """
+SELECT sensor_id, window_start, window_start + 5000 AS window_end, count(*) AS row_count,
+       CASE WHEN bool_or(temperature::VARCHAR = 'nan') THEN 'nan'::DOUBLE ELSE median(temperature) END AS median_temperature,
+       CASE WHEN bool_or(temperature::VARCHAR = 'nan') THEN 'nan'::DOUBLE ELSE max(temperature) - min(temperature) END
+         AS temperature_spread
+"""
+
+WINDOW_STATS_SQL = _WINDOW_STATS + """
+FROM (SELECT *, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start FROM readings)
+WHERE sensor_id IS NOT NULL AND temperature IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ON_TIME_WINDOW_STATS_SQL = _LATENESS_CTE.format(delay=3000, grace=0) + _WINDOW_STATS + """
+FROM tagged WHERE NOT is_late AND sensor_id IS NOT NULL AND temperature IS NOT NULL
+GROUP BY 1, 2
+"""

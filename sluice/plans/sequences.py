@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import alerts, ingest, patterns, windows
 from sluice.operators import watermark as wm
+from sluice.operators.sequence import with_next, with_previous
 from sluice.session import fresh_dir
 from sluice.sinks.labelled import output, write_outputs
 from sluice.sources.tables import read_table
@@ -89,6 +90,31 @@ def level_timer_alert_no_drop(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.no_drop_alerts(src, "sensor_id", EVENT_ORDER, "level", hold_ms=HOLD_MS, clock_end=_clock_end(src))
 
 
+CLOCK = "clock_us"
+ARRIVAL_CHUNK_US = 3_600_000_000
+
+
+def keyed_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading tagged rise, drop or same against its sensor's previous level in
+    arrival order, and a second row tagged idle when the sensor's next reading does not
+    arrive within ten seconds. No mark is set for a time the feed has not reached."""
+    src = _readings(spark, folder).withColumn(CLOCK, F.unix_micros("arrived_at"))
+    order = [CLOCK, "seq"]
+    rows = src.where(F.col("sensor_id").isNotNull() & F.col("level").isNotNull()).select("seq", "sensor_id", "level", CLOCK)
+    x = with_previous(rows, "sensor_id", order, "level", "before", ARRIVAL_CHUNK_US)
+    x = with_next(x, "sensor_id", order, CLOCK, "next_us")
+    due = F.col(CLOCK) + F.lit(HOLD_MS * 1000)
+    before = F.col("before")
+    tag = F.when(before.isNull() | (F.col("level") > before), "rise").when(F.col("level") < before, "drop").otherwise("same")
+    idle = (F.col("next_us").isNull() | (F.col("next_us") >= due)) & (due <= _clock_end(src, CLOCK))
+    marks = F.array(
+        F.struct(tag.alias("tag"), F.col(CLOCK).alias("at")),
+        F.when(idle, F.struct(F.lit("idle").alias("tag"), due.alias("at"))),
+    )
+    out = x.select("seq", "sensor_id", "level", F.explode(marks).alias("m")).where(F.col("m").isNotNull())
+    return out.select("seq", "m.tag", "sensor_id", "level", F.timestamp_micros("m.at").alias("at"))
+
+
 OUTPUT_COLUMNS = ["output", "sensor_id", "window_start", "window_end", "level_sum", "first_ts", "armed_at", "fired_at"]
 
 
@@ -299,3 +325,17 @@ tagged AS (
 """ + _SUMS_AND_ALERTS.replace(
     "FROM src WHERE sensor_id IS NOT NULL AND level IS NOT NULL", "FROM good").replace(
     "(SELECT max(ts_ms) FROM src)", "(SELECT max(ts_ms) FROM good)")
+
+LEVEL_CHANGES_SQL = """
+WITH r AS (
+  SELECT seq, sensor_id, level, arrived_at, lag(level) OVER w AS before, lead(arrived_at) OVER w AS next_at
+  FROM readings WHERE sensor_id IS NOT NULL AND level IS NOT NULL
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY arrived_at, seq))
+SELECT seq, CASE WHEN before IS NULL OR level > before THEN 'rise' WHEN level < before THEN 'drop' ELSE 'same' END AS tag,
+       sensor_id, level, arrived_at AS at
+FROM r
+UNION ALL
+SELECT seq, 'idle', sensor_id, level, arrived_at + INTERVAL 10 SECOND FROM r
+WHERE (next_at IS NULL OR next_at >= arrived_at + INTERVAL 10 SECOND)
+  AND arrived_at + INTERVAL 10 SECOND <= (SELECT max(arrived_at) FROM readings)
+"""

@@ -1,7 +1,7 @@
 """Streaming jobs over the tables read as streams of new rows.
 
 Each function starts a checkpointed query whose source is a table's folder,
-drains what is there (``availableNow``), and returns what the query's sinks
+drains what is there, and returns what the query's sinks
 hold, read back as a batch. Run again against the same checkpoint, a query
 resumes from its saved position and adds nothing twice.
 """
@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import cdc
+from sluice.operators import alerts, cdc
 from sluice.operators.routing import parity_tag
 from sluice.plans.cdc import TARGET_COLUMNS, replicate_orders
+from sluice.plans.lines import PARSED_CODE_TIMES_SQL, PARSED_WATER_LEVELS_SQL
+from sluice.plans.sequences import ARRIVAL_CHUNK_US, OUTPUT_COLUMNS
+from sluice.plans.user_code import median_and_spread_per_window
 from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, read_table, stream_table_file
 from sluice.streaming import jobs, stateful
-from sluice.streaming.runner import start, until_done, until_timers_fired
-
-
-READING_COLUMNS = ["seq", "sensor_id", "ts_ms", "temperature", "level", "arrived_at"]
+from sluice.streaming.runner import run, start, until_timers_fired
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +70,8 @@ def streaming_delete_sign_replication(spark: SparkSession, folder: str) -> DataF
 
 
 def bin_log_json_capture(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured test.bin_log messages as JSON text, restartable from saved
-    positions (every 3 s when running continuously)."""
+    """Captured test.bin_log messages as JSON text, restartable from positions
+    that are saved every 3 s."""
     out, ck = fresh_dir(spark, "bin-log-capture"), fresh_dir(spark, "bin-log-capture-ck")
     jobs.capture_json(stream_table_file(spark, folder, "change_json"), out, ck, ["test"], ["test.bin_log"])
     return spark.read.parquet(out).select("msg_offset", "op", "json")
@@ -114,7 +114,53 @@ def streaming_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that arrived after their window closed, unchanged, in a late table."""
     out, ck = fresh_dir(spark, "late-readings"), fresh_dir(spark, "late-readings-ck")
     jobs.tag_late_per_batch(_readings(spark, folder), out, ck)
-    return jobs.late_rows(spark, out, SCHEMAS["readings"]).select(*READING_COLUMNS)
+    return jobs.batch_outputs(spark, out, "late", SCHEMAS["readings"])
+
+
+def streaming_window_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """User window code on a live reading stream: rows that arrive on time are kept as they
+    come, and the code runs over whole windows of what has arrived."""
+    out, ck = fresh_dir(spark, "on-time-readings"), fresh_dir(spark, "on-time-readings-ck")
+    jobs.tag_late_per_batch(_readings(spark, folder), out, ck, keep_on_time=True)
+    return median_and_spread_per_window(jobs.batch_outputs(spark, out, "on_time", SCHEMAS["readings"]))
+
+
+def streaming_window_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """A live code/time stream summarised per code and 3-second window; late rows are left
+    out, bad lines quarantined."""
+    out, ck = fresh_dir(spark, "code-summaries"), fresh_dir(spark, "code-summaries-ck")
+    jobs.summarize_codes(stream_table_file(spark, folder, "code_lines"), out, ck)
+    return code_summaries(spark, out)
+
+
+def code_summaries(spark: SparkSession, out: str) -> DataFrame:
+    """Window summaries from what the micro-batches of ``summarize_codes`` added."""
+    return jobs.batch_outputs(spark, out, "summaries", jobs.WINDOW_COUNTS).groupBy("code", "window_start", "window_end").agg(
+        F.sum("row_count").alias("row_count"), F.min("first_time_ms").alias("first_time_ms"),
+        F.max("last_time_ms").alias("last_time_ms"))
+
+
+def live_water_level_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    """One live water-level stream feeding window sums (``main``) and rise alerts (``side``)."""
+    out, ck = fresh_dir(spark, "level-monitoring"), fresh_dir(spark, "level-monitoring-ck")
+    jobs.monitor_levels(stream_table_file(spark, folder, "water_lines"), out, ck)
+    return level_sums_and_alerts(spark, out)
+
+
+def level_sums_and_alerts(spark: SparkSession, out: str, hold_ms: int = 10000) -> DataFrame:
+    """Sums and alerts as of the latest line that ``monitor_levels`` has taken in."""
+    parts = jobs.batch_outputs(spark, out, "sums", jobs.LEVEL_SUM_PARTS)
+    sums = parts.groupBy("sensor_id", "window_start", "window_end").agg(
+        F.sum("level_sum").alias("level_sum"), F.min("first")["ts_ms"].alias("first_ts"))
+    clock = F.unix_micros("received_at").alias("clock_us")
+    levels = jobs.batch_outputs(spark, out, "levels", jobs.LEVELS).select("seq", "sensor_id", "level", clock)
+    bad = jobs.batch_outputs(spark, out, "quarantine", jobs.BAD_LINES).select(clock)
+    now = levels.select("clock_us").unionByName(bad).select(F.max("clock_us")).scalar()
+    raised = alerts.toggle_alerts(levels, "sensor_id", ["clock_us", "seq"], "level", hold_ms=hold_ms * 1000,
+                                  clock_end=now, chunk_ms=ARRIVAL_CHUNK_US)
+    raised = raised.select("sensor_id", *[F.timestamp_micros(c).alias(c) for c in ("armed_at", "fired_at")])
+    return sums.withColumn("output", F.lit("main")).unionByName(
+        raised.withColumn("output", F.lit("side")), allowMissingColumns=True).select(*OUTPUT_COLUMNS)
 
 
 def streaming_pattern_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,10 +181,10 @@ def streaming_level_timer_alert(spark: SparkSession, folder: str, hold_ms: int =
     armed timers are due, then stops, and its alerts are returned."""
     out, ck = fresh_dir(spark, "rise-alerts"), fresh_dir(spark, "rise-alerts-ck")
     rows = _readings(spark, folder).where(F.col("sensor_id").isNotNull() & F.col("level").isNotNull())
-    alerts = stateful.keyed_process(rows.select("sensor_id", "seq", "level", "arrived_at"), "sensor_id",
+    raised = stateful.keyed_process(rows.select("sensor_id", "seq", "level", "arrived_at"), "sensor_id",
                                     stateful.RiseTimerProcessor(hold_ms), stateful.ALERT_SCHEMA,
                                     time_mode="ProcessingTime")
-    query = start(alerts.writeStream.format("parquet").option("path", out), ck, every_ms=1000)
+    query = start(raised.writeStream.format("parquet").option("path", out), ck, every_ms=1000)
     try:
         until_timers_fired(query, hold_ms)  # pending timers keep the query running
     finally:
@@ -156,8 +202,7 @@ def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
                        F.timestamp_millis("ts_ms").alias("event_time")).withWatermark("event_time", "3 seconds")
     tagged = stateful.keyed_process(rows, "sensor_id", stateful.LevelChangeProcessor(), stateful.TAGGED_SCHEMA,
                                     time_mode="EventTime")
-    q = start(tagged.writeStream.format("parquet").option("path", out).partitionBy("tag"), ck)
-    until_done(q)
+    run(tagged.writeStream.format("parquet").option("path", out).partitionBy("tag"), ck)
     return spark.read.parquet(out)
 
 
@@ -184,3 +229,34 @@ WHERE json_valid(value) AND json_type(value) = 'OBJECT'
   AND value->>'$.op' IN ('r', 'c', 'u', 'd')
   AND value->>'$.source.db' = 'test' AND value->>'$.source.table' = 'bin_log'
 """
+
+LIVE_CODE_SUMMARIES_SQL = PARSED_CODE_TIMES_SQL.replace("SELECT seq, received_at, code, time_ms FROM parsed", """,
+w AS (
+  SELECT *, greatest(0, coalesce(max(time_ms) OVER (ORDER BY received_at, seq
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) - 10000 AS wm,
+         time_ms - ((time_ms % 3000) + 3000) % 3000 AS window_start
+  FROM parsed)
+SELECT code, window_start, window_start + 3000 AS window_end, count(*) AS row_count, min(time_ms) AS first_time_ms,
+       max(time_ms) AS last_time_ms
+FROM w WHERE NOT (window_start + 2999 <= wm) GROUP BY 1, 2
+""")
+
+LIVE_LEVEL_SUMS_AND_ALERTS_SQL = """
+WITH typed AS (""" + PARSED_WATER_LEVELS_SQL + """),
+w AS (
+  SELECT *, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start, max(ts_ms) OVER (
+           ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2001 AS wm
+  FROM typed),
+steps AS (
+  SELECT *, lag(level) OVER (PARTITION BY sensor_id ORDER BY received_at, seq) AS before FROM typed),
+rises AS (
+  SELECT sensor_id, received_at AS armed_at, received_at + INTERVAL 10 SECOND AS fired_at, row_number() OVER s AS n,
+         lead(received_at) OVER s AS next_rise
+  FROM steps WHERE before IS NULL OR level > before WINDOW s AS (PARTITION BY sensor_id ORDER BY received_at, seq))
+SELECT 'main' AS output, sensor_id, window_start, window_start + 5000 AS window_end, sum(level)::BIGINT AS level_sum,
+       arg_min(ts_ms, (received_at, seq)) AS first_ts, NULL::TIMESTAMPTZ AS armed_at, NULL::TIMESTAMPTZ AS fired_at
+FROM w WHERE NOT coalesce(window_start + 4999 <= wm, false) GROUP BY sensor_id, window_start
+UNION ALL
+SELECT 'side', sensor_id, NULL, NULL, NULL, NULL, armed_at, fired_at FROM rises
+WHERE n % 2 = 1 AND (next_rise IS NULL OR next_rise >= fired_at) AND fired_at <= (SELECT max(received_at) FROM water_lines)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import windows
 from sluice.sources.tables import read_table
@@ -38,6 +39,38 @@ def window_apply(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_apply(rows, "sensor_id", "ts_ms", 5000, temperature_window_stats, WINDOW_STATS_SCHEMA)
 
 
+STATISTICS_SCHEMA = (
+    "sensor_id string, window_start bigint, window_end bigint, row_count bigint, "
+    "median_temperature double, temperature_spread double"
+)
+
+
+def median_and_spread(rows: pd.DataFrame) -> pd.DataFrame:
+    """User code given whole windows: row count, median and spread; one NaN makes both NaN."""
+    g = rows.groupby(["sensor_id", "window_start", "window_end"], sort=False)["temperature"]
+    out = g.agg(row_count="size", median_temperature="median", low="min", high="max").reset_index()
+    spoilt = g.agg(lambda t: t.isna().any()).to_numpy(bool)
+    with np.errstate(invalid="ignore"):
+        out["temperature_spread"] = out["high"] - out["low"]
+    out.loc[spoilt, ["median_temperature", "temperature_spread"]] = np.nan
+    return out.drop(columns=["low", "high"])[["sensor_id", "window_start", "window_end", "row_count",
+                                              "median_temperature", "temperature_spread"]]
+
+
+def window_statistics(readings: DataFrame, func=median_and_spread, schema: str = STATISTICS_SCHEMA) -> DataFrame:
+    """Run a function over all readings with a temperature of each sensor and 5-second window."""
+    rows = readings.where(F.col("temperature").isNotNull()).select("sensor_id", "ts_ms", "temperature")
+    return windows.window_apply(rows, "sensor_id", "ts_ms", 5000, func, schema)
+
+
+def median_and_spread_per_window(readings: DataFrame) -> DataFrame:
+    """``median_and_spread`` of every sensor and window."""
+    found = window_statistics(readings)
+    # pandas hands NaN back as null; no window here lacks a temperature.
+    values = {c: F.coalesce(c, F.lit(float("nan"))) for c in ("median_temperature", "temperature_spread")}
+    return found.withColumns(values)
+
+
 WINDOW_STATS_SQL = """
 SELECT sensor_id, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start,
        ts_ms - ((ts_ms % 5000) + 5000) % 5000 + 5000 AS window_end,

@@ -55,13 +55,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-MAX_DEFAULT_BUCKETS = 16384
-
-
 def default_buckets(spark: SparkSession) -> int:
-    """Number of arrival ranges for ordered scans: four per shuffle partition,
-    at most 16384 so the quantile sketch that cuts them stays small (its
-    relative error is a quarter of a range). Beyond that a range is one
-    window partition that spills, or a job passes ``buckets`` itself."""
-    wanted = 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(4, min(wanted, MAX_DEFAULT_BUCKETS))
+    """Number of arrival ranges for ordered scans: four per shuffle partition, so it
+    grows with the setting that is raised for larger inputs."""
+    return max(4, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

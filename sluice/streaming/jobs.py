@@ -1,39 +1,33 @@
 """Streaming forms of the jobs.
 
 Every function takes a streaming DataFrame (or a source path) and output
-folders, starts a checkpointed query and returns it, or drains it when
-``every_ms`` is None. Sinks are exactly-once: the file sink commits files per
+folders, starts a checkpointed query and returns it, drained unless
+``every_ms`` lets it follow its source. Sinks are exactly-once: the file sink commits files per
 micro-batch in its own log, and ``foreachBatch`` handlers write one folder per
 batch id, so a batch replayed after a restart overwrites its own output.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators import cdc, ingest
+from sluice.operators import cdc, ingest, windows
 from sluice.operators import watermark as wm
 from sluice.operators.routing import parity_tag
-from sluice.streaming.runner import start, until_done
+from sluice.sinks.labelled import write_outputs
+from sluice.streaming.runner import run
 
 # ------------------------------------------------------------------ helpers
 
 
 def file_sink(stream: DataFrame, path: str, checkpoint: str, *, every_ms: int | None = None,
-               mode: str = "append", partition_by: list[str] | None = None, name: str | None = None,
-               timeout_s: float | None = None) -> StreamingQuery:
-    writer = stream.writeStream.format("parquet").option("path", path).outputMode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if name:
-        writer = writer.queryName(name)
-    query = start(writer, checkpoint, every_ms=every_ms)
-    if every_ms is None:
-        until_done(query, timeout_s)
-    return query
+              follow: bool | None = None) -> StreamingQuery:
+    writer = stream.writeStream.format("parquet").option("path", path).outputMode("append")
+    return run(writer, checkpoint, every_ms=every_ms, follow=follow)
 
 
 def event_time(ms: Column) -> Column:
@@ -127,10 +121,7 @@ def updated_windows(aggregated: DataFrame, out: str, checkpoint: str, *, every_m
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{out}/batch={batch_id}")
 
-    query = start(aggregated.writeStream.outputMode("update").foreachBatch(handle), checkpoint, every_ms=every_ms)
-    if every_ms is None:
-        until_done(query)
-    return query
+    return run(aggregated.writeStream.outputMode("update").foreachBatch(handle), checkpoint, every_ms=every_ms)
 
 
 def final_emissions(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
@@ -141,60 +132,149 @@ def final_emissions(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
     return rows.groupBy(*key).agg(last.alias("l")).select(*key, "l.*")
 
 
-# --------------------------------------------------------------- late rows
+# ------------------------------------- outputs judged by what arrived before
 
+ARRIVAL = ("arrived_at", "seq")
+LINE_ARRIVAL = ("received_at", "seq")
 
-def tag_late_per_batch(readings: DataFrame, out: str, checkpoint: str, *, delay_ms: int = 3000,
-                       size_ms: int = 5000, arrival: tuple[str, str] = ("arrived_at", "seq"),
-                       every_ms: int | None = None) -> StreamingQuery:
-    """Tag rows whose window had closed when they arrived and write them,
-    unchanged, under ``label=late``; the others go under ``label=on_time``.
 
-    A row meets the watermark of every row that arrived before it: the largest
-    event time of earlier micro-batches, combined with the running maximum in
-    arrival order inside its own micro-batch, minus the delay and 1 ms. So the
-    result does not depend on how the feed is cut into micro-batches, as long
-    as they come in arrival order. Each batch records the largest event time
-    seen through it in a log keyed by batch id, so the next batch reads one
-    entry, and a replayed batch sees what it saw before.
+def per_batch_outputs(rows: DataFrame, time_col: str, outputs: Callable[[DataFrame, int | None], dict[str, DataFrame]],
+                      out: str, checkpoint: str, *, every_ms: int | None = None, follow: bool | None = None
+                      ) -> StreamingQuery:
+    """Write labelled outputs of every micro-batch under ``out/batch=<id>/label=<name>``.
+
+    ``outputs(batch, earlier)`` also gets the largest ``time_col`` of all earlier
+    micro-batches. That value is kept in a log with one entry per batch, each holding the
+    maximum through its batch: a batch reads one entry, and a replayed batch sees what it
+    saw before and overwrites its own output.
     """
     log = f"{out}/_event_time_log"
 
-    def seen_before(spark: SparkSession, batch_id: int):
-        try:
-            return spark.read.schema("batch_id bigint, max_ts bigint").parquet(
-                f"{log}/batch={batch_id - 1}").first()[1]
-        except (AnalysisException, TypeError):
-            pass
-        try:
-            return spark.read.parquet(log).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-        except AnalysisException:
+    def seen_before(spark: SparkSession, batch_id: int) -> int | None:
+        if batch_id == 0:
             return None
+        return spark.read.schema("batch_id bigint, max_ts bigint").parquet(f"{log}/batch={batch_id - 1}").first()[1]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        earlier = seen_before(spark, batch_id) if batch_id > 0 else None
-        marked = wm.with_watermark(batch, list(arrival), "ts_ms", delay_ms, carried_max=earlier)
-        tagged = wm.tag_late(marked, "ts_ms", size_ms).drop("watermark")
-        labelled = tagged.withColumn("label", F.when(F.col("is_late"), "late").otherwise("on_time")).drop("is_late")
-        labelled.write.mode("overwrite").partitionBy("label").parquet(f"{out}/batch={batch_id}")
-        batch_max = batch.agg(F.max("ts_ms")).first()[0]
-        known = [v for v in (earlier, batch_max) if v is not None]
-        through = max(known) if known else None
-        spark.createDataFrame([(batch_id, through)], "batch_id bigint, max_ts bigint").write.mode(
+        earlier = seen_before(spark, batch_id)
+        write_outputs(outputs(batch, earlier), f"{out}/batch={batch_id}")
+        known = [v for v in (earlier, batch.agg(F.max(time_col)).first()[0]) if v is not None]
+        spark.createDataFrame([(batch_id, max(known, default=None))], "batch_id bigint, max_ts bigint").write.mode(
             "overwrite").parquet(f"{log}/batch={batch_id}")
-        batch.unpersist()
 
-    query = start(readings.writeStream.foreachBatch(handle), checkpoint, every_ms=every_ms)
-    if every_ms is None:
-        until_done(query)
-    return query
+    return run(rows.writeStream.foreachBatch(handle), checkpoint, every_ms=every_ms, follow=follow)
 
 
-def late_rows(spark: SparkSession, out: str, schema: str) -> DataFrame:
+def batch_outputs(spark: SparkSession, out: str, label: str, schema: str) -> DataFrame:
+    """One output of all micro-batches written by ``per_batch_outputs``."""
     rows = spark.read.schema(schema + ", batch int, label string").option("basePath", out).parquet(f"{out}/batch=*")
-    return rows.where(F.col("label") == "late")
+    return rows.where(F.col("label") == label).drop("batch", "label")
+
+
+def tag_late_per_batch(readings: DataFrame, out: str, checkpoint: str, *, delay_ms: int = 3000, size_ms: int = 5000,
+                       keep_on_time: bool = False, every_ms: int | None = None) -> StreamingQuery:
+    """Write rows whose window had closed when they arrived, unchanged, as output
+    ``late``, and the others as ``on_time`` if they are to be kept.
+
+    A row meets the watermark of every row that arrived before it: the largest
+    event time of earlier micro-batches, combined with the running maximum in
+    arrival order inside its own micro-batch, minus the delay and 1 ms. So the
+    result does not depend on how the feed is cut into micro-batches, as long
+    as they come in arrival order.
+    """
+
+    def outputs(batch: DataFrame, earlier: int | None) -> dict[str, DataFrame]:
+        marked = wm.with_watermark(batch, list(ARRIVAL), "ts_ms", delay_ms, carried_max=earlier)
+        tagged = wm.tag_late(marked, "ts_ms", size_ms).drop("watermark")
+        found = {"late": tagged.where("is_late").drop("is_late")}
+        return found | ({"on_time": tagged.where("NOT is_late").drop("is_late")} if keep_on_time else {})
+
+    return per_batch_outputs(readings, "ts_ms", outputs, out, checkpoint, every_ms=every_ms)
+
+
+def late_between_batches(readings: DataFrame, out: str, checkpoint: str, *, delay_ms: int = 3000, size_ms: int = 5000,
+                         every_ms: int | None = None) -> StreamingQuery:
+    """Late rows under a watermark that moves only between micro-batches: all rows of one
+    are judged by the largest event time of earlier ones, whatever their own order."""
+
+    def outputs(batch: DataFrame, earlier: int | None) -> dict[str, DataFrame]:
+        seen = F.lit(None if earlier is None else earlier - delay_ms - 1).cast("bigint")
+        tagged = wm.tag_late(batch.withColumn("watermark", seen), "ts_ms", size_ms)
+        return {"late": tagged.where("is_late").drop("watermark", "is_late")}
+
+    return per_batch_outputs(readings, "ts_ms", outputs, out, checkpoint, every_ms=every_ms)
+
+
+def _split(parsed: DataFrame, time_col: str) -> DataFrame:
+    """Event time of typed rows only, so that bad lines never move the watermark."""
+    return parsed.withColumn("event_ms", F.when(F.col("reason").isNull(), F.col(time_col)))
+
+
+LEVEL_SUM_PARTS = "sensor_id string, window_start bigint, window_end bigint, level_sum bigint, first struct<received_at:timestamp,seq:bigint,ts_ms:bigint>"
+LEVELS = "seq bigint, received_at timestamp, sensor_id string, level int"
+BAD_LINES = "seq bigint, received_at timestamp, line string, reason string"
+
+
+def monitor_levels(lines: DataFrame, out: str, checkpoint: str, *, delay_ms: int = 2000, size_ms: int = 5000,
+                   every_ms: int | None = None) -> StreamingQuery:
+    """One live water-level feed to three outputs: ``sums`` (what each micro-batch adds to
+    a sensor's windows, late rows left out), ``levels`` (all typed rows, for alerts) and
+    ``quarantine``."""
+
+    def outputs(batch: DataFrame, earlier: int | None) -> dict[str, DataFrame]:
+        good = F.col("reason").isNull()
+        marked = wm.with_watermark(batch, list(LINE_ARRIVAL), "event_ms", delay_ms, carried_max=earlier)
+        on_time = wm.tag_late(marked, "event_ms", size_ms).where(good & ~F.col("is_late"))
+        sums = windows.assign_window(on_time, "ts_ms", size_ms).groupBy("sensor_id", "window_start", "window_end").agg(
+            F.sum(F.col("level").cast("bigint")).alias("level_sum"),
+            F.min(F.struct("received_at", "seq", "ts_ms")).alias("first"))
+        return {"sums": sums, "levels": batch.where(good).select("seq", "received_at", "sensor_id", "level"),
+                "quarantine": batch.where(~good).select("seq", "received_at", "line", "reason")}
+
+    return per_batch_outputs(_split(ingest.parse_water_levels(lines), "ts_ms"), "event_ms", outputs, out, checkpoint,
+                             every_ms=every_ms)
+
+
+WINDOW_COUNTS = "code string, window_start bigint, window_end bigint, row_count bigint, first_time_ms bigint, last_time_ms bigint"
+
+
+def summarize_codes(lines: DataFrame, out: str, checkpoint: str, *, delay_ms: int = 10000, size_ms: int = 3000,
+                    every_ms: int | None = None) -> StreamingQuery:
+    """A live code/time feed to what each micro-batch adds to the ``summaries`` of a code's
+    windows, and to ``quarantine``. The watermark starts ``delay_ms`` before the epoch."""
+
+    def outputs(batch: DataFrame, earlier: int | None) -> dict[str, DataFrame]:
+        good = F.col("reason").isNull()
+        marked = wm.with_watermark(batch, list(LINE_ARRIVAL), "event_ms", delay_ms, offset_ms=0, floor=0,
+                                   carried_max=earlier)
+        on_time = wm.tag_late(marked, "event_ms", size_ms).where(good & ~F.col("is_late"))
+        return {"summaries": windows.window_summary(on_time, "code", "time_ms", size_ms),
+                "quarantine": batch.where(~good).select("seq", "received_at", "line", "reason")}
+
+    return per_batch_outputs(_split(ingest.parse_code_times(lines), "time_ms"), "event_ms", outputs, out, checkpoint,
+                             every_ms=every_ms)
+
+
+# ----------------------------------------------------------------- text files
+
+
+def ingest_text_files(spark: SparkSession, folder: str, out: str, checkpoint: str, *, on_error: str = "drop",
+                      every_ms: int | None = None) -> StreamingQuery:
+    """Comma-separated readings from a growing folder of text files, typed.
+
+    Lines end with a line feed; one carriage return before it goes too. ``on_error`` is
+    ``drop`` (bad lines are left out) or ``fail`` (a bad line ends the query with an error
+    and nothing of its micro-batch is written)."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error is drop or fail, not {on_error}")
+    lines = spark.readStream.option("lineSep", "\n").text(folder)
+    parsed = ingest.parse_csv_readings(lines.select(F.regexp_replace("value", r"\r\z", "").alias("line")))
+    good = F.col("reason").isNull()
+    if on_error == "fail":
+        error = F.raise_error(F.concat(F.col("reason"), F.lit(": "), F.col("line"))).cast("boolean")
+        good = F.when(good, F.lit(True)).otherwise(error)
+    return file_sink(parsed.where(good).select("sensor_id", "ts_ms", "temperature"), out, checkpoint, every_ms=every_ms)
 
 
 # --------------------------------------------------------------- change data
@@ -218,7 +298,7 @@ def changelog_stream(changes: DataFrame, out: str, checkpoint: str, *, every_ms:
 
 
 def capture_json(raw: DataFrame, out: str, checkpoint: str, databases: list[str], tables: list[str], *,
-                 every_ms: int | None = 3000, drain: bool = True, dedupe_watermark: str | None = None
+                 every_ms: int | None = 3000, follow: bool = False, dedupe_watermark: str | None = None
                  ) -> StreamingQuery:
     """Captured messages of the listed tables as unchanged JSON text, each
     kept message once across restarts (``dropDuplicates`` on msg_offset).
@@ -236,4 +316,4 @@ def capture_json(raw: DataFrame, out: str, checkpoint: str, databases: list[str]
     else:
         rows = rows.dropDuplicates(["msg_offset"])
     rows = rows.drop("received_at")
-    return file_sink(rows, out, checkpoint, every_ms=None if drain else every_ms)
+    return file_sink(rows, out, checkpoint, every_ms=every_ms, follow=follow)

@@ -2,9 +2,9 @@
 
 Every query has a checkpoint folder, so after a stop it resumes from the last
 saved source position: rows are neither lost nor repeated in sinks that are
-idempotent per micro-batch. ``until_done`` drains what is available now and
-stops, which is how a batch caller or a test runs a stream; ``every_ms`` keeps
-the query running and saves its position on that interval.
+idempotent per micro-batch. A query drains what is available and stops, which is how a
+batch caller or a test runs a stream, or keeps running. ``every_ms`` is the interval on
+which it takes new input and saves its position.
 """
 
 from __future__ import annotations
@@ -41,16 +41,30 @@ def until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *,
-                      every_ms: int | None = None, timeout_s: float | None = None) -> StreamingQuery:
-    """Run ``handle(batch, batch_id)`` for each micro-batch; drain and stop
-    unless ``every_ms`` asks for a continuous query."""
-    query = start(stream.writeStream.foreachBatch(handle), checkpoint, every_ms=every_ms)
+def run(writer: DataStreamWriter, checkpoint: str, *, every_ms: int | None = None, follow: bool | None = None,
+        timeout_s: float | None = None) -> StreamingQuery:
+    """Start a query and drain it, unless it is to ``follow`` its source (the default
+    when ``every_ms`` is given). A drained query with ``every_ms`` saves its position on
+    that interval and is stopped once all input that was there has been handled."""
+    query = start(writer, checkpoint, every_ms=every_ms)
+    if follow if follow is not None else every_ms is not None:
+        return query
     if every_ms is None:
         until_done(query, timeout_s)
+    else:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return query
 
 
+def run_foreach_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, *,
+                      every_ms: int | None = None, follow: bool | None = None) -> StreamingQuery:
+    """Run ``handle(batch, batch_id)`` for each micro-batch."""
+    return run(stream.writeStream.foreachBatch(handle), checkpoint, every_ms=every_ms, follow=follow)
+
+
 def until_timers_fired(query: StreamingQuery, hold_ms: int, poll_s: float = 0.2) -> None:
     """Wait until every processing-time timer armed by the input has fired.
 

@@ -28,6 +28,8 @@ CASES = [
     (C.restartable_replication, C.UPSERT_TARGET_SQL, ["id"]),
     (C.idempotent_load, C.UPSERT_TARGET_SQL, ["id"]),
     (C.incremental_cdc_merge, C.UPSERT_TARGET_SQL, ["id"]),
+    (C.order_history, C.ORDER_VERSIONS_SQL, ["id", "file", "pos", "row_in_event"]),
+    (C.stale_warehouse_orders, C.REMOVED_ORDERS_SQL, ["id"]),
 ]
 
 

@@ -18,6 +18,8 @@ CASES = [
     (L.ingest_csv_readings, L.PARSED_CSV_READINGS_SQL, ["seq"]),
     (L.ingest_tsv_records, L.PARSED_TSV_RECORDS_SQL, ["seq"]),
     (L.ingest_code_times, L.PARSED_CODE_TIMES_SQL, ["seq"]),
+    (L.merged_sensor_readings, L.DISTINCT_READINGS_SQL, ["feed", "first_seq"]),
+    (L.feed_health_report, L.FEED_HEALTH_SQL, ["feed", "day"]),
     (L.watermark_trace, L.CODE_WATERMARK_TRACE_SQL, ["seq"]),
     (L.window_summary, L.CODE_WINDOW_SUMMARY_SQL, ["code", "window_start"]),
     (L.window_summary_report, L.CODE_WINDOW_SUMMARY_TEXT_SQL, ["code", "win_start"]),

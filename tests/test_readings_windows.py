@@ -23,6 +23,7 @@ CASES = [
     (R.tumbling_avg, R.WINDOW_AVERAGES_SQL, ["sensor_id", "window_start"]),
     (R.tumbling_sum, R.WINDOW_LEVEL_SUMS_SQL, ["sensor_id", "window_start"]),
     (R.late_rows_per_sensor, R.LATE_SHARE_PER_SENSOR_DAY_SQL, ["sensor_id", "day"]),
+    (R.window_stats_per_sensor, R.WINDOW_STATS_SQL, ["sensor_id", "window_start"]),
     (R.window_avg_report, R.WINDOW_REPORTS_SQL, ["sensor_id", "window_start"]),
 ]
 

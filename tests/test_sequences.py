@@ -18,6 +18,7 @@ CASES = [
     (S.level_timer_alert, S.TOGGLE_ALERTS_SQL, ["sensor_id", "armed_at"], None),
     (S.level_timer_alert_no_drop, S.NO_DROP_ALERTS_SQL, ["sensor_id", "armed_at"], None),
     (S.temperature_rise_matches, S.RECORD_RISING_RUNS_SQL, ["first_seq"], None),
+    (S.keyed_level_changes, S.LEVEL_CHANGES_SQL, ["seq", "tag"], None),
     (S.alerts_and_sums, S.READING_SUMS_AND_ALERTS_SQL, ["output", "sensor_id", "window_start", "armed_at"], None),
     (S.water_level_sums_with_alerts, S.WATER_LINE_SUMS_AND_ALERTS_SQL,
      ["output", "sensor_id", "window_start", "armed_at"], None),

@@ -12,8 +12,9 @@ from sluice.plans import cdc as C
 from sluice.plans import lines as L
 from sluice.plans import readings as R
 from sluice.plans import streams as S
-from sluice.sources.tables import read_table, stream_table
+from sluice.sources.tables import SCHEMAS, read_table, stream_table
 from sluice.streaming import jobs, stateful
+from tests.helpers import assert_matches_sql
 
 
 def _slices(spark, df, folder, name, order, n):
@@ -99,11 +100,80 @@ def test_late_stream_equals_batch_over_arrival_ordered_batches(spark, sf0001, tm
     _slices(spark, table, src, "readings", ["arrived_at", "seq"], 3)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     jobs.tag_late_per_batch(stream_table(spark, src, "readings", max_files_per_trigger=1), out, ck)
-    got = jobs.late_rows(spark, out, "seq bigint, sensor_id string, ts_ms bigint, temperature double, level int, "
-                                     "arrived_at timestamp").select(*S.READING_COLUMNS)
+    got = jobs.batch_outputs(spark, out, "late", SCHEMAS["readings"])
     assert _same(got, R.late_side_output(spark, sf0001))
 
 
+@pytest.mark.parametrize("table, order, live, read, sql", [
+    ("water_lines", ["received_at", "seq"], jobs.monitor_levels, S.level_sums_and_alerts, S.LIVE_LEVEL_SUMS_AND_ALERTS_SQL),
+    ("code_lines", ["received_at", "seq"], jobs.summarize_codes, S.code_summaries, S.LIVE_CODE_SUMMARIES_SQL),
+])
+def test_live_jobs_do_not_depend_on_cuts_or_stops(spark, odd, tmp_path, table, order, live, read, sql):
+    files = _slices(spark, read_table(spark, odd, table), str(tmp_path / "all"), table, order, 4)
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    os.makedirs(src)
+    for i, f in enumerate(files):
+        os.link(f, os.path.join(src, os.path.basename(f)))
+        if i in (0, 3):
+            live(stream_table(spark, src, table, max_files_per_trigger=1), out, ck)
+    assert_matches_sql(read(spark, out), odd, sql)
+
+
+def test_user_code_on_a_live_stream(spark, odd):
+    assert_matches_sql(S.streaming_window_apply(spark, odd), odd, R.ON_TIME_WINDOW_STATS_SQL)
+
+
+def test_text_files_drop_or_fail_on_bad_lines(spark, tmp_path):
+    src = tmp_path / "lines"
+    src.mkdir()
+    # Made-up lines: one ends in a carriage return, one holds no number.
+    (src / "a.txt").write_bytes(b"s1,1000,20.5\r\ns1,soon,20\ns2,2000,nan\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.ingest_text_files(spark, str(src), out, ck)
+    assert sorted((r.sensor_id, r.ts_ms) for r in spark.read.parquet(out).collect()) == [("s1", 1000), ("s2", 2000)]
+    (src / "b.txt").write_bytes(b"s3,3000,1\n")
+    jobs.ingest_text_files(spark, str(src), out, ck)
+    assert spark.read.parquet(out).count() == 3
+    failed = tmp_path / "failed"
+    with pytest.raises(Exception, match="bad_number"):
+        jobs.ingest_text_files(spark, str(src), str(failed), str(tmp_path / "ck2"), on_error="fail")
+    assert not list(failed.glob("_spark_metadata/0"))
+
+
+def test_late_rows_between_batches(spark, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    # The last reading of the first batch does not make the others of that batch late.
+    for i, times in enumerate([[100_000, 1_000], [2_000, 97_000, 95_000]]):
+        rows = spark.range(len(times)).selectExpr(f"id + {10 * i} AS seq", f"array({', '.join(map(str, times))})[id] AS ts_ms")
+        df = rows.selectExpr("seq", "'s' AS sensor_id", "bigint(ts_ms) AS ts_ms", "1.0D AS temperature", "1 AS level",
+                             "timestamp_seconds(seq) AS arrived_at")
+        path = os.path.join(src, f"p{i}.parquet")
+        pq.write_table(df.toArrow(), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.late_between_batches(stream_table(spark, src, "readings", max_files_per_trigger=1), out, ck)
+    assert [r.ts_ms for r in jobs.batch_outputs(spark, out, "late", SCHEMAS["readings"]).collect()] == [2_000]
+
+
+def test_replication_resumes_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
+    target, ck = str(tmp_path / "target"), str(tmp_path / "ck")
+    load, calls = C.LoadTarget._write, []
+
+    def stop_once(self, rows, folder):
+        calls.append(folder)
+        if len(calls) <= 4:  # the first try and its retries
+            raise OSError("stopped for the test")
+        load(self, rows, folder)
+
+    monkeypatch.setattr(C.LoadTarget, "_write", stop_once)
+    with pytest.raises(Exception, match="stopped for the test"):
+        C.order_replication_batched_json(spark, sf0001, target, ck)
+    got = C.order_replication_batched_json(spark, sf0001, target, ck)
+    assert_matches_sql(got, sf0001, C.ORDER_LOADED_FROM_FEED_SQL)
+    assert len(calls) == 5
+
+
 def test_pattern_stream_on_example(spark, tmp_path):
     # The five-reading example, shifted away from the epoch, and a far later
     # reading that moves the watermark past them.

@@ -111,15 +111,3 @@ def window_apply(df: DataFrame, key: str, time_col: str, size_ms: int, func, sch
             yield func(held)
 
     return ordered.mapInPandas(run, schema)
-
-
-def per_window(func, key: str):
-    """Adapt code written for a single (key, window) group to ``window_apply``."""
-
-    def apply(pdf):
-        import pandas as pd
-
-        parts = [func(g) for _, g in pdf.groupby([key, "window_start"], sort=False)]
-        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
-
-    return apply

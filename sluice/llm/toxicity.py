@@ -1,8 +1,8 @@
 """Score documents for toxicity by their most incriminating passages.
 
-Word stems get log-odds of occurring in toxic rather than clean labelled
+Words get log-odds of occurring in toxic rather than clean labelled
 documents, shrunk by a Dirichlet prior in proportion to how common each is.
-Reading a text, telling stems add their log-odds and every other word costs a little;
+Reading a text, telling words add their log-odds and every other word costs a little;
 one linear scan cuts out all maximal passages whose sum stands out. What sums
 chance alone would reach in a text of that length follows an extreme-value
 law, so passages of long and short texts are put on one scale before they are
@@ -20,28 +20,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.rows import shared_tool
-from sluice.llm.words import Block, blocks
+from sluice.llm.words import Block, blocks, mix, word_hashes
+from sluice.session import fresh_dir
 
-STEM_BYTES = (4, 6)
 MAX_LABELLED = 20_000
-MIN_TOXIC_SHARE = 0.015
-MIN_GAIN = 3.0  # about twenty times likelier in toxic documents
-
-
-def stems(block: Block, size: int) -> np.ndarray:
-    """The first bytes of every word as one integer, A-Z in lower case.
-
-    Inflected and obfuscated forms share their beginning, and trailing punctuation
-    does not matter to it. Words shorter than ``size`` are whole.
-    """
-    codes = np.full(len(block.starts), size, np.uint64)
-    lengths = block.ends - block.starts
-    data = block.data
-    for k in range(size):
-        byte = data[np.minimum(block.starts + k, max(len(data) - 1, 0))].astype(np.uint64)
-        byte += np.where((byte >= 65) & (byte <= 90), 32, 0).astype(np.uint64)
-        codes = (codes << np.uint64(8)) | np.where(lengths > k, byte, 0).astype(np.uint64)
-    return codes
+MIN_DEVIATIONS = 3.5  # from chance, so that few of very many words are telling by accident
+MIN_GAIN = 1.0
+MIN_SURROUNDINGS = 2.5
+
+_ASCII_MARKS = np.zeros(256, bool)
+_ASCII_MARKS[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
+_LATIN_MARKS = np.zeros(256, bool)
+_LATIN_MARKS[list("¡«·»¿".encode("latin-1"))] = True
+
+
+def _mark(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Whether a punctuation mark of ``size`` UTF-8 bytes begins at each position."""
+    if size == 1:
+        return _ASCII_MARKS[data[at]]
+    second = data[np.minimum(at + 1, len(data) - 1)]
+    return (data[at] == 0xC2) & _LATIN_MARKS[second] if size == 2 else (data[at] == 0xE2) & (second == 0x80)
+
+
+def bare_words(block: Block) -> np.ndarray:
+    """Fingerprint of every word without the punctuation around it; marks alone stay as they are."""
+    starts, ends = block.starts.copy(), block.ends.copy()
+    for edge, front in ((starts, True), (ends, False)):
+        todo = np.arange(len(starts))
+        while len(todo):
+            cut = np.zeros(len(todo), np.int64)
+            for size in (1, 2, 3):
+                at = starts[todo] if front else np.maximum(ends[todo] - size, 0)
+                cut[(ends[todo] - starts[todo] >= size) & _mark(block.data, at, size)] = size
+            edge[todo] += cut if front else -cut
+            todo = todo[(cut > 0) & (starts[todo] < ends[todo])]
+    changed = np.flatnonzero((starts < ends) & ((starts > block.starts) | (ends < block.ends)))
+    words = block.hashes.copy()
+    words[changed] = word_hashes(block.data, starts[changed], ends[changed], fold_case=True)
+    return words
+
+
+def surroundings(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Fingerprint of the two neighbours of every word within its text."""
+    before, after = np.roll(words, 1), np.roll(words, -1)
+    filled = np.diff(bounds) > 0
+    before[bounds[:-1][filled]] = 0
+    after[bounds[1:][filled] - 1] = 0
+    return mix(before) + after
 
 
 def passages(at: np.ndarray, gains: np.ndarray, cost: float) -> list[tuple[int, int, float]]:
@@ -71,20 +96,18 @@ def passages(at: np.ndarray, gains: np.ndarray, cost: float) -> list[tuple[int,
 
 
 class ToxicityModel:
-    """Stem log-odds with the extreme-value parameters and the final calibration."""
+    """Word log-odds (``codes``, ascending, and ``scores``) with the extreme-value parameters and the final calibration."""
 
-    def __init__(self, tables: dict[int, tuple[np.ndarray, np.ndarray]], cost: float, rate: float):
-        self.tables, self.cost, self.rate = tables, cost, rate
+    def __init__(self, codes: np.ndarray, scores: np.ndarray, cost: float, rate: float):
+        self.codes, self.scores, self.cost, self.rate = codes, scores, cost, rate
         self.slope, self.intercept = 1.0, 0.0
 
     def gains(self, block: Block) -> np.ndarray:
-        best = np.zeros(len(block.starts))
-        for size, (codes, scores) in self.tables.items():
-            if len(codes):
-                own = stems(block, size)
-                place = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
-                best = np.maximum(best, np.where(codes[place] == own, scores[place], 0.0))
-        return best
+        if not len(self.codes):
+            return np.zeros(len(block.starts))
+        own = bare_words(block)
+        place = np.minimum(np.searchsorted(self.codes, own), len(self.codes) - 1)
+        return np.where(self.codes[place] == own, self.scores[place], 0.0)
 
     def evidence(self, block: Block) -> Iterator[tuple[float, list[tuple[int, int, float]]]]:
         """Per text: how far its best passages together exceed chance, and those passages."""
@@ -125,11 +148,31 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.encode(F.coalesce(id_column.cast("string"), F.lit("")), "utf-8")), F.lit(folds))
 
 
+def telling_words(code: np.ndarray, toxic: np.ndarray, docs: np.ndarray, n_toxic: int, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words that stand out in toxic documents, ascending, and their log-odds less one standard error.
+
+    Given are how many documents, and how many toxic ones, hold each word. A likelihood
+    ratio tells words from chance: unlike the error of the log-odds, it is also right for rare ones.
+    """
+    n_clean, clean, rate = n_docs - n_toxic, docs - toxic, n_toxic / max(n_docs, 1)
+    prior = 4.0 * docs / max(n_docs, 1) + 0.5
+    y, x = toxic + prior, clean + prior
+    gain = np.log(y / (n_toxic + 1)) - np.log(x / (n_clean + 1)) - np.sqrt(1 / y + 1 / x)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.where(toxic > 0, toxic * np.log(toxic / (docs * rate)), 0) + np.where(clean > 0, clean * np.log(clean / (docs * (1 - rate))), 0)
+    kept = np.flatnonzero((2 * ratio > MIN_DEVIATIONS**2) & (gain > MIN_GAIN))
+    kept = kept[np.argsort(code[kept])]
+    return code[kept], gain[kept]
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from at most ``max_labelled`` labelled documents, picked by a hash of their ids.
 
     ``labels`` holds the id and ``toxic`` (1 or 0); rows with null in either, and
-    ids that repeat, count once or not at all.
+    ids that repeat, count once or not at all. Copies and near copies of a single text must
+    not make all its words telling: equal texts count once, and a telling word must
+    occur in different surroundings. A quarter of the texts calibrates what was learned
+    from the others; the words are then learned anew from all.
     """
     picked = (
         labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
@@ -138,47 +181,61 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labe
     )
     # At most max_labelled narrow rows: small enough to send to every task.
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(picked), "id")
-    sample = sample.select("text", "toxic", (F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("held"))
+    sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    path = fresh_dir(docs.sparkSession, "labelled-texts")
+    sample.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(4)) == 0).write.parquet(path)
+    sample = docs.sparkSession.read.parquet(path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), np.int64)
+            learned = ~np.asarray(batch.column(2).to_numpy(zero_copy_only=False), bool)
             for row, block in blocks(batch.column(0), fold_case=True):
                 owner = np.repeat(np.arange(len(block)), np.diff(block.bounds))
-                for size in STEM_BYTES:
-                    seen = np.unique(np.stack([stems(block, size), owner.astype(np.uint64)]), axis=1)
-                    is_toxic = toxic[row + seen[1].astype(np.int64)]
-                    codes, which = np.unique(seen[0], return_inverse=True)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(codes), size, np.int32)), pa.array(codes.view(np.int64)),
-                        pa.array(np.bincount(which, is_toxic).astype(np.int64)), pa.array(np.bincount(which).astype(np.int64)),
-                    ], ["size", "code", "toxic", "docs"])
-
-    learned = sample.filter(~F.col("held"))
-    n_toxic, n_docs = learned.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    n_clean = n_docs - n_toxic
-    counts = learned.select("text", "toxic").mapInArrow(count, "size int, code long, toxic long, docs long")
-    counts = counts.groupBy("size", "code").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-    # A stem must occur in a fair share of toxic documents, or copies of a single one would
-    # make all its words telling, and there clearly more often than elsewhere. These are few.
-    telling = counts.filter(
-        (F.col("toxic") >= max(3, MIN_TOXIC_SHARE * n_toxic)) & (F.col("toxic") * F.lit(n_clean) > 3 * (F.col("docs") - F.col("toxic")) * F.lit(n_toxic))
-    )
-    rows = telling.toPandas()
-
-    prior = 4.0 * rows["docs"] / max(n_docs, 1) + 0.5
-    y, x = rows["toxic"] + prior, rows["docs"] - rows["toxic"] + prior
-    odds = np.log(y / (n_toxic + 1)) - np.log(x / (n_clean + 1))
-    error = np.sqrt(1 / y + 1 / x)
-    rows["gain"] = odds - error
-    rows = rows[(odds / error > 3) & (rows["gain"] > MIN_GAIN)].sort_values("code")
-    tables = {}
-    for size in STEM_BYTES:
-        own = rows[rows["size"] == size]
-        codes = own["code"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(codes)
-        tables[size] = (codes[order], own["gain"].to_numpy(float)[order])
-    model = ToxicityModel(tables, cost=0.02, rate=1.0)
+                seen = np.unique(np.stack([bare_words(block), owner.astype(np.uint64)]), axis=1)
+                codes, which = np.unique(seen[0], return_inverse=True)
+                own = row + seen[1].astype(np.int64)
+                tallies = [np.bincount(which, w, len(codes)) for w in (toxic[own] * learned[own], learned[own], toxic[own], np.ones(len(own)))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(codes.view(np.int64)), *(pa.array(t.astype(np.int64)) for t in tallies)],
+                    ["code", "learned_toxic", "learned", "toxic", "docs"],
+                )
+
+    tallies = ["learned_toxic", "learned", "toxic", "docs"]
+    learned = (~F.col("held")).cast("int")
+    totals = sample.agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in (learned * F.col("toxic"), learned, F.col("toxic"), F.lit(1))]).first()
+    counts = sample.select("text", "toxic", "held").mapInArrow(count, "code long, " + ", ".join(f"{t} long" for t in tallies))
+    counts = counts.groupBy("code").agg(*[F.sum(t).alias(t) for t in tallies])
+
+    def likely(toxic: str, docs: str, n_toxic: int, n_docs: int) -> Column:
+        """Held by some toxic documents and clearly rarer elsewhere: only such words can be telling, and they are few."""
+        return (F.col(toxic) >= 3) & (F.col(toxic) * F.lit(n_docs - n_toxic) > 2 * (F.col(docs) - F.col(toxic)) * F.lit(n_toxic))
+
+    rows = counts.filter(likely("learned_toxic", "learned", *totals[:2]) | likely("toxic", "docs", *totals[2:])).toPandas()
+    code = rows["code"].to_numpy(np.int64).view(np.uint64)
+
+    def learn(toxic: str, docs: str, n_toxic: int, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+        enough = rows[toxic].to_numpy() >= 3
+        return telling_words(code[enough], rows[toxic].to_numpy(float)[enough], rows[docs].to_numpy(float)[enough], n_toxic, n_docs)
+
+    first, final = learn("learned_toxic", "learned", *totals[:2]), learn("toxic", "docs", *totals[2:])
+    candidates = np.union1d(first[0], final[0])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in blocks(batch.column(0), fold_case=True):
+                words = bare_words(block)
+                at = np.flatnonzero(np.isin(words, candidates))
+                around = surroundings(words, block.bounds)[at]
+                yield pa.RecordBatch.from_arrays([pa.array(words[at].view(np.int64)), pa.array(around.view(np.int64))], ["code", "around"])
+
+    # The effective number of surroundings (inverse Simpson index) stays near one for copies with a few edits, however many.
+    placed = sample.filter("toxic = 1").select("text").mapInArrow(place, "code long, around long")
+    varied = placed.groupBy("code", "around").agg(F.count("*").cast("double").alias("n")).groupBy("code").agg(
+        (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("varied")
+    ).filter(F.col("varied") >= MIN_SURROUNDINGS).toPandas()["code"].to_numpy(np.int64).view(np.uint64)
+    first, final = ((codes[own], gains[own]) for codes, gains in (first, final) for own in [np.isin(codes, varied)])
+    model = ToxicityModel(*first, cost=0.02, rate=1.0)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,6 +244,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labe
 
     held = sample.filter("held").select("text", "toxic").mapInArrow(measure, "evidence double, toxic int").toPandas()
     model.calibrate(held["evidence"].to_numpy(float), held["toxic"].to_numpy(float))
+    model.codes, model.scores = final
     return model
 
 

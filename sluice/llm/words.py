@@ -48,6 +48,19 @@ def _powers(upto: int) -> np.ndarray:
     return np.cumprod(np.full(upto, _MULTIPLIER), dtype=np.uint64)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+    """Fingerprints of the words at these byte positions; none may be empty."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sizes = ends - starts
+    total = int(sizes.sum())
+    shift = np.cumsum(sizes) - sizes
+    place = np.arange(total) - np.repeat(shift, sizes)
+    letters = data[np.repeat(starts, sizes) + place]
+    values = _byte_values(fold_case)[letters] * _powers(int(sizes.max()))[place]
+    return mix(np.add.reduceat(values, shift) + sizes.astype(np.uint64))
+
+
 class Block:
     """Words of consecutive texts.
 
@@ -69,18 +82,7 @@ class Block:
         self.starts = np.flatnonzero(first)
         self.ends = np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
-        self.hashes = self._hash(fold_case)
-
-    def _hash(self, fold_case: bool) -> np.ndarray:
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        sizes = self.ends - self.starts
-        total = int(sizes.sum())
-        shift = np.cumsum(sizes) - sizes
-        place = np.arange(total) - np.repeat(shift, sizes)
-        letters = self.data[np.repeat(self.starts, sizes) + place]
-        values = _byte_values(fold_case)[letters] * _powers(int(sizes.max()))[place]
-        return mix(np.add.reduceat(values, shift) + sizes.astype(np.uint64))
+        self.hashes = word_hashes(data, self.starts, self.ends, fold_case)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

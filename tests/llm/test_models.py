@@ -4,11 +4,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.language_model import discounts, score_texts, train
-from sluice.llm.toxicity import fit, passages, score_toxicity
+from sluice.llm.toxicity import bare_words, fit, passages, score_toxicity
+from sluice.llm.words import blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -119,3 +121,52 @@ def test_held_out_toxicity(spark, make_docs):
     assert all(0 <= r.score <= 1 for r in rows)
     odd = {r.doc_id: r for r in score_toxicity(make_docs([None, "", "x"]), fit(docs, labels, "doc_id", "text")).collect()}
     assert all(r.predicted == 0 and not r.passages for r in odd.values())
+
+
+def test_toxic_words_that_begin_like_harmless_ones(spark, make_docs):
+    # Made-up words: many rare insults, all with a beginning that clean texts use too.
+    rnd = random.Random(9)
+    endings = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    texts, toxic = [], []
+    for i in range(1500):
+        words = [f"gemein{rnd.choice(endings)}lich" for _ in range(rnd.randrange(20, 120))]
+        toxic.append(int(i % 10 == 0))
+        for _ in range(5 * toxic[-1]):
+            words.insert(rnd.randrange(len(words)), rnd.choice(["%s", "«%s»", "%s,", "“%s”…"]) % f"gemein{rnd.choice(endings[:20])}heit")
+        texts.append(" ".join(words))
+    docs = make_docs(texts)
+    labels = spark.createDataFrame([(i, t) for i, t in enumerate(toxic) if i % 3], "doc_id long, toxic int")
+    held = [r for r in score_toxicity(docs, fit(docs, labels, "doc_id", "text")).collect() if r.doc_id % 3 == 0]
+    assert sum(r.predicted for r in held if toxic[r.doc_id]) >= 0.95 * sum(toxic[r.doc_id] for r in held)
+    assert sum(r.predicted for r in held if not toxic[r.doc_id]) <= 0.01 * len(held)
+
+
+def test_punctuation_around_words_is_left_out():
+    texts = ["word", "WORD!!", "¿word?", "«word»", "“word”…", "(word).", "...", "", "wo-rd"]
+    [(_, block)] = blocks(pa.array(texts), fold_case=True)
+    found = bare_words(block).tolist()
+    assert len(set(found[:6])) == 1 and len(set(found)) == 3
+    [(_, block)] = blocks(pa.array([""]), fold_case=True)
+    assert not len(bare_words(block))
+
+
+def test_near_copies_make_no_word_telling(spark, make_docs):
+    # Made-up texts: forty toxic ones are near copies of one, whose other words are harmless.
+    rnd = random.Random(3)
+    vocabulary = [f"plain{i}" for i in range(2000)]
+    copied = [f"rare{i}" for i in range(80)]
+    texts, toxic = [], []
+    for i in range(700):
+        words = rnd.choices(vocabulary, k=60)
+        if i < 40:
+            words = [*copied]
+            words[rnd.randrange(80)] = rnd.choice(vocabulary)
+        if i < 100:
+            words.insert(rnd.randrange(len(words)), "zonkhead")
+        toxic.append(int(i < 100))
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    model = fit(make_docs(texts), labels, "doc_id", "text")
+    [(_, block)] = blocks(pa.array(["zonkhead", *copied]), fold_case=True)
+    gains = model.gains(block)
+    assert gains[0] > 0 and not gains[1:].any()

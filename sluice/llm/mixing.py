@@ -34,7 +34,8 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: dict[str, fl
     """Add ``budget`` to a table of leaves (``levels``, ``tokens``).
 
     ``weights`` maps a node's path (``"web"``, ``"web/en"``) to its weight among its
-    siblings; a node without one weighs as much as it has tokens.
+    siblings. A node without one gets its share of its family's tokens; the weights
+    divide what the others hold.
     """
     given = F.create_map(*[F.lit(x) for item in weights.items() for x in item]) if weights else None
     tree = leaves.withColumn("_usable", F.col("tokens") * F.lit(float(max_epochs)))
@@ -43,8 +44,16 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: dict[str, fl
     for depth in range(1, len(levels) + 1):
         own = list(levels[:depth])
         nodes = tree.groupBy(*own).agg(F.sum("_usable").alias("_usable")).withColumn("_node", _path(own))
-        weight = F.coalesce(F.try_element_at(given, F.col("_node")), F.col("_usable")) if given is not None else F.col("_usable")
-        nodes = nodes.withColumn("_parent", _path(own[:-1]) if depth > 1 else F.lit("")).withColumn("_weight", weight)
+        nodes = nodes.withColumn("_parent", _path(own[:-1]) if depth > 1 else F.lit(""))
+        if given is None:
+            nodes = nodes.withColumn("_weight", F.col("_usable"))
+        else:
+            # Both kinds of weight are counted in tokens.
+            family = Window.partitionBy("_parent")
+            nodes = nodes.withColumn("_given", F.try_element_at(given, F.col("_node")))
+            weighted = F.sum(F.when(F.col("_given").isNotNull(), F.col("_usable"))).over(family)
+            given_part = F.col("_given") / F.greatest(F.sum("_given").over(family), F.lit(1e-12))
+            nodes = nodes.withColumn("_weight", F.coalesce(given_part * weighted, F.col("_usable")))
         nodes = nodes.join(parents, "_parent")
         # Children fill up in the order in which growing equal shares per weight reach their limits.
         order = Window.partitionBy("_parent").orderBy(F.col("_usable") / F.greatest("_weight", F.lit(1e-12)), "_node")

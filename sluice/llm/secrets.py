@@ -23,9 +23,17 @@ KINDS = ("assign", "access", "hex", "literal")
 ASSIGNED = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
+_BRACKETS = r"""[\[<][^\[\]<>\n="']*+(?:[\[<][^\[\]<>\n="']*+[\]>][^\[\]<>\n="']*+)*+[\]>]"""
+_TYPE = rf"""(?:&(?:'\w++\x20)?+(?:mut\x20)?+)?+[A-Za-z_][\w.]*+(?:{_BRACKETS})*+[?!]?+"""
+# A type between a name and its assignment sign. Without quotes or blanks around the sign, it may be a value that holds one.
+_DECLARED = (
+    rf"""(?:[?!]?+[\x20\t]*+:[\x20\t]*+{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+"""
+    r"""(?:[\x20\t]*+(?==[\x20\t]*+["'])|[\x20\t]++(?==[\x20\t]))|[\x20\t]++string(?=[\x20\t]*+=))?"""
+)
+# Quoted literals are looked at, not consumed: they may hold assignments of their own.
 ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]{0,80}+)["'\]]{0,2}+[\x20\t]*+(?::=|=>|[:=](?![:=/]))[\x20\t]*+"""
-    r"""(?:"([^"\n]{1,400})"|'([^'\n]{1,400})'|([A-Za-z0-9$][\w$+/=.~-]*+))"""
+    rf"""(?<![\w.$-])([A-Za-z_$][\w.$-]{{0,80}}+)["'\]]{{0,2}}+{_DECLARED}[\x20\t]*+(?::=|=>|[:=](?![:=/]))[\x20\t]*+"""
+    r"""(?:(?="([^"\n]++)")|(?='([^'\n]++)')|([A-Za-z0-9$][\w$+/=.~-]*+))"""
 )
 # How strongly a part of a name points to a secret value.
 NAME_WEIGHTS = {

@@ -7,13 +7,16 @@ most of its low shingles name, and by the triangle inequality also to all region
 partner within the distance could name instead; documents that could have no partner
 belong to none. Regions are then joined one by one: distances to a pivot link most of its
 documents at once, and only those left outside are pivots in turn. A region too large for
-one task is cut into parts that all hold the pivot, and what it leaves outside is joined
-with every part.
+one task is cut into parts that all hold the pivot. If that leaves documents outside, the
+region is split into smaller ones, as before but with its common shingles last in the order,
+so a passage that many documents share no longer holds them together. This repeats until
+regions fit; one that does not shrink is joined part by part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +137,62 @@ def join_region(ids: np.ndarray, shingles: np.ndarray, starts: np.ndarray, guest
     return least[label]
 
 
+def common_shingles(part: pa.Table) -> pa.Table:
+    """Shingles that several documents of a part hold, with the number of those documents."""
+    shingles = np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint64)
+    common, counts = np.unique(shingles, return_counts=True)
+    kept = counts > 2
+    table = np.concatenate([common[kept], counts[kept].astype(np.uint64)])
+    return pa.table({"region": part.column("region")[:1], "common": pa.array([table.tobytes()], pa.binary())})
+
+
+def split_regions(large: DataFrame, percent: int) -> DataFrame:
+    """New regions for the documents of large ones: ``(region, id, within)``, ``within`` being the new region.
+
+    ``large`` has ``region``, ``parts``, ``id`` and ``shingles``. One part of a region tells which
+    shingles are common. Any order of shingles gives right regions; this one gives small ones.
+    """
+    own_part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    dealt = large.select("region", "parts", own_part.alias("part"), "id", "shingles")
+    common = dealt.filter("part = 0").groupBy("region", "parts").applyInArrow(
+        lambda part: common_shingles(part).append_column("parts", part.column("parts")[:1]), "region long, common binary, parts int"
+    )
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    tables = common.select("region", "parts", everywhere.alias("part"), F.lit(None).cast("long").alias("id"), F.col("common").alias("shingles"))
+
+    def low(part: pa.Table) -> pa.Table:
+        own = part.filter(part.column("id").is_valid())
+        tables = part.filter(part.column("id").is_null()).column("shingles").to_pylist()
+        common, counts = np.frombuffer(tables[0] if tables else b"", np.uint64).reshape(2, -1)
+        ids, sets = own.column("id").to_numpy(), own.column("shingles").to_pylist()
+        sizes = np.array([len(s) // 8 for s in sets], np.int64)
+        shingles, owner = np.frombuffer(b"".join(sets), np.uint64), np.repeat(np.arange(len(sets)), sizes)
+        rank = np.zeros(len(shingles), np.uint64)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+            rank = np.where(common[at] == shingles, counts[at], np.uint64(0))
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        keys, owner = low_shingles(shingles[np.lexsort((shingles, rank, owner))], starts, percent)
+        return pa.table({
+            "region": pa.array(np.full(len(keys), part.column("region")[0].as_py(), np.int64)), "id": ids[owner],
+            "size": sizes[owner], "key": keys.view(np.int64),
+        })
+
+    keys = dealt.unionByName(tables).repartition("region", "part").groupBy("region", "part").applyInArrow(low, "region long, id long, size long, key long")
+    pivots = keys.groupBy("region", "key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    named = keys.join(pivots, ["region", "key"]).groupBy("region", "id", "size").agg(F.collect_list("pivot").alias("pivots"))
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(3)
+            owner = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            text, pivot = regions(owner, lists.flatten().to_numpy(), batch.column(2).to_numpy(), percent)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(pivot)], ["region", "id", "pivot"])
+
+    entered = named.mapInArrow(enter, "region long, id long, pivot long")
+    return entered.select("region", "id", F.xxhash64("region", "pivot").alias("within"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per input row: id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -194,38 +253,52 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         sets = part.column("shingles").to_pylist()
         starts = np.concatenate([[0], np.cumsum([len(s) // 8 for s in sets])])
         guests = part.column("guest").to_numpy().astype(bool)
+        if part.column("other")[0].as_py() >= 0 and not guests.any():
+            return part.slice(0, 0).select(["region", "id"]).append_column("least", pa.array([], pa.int64())).append_column("outside", pa.array([], pa.bool_()))
         least = join_region(ids, np.frombuffer(b"".join(sets), np.uint64), starts, guests, percent)
         pivot = part.column("pivot")[0].as_py()
         outside = least != least[np.flatnonzero(ids == pivot)[0]] if pivot in ids else np.ones(len(ids), bool)
         return pa.table({"region": part.column("region"), "id": ids, "least": least, "outside": outside})
 
-    members = assigned.filter("region is not null")
-    spread = members.groupBy("region").agg(
-        F.count("*").alias("n"), F.min("id").alias("pivot"), F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts")
-    ).filter("n > 1")
-    members = members.select("region", "id", "shingles").join(spread, "region")
     everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     own_part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    columns = ["region", "part", "pivot", "id", "shingles", "guest"]
-    parts = members.filter("id <> pivot or parts = 1").withColumn("part", own_part).withColumn("guest", F.lit(False)).select(columns)
-    shared_pivots = members.filter("id = pivot and parts > 1").withColumn("part", everywhere).withColumn("guest", F.lit(False)).select(columns)
+    columns = ["region", "part", "other", "pivot", "id", "shingles", "guest"]
     schema = "region long, id long, least long, outside boolean"
-
-    def joined(tables: DataFrame) -> DataFrame:
+    # ``open``: may have links that are not known yet. ``before``: documents of the region this one was split from.
+    members = assigned.filter("region is not null").select(
+        "region", "id", "n_shingles", "shingles", F.lit(True).alias("open"), F.lit(None).cast("long").alias("before")
+    )
+    found = []
+    while True:
+        step = len(found)
+        spread = members.groupBy("region").agg(
+            F.count("*").alias("n"), F.min("id").alias("pivot"), F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"),
+            F.max("open").alias("any_open"), F.max("before").alias("was"),
+        ).filter("n > 1 and any_open").withColumn("stuck", F.expr("parts > 1 and coalesce(2 * n > was, false)")).drop("any_open", "was")
+        sized = members.join(spread, "region")
+        fresh = sized.filter("not stuck").withColumn("other", F.lit(-1)).withColumn("guest", F.lit(False))
+        parts = fresh.filter("id <> pivot or parts = 1").withColumn("part", own_part).select(columns)
+        shared_pivots = fresh.filter("id = pivot and parts > 1").withColumn("part", everywhere).select(columns)
+        # Where splitting does not help, the open documents of each part meet every part in a task of its own.
+        stuck = sized.filter("stuck")
+        hosts = stuck.withColumn("part", own_part).withColumn("other", everywhere).withColumn("guest", F.lit(False)).select(columns)
+        guests = stuck.filter("open").withColumn("other", own_part).withColumn("part", everywhere).withColumn("guest", F.lit(True)).select(columns)
+        tasks = parts.unionByName(shared_pivots).unionByName(hosts).unionByName(guests)
         # Dealt out by part: left to itself, Spark would keep a whole region in the task that joined it.
-        return tables.repartition("region", "part").groupBy("region", "part").applyInArrow(join, schema)
-
-    joined(parts.unionByName(shared_pivots)).write.parquet(f"{folder}/links")
-    first = spark.read.parquet(f"{folder}/links")
-
-    outside = first.join(spread.filter("parts > 1").select("region"), "region").filter("outside").select("region", "id").distinct()
-    large = members.filter("parts > 1")
-    guests = large.join(outside, ["region", "id"]).withColumn("part", everywhere).withColumn("guest", F.lit(True)).select(columns)
-    # Guests meet the members of every part; their own part holds them once, as guests.
-    hosts = large.join(outside, ["region", "id"], "left_anti").withColumn("part", own_part).withColumn("guest", F.lit(False)).select(columns)
-    second = joined(guests.unionByName(hosts))
-
-    links = first.unionByName(second).filter("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+        tasks.repartition("region", "part", "other").groupBy("region", "part", "other").applyInArrow(join, schema).write.parquet(f"{folder}/links-{step}")
+        found.append(spark.read.parquet(f"{folder}/links-{step}"))
+
+        outside = found[-1].filter("outside").join(spread.filter("parts > 1 and not stuck").select("region"), "region").select("region", "id").distinct()
+        if outside.isEmpty():
+            break
+        large = sized.filter("parts > 1 and not stuck").join(outside.select("region").distinct(), "region", "left_semi")
+        flagged = large.drop("open", "before").join(outside.withColumn("open", F.lit(True)), ["region", "id"], "left")
+        split_regions(large, percent).join(flagged, ["region", "id"]).select(
+            F.col("within").alias("region"), "id", "n_shingles", "shingles", F.coalesce("open", F.lit(False)).alias("open"), F.col("n").alias("before")
+        ).write.parquet(f"{folder}/regions-{step}")
+        members = spark.read.parquet(f"{folder}/regions-{step}")
+
+    links = reduce(DataFrame.unionByName, found).filter("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))
     copies = assigned.filter("copy_of is not null").select(F.col("id").alias("a"), F.col("copy_of").alias("b"))
     labels = components(links.unionByName(copies))
     sizes = assigned.filter("region is null").select("id", "n_shingles")

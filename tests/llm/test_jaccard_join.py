@@ -60,6 +60,27 @@ def test_components_equal_all_pairs(make_docs, monkeypatch, part_shingles):
     assert {r.doc_id: (r.component_id, r.n_shingles) for r in rows} == {i: (expected[i], sizes[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("share", [40, 85])
+def test_a_passage_shared_by_many_documents(make_docs, monkeypatch, share):
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 2000)
+    rnd = random.Random(share)
+    passage = [f"p{i}" for i in range(share)]
+    texts = [" ".join(passage + [f"w{rnd.randrange(10**6)}" for _ in range(100 - share)]) for _ in range(150)]
+    texts += [t.rsplit(" ", 2)[0] for t in texts[:10]]
+    held = []
+    split = jaccard_join.split_regions
+
+    def watched(large, percent):
+        found = split(large, percent)
+        held.append((large.groupBy("region").count().agg({"count": "max"}).first()[0], found.groupBy("within").count().agg({"count": "max"}).first()[0]))
+        return found
+
+    monkeypatch.setattr(jaccard_join, "split_regions", watched)
+    rows = jaccard_join.similar_documents(make_docs(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(plain_components(texts)[0]))
+    assert held and (share > 80 or held[0][0] > 50 and held[0][1] <= 2)
+
+
 def test_empty_table(make_docs):
     assert jaccard_join.similar_documents(make_docs([])).count() == 0
 

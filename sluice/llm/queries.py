@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.alignment import align_tokens
+from sluice.llm.byte_bpe import encode_bytewise
 from sluice.llm.exact_dedup import equal_texts
 from sluice.llm.jaccard_join import similar_documents
 from sluice.llm.language_model import score_texts, train
 from sluice.llm.mixing import choose_mixture
 from sluice.llm.quality import clean_lines
+from sluice.llm.ranked_search import search_documents
 from sluice.llm.repeats import remove_repeats
 from sluice.llm.secrets import find_secrets
 from sluice.llm.token_counts import count_tokens
@@ -101,3 +104,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 20-word passages that occurred earlier."""
     return remove_repeats(documents(spark, folder), keep_text=False)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in every document."""
+    return align_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def bytewise_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token count per document and digests of its ids and of the bytes decoded from them."""
+    return encode_bytewise(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids=False)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

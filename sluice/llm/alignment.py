@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,9 @@ from sluice.llm.rows import map_texts, shared_tool
 from sluice.session import fresh_dir
 
 FLUSH_PAIRS = 2_000_000
-_STRETCHES = re.compile(" +[^ ]*").findall
+LONG_STRETCH = 100  # characters; longer ones seldom occur again
+# From a space behind a word to the next such space, or to the end if only spaces follow.
+_STRETCHES = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: +\Z)?").findall
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -60,99 +63,103 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, last: np.ndarray) -> np.ndarray:
     return cut
 
 
-class PieceModel:
-    """Encodes texts by a piece model, one stretch of text at a time, and remembers the stretches.
+class Aligner:
+    """Aligns the tokens of a byte-level rank file (``a``) and of a piece model (``b``).
 
-    A piece holds spaces at its beginning only, so nothing ever merges from the end of a word
-    into the space after it: spaces with the word behind them can be encoded on their own.
+    Texts are encoded with one space before them. Neither vocabulary ever joins a word to the
+    space after it, so stretches of text that begin at such a space are aligned on their own, and
+    what they give is remembered.
     """
 
-    def __init__(self, model: bytes, limit: int = 400_000):
-        self.pieces = pieces = SentencePieceProcessor(model_proto=model)
+    def __init__(self, ranks: bytes, model: bytes, limit: int = 200_000):
+        self.encoder, self.model, self.limit, self._pieces = RankedEncoder(ranks), model, limit, None
+        sizes = len(ranks.splitlines()), SentencePieceProcessor(model_proto=model).get_piece_size()
+        self.id_type = np.min_scalar_type(max(sizes))
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name[0] != "_"} | {"_pieces": None}
+
+    def _prepare(self) -> None:
+        self._pieces = pieces = SentencePieceProcessor(model_proto=self.model)
         names = list(map(pieces.id_to_piece, range(pieces.get_piece_size())))
-        self.tokens = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("a piece of this model reaches over a space")
-        self._known, self._older, self._limit = {}, {}, limit
+        self._b_tokens = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.encoder.encode("")
+        self._a_sizes, self._b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.encoder.tokens, self._b_tokens))
+        self._written = np.array([b"%d%c" % (n, mark) for n in range(max(len(self._a_sizes), len(names))) for mark in b",|;"], object)
+        self._known: dict[str, tuple | None] = {}
+        self._older: dict[str, tuple | None] = {}
 
-    def _spells(self, stretch: str, ids: list[int]) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == stretch.encode("utf-8", "replace")
+    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
+        """Per text: its tokens by ``a`` and by ``b``, its groups, their digest, and all links.
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of texts that begin with a space; none for a text that the model does not spell exactly."""
-        cut = [_STRETCHES(text) for text in texts]
-        if len(self._known) > self._limit:
+        Groups are written as ``a1,a2|b1;a3|b2,b3``. Links are pairs of token ids, as ``id_type``.
+        """
+        if self._pieces is None:
+            self._prepare()
+        cut = [_STRETCHES(" " + text) if text else [] for text in texts]
+        if len(self._known) > self.limit:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
         missing = [s for s in {s for stretches in cut for s in stretches} if s not in known]
-        new = [s for s in missing if s not in older]
         known.update((s, older[s]) for s in missing if s in older)
-        # The model puts a space before every text itself.
-        for stretch, ids in zip(new, self.pieces.encode([s[1:] for s in new], num_threads=1), strict=True):
-            known[stretch] = np.array(ids, "<u4").tobytes() if self._spells(stretch, ids) else None
-        out = []
-        for text, stretches in zip(texts, cut, strict=True):
+        missing = [s for s in missing if s not in known]
+        known.update(zip(missing, self._align_stretches(missing), strict=True))
+        for stretches in cut:
             parts = list(map(known.__getitem__, stretches))
-            if None in parts:
-                ids = self.pieces.encode(text[1:], num_threads=1)
-                parts = [np.array(ids if self._spells(text, ids) else [], "<u4").tobytes()]
-            out.append(np.frombuffer(b"".join(parts), "<u4"))
-        return out
-
-
-class Aligner:
-    """Encodes texts by a byte-level rank file and a piece model, and aligns the tokens.
-
-    Texts are encoded with one space before them.
-    """
-
-    def __init__(self, ranks: bytes, model: bytes):
-        self.encoder, self.model, self._pieces = RankedEncoder(ranks), model, None
-
-    def __getstate__(self) -> dict:
-        return {"encoder": self.encoder, "model": self.model, "_pieces": None}
-
-    def _prepare(self) -> None:
-        self._pieces = PieceModel(self.model)
-        self.encoder.encode("")
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.encoder.tokens, self._pieces.tokens))
-        numbers = range(max(len(self.a_sizes), len(self.b_sizes)))
-        self._written = np.array([b"%d%c" % (n, mark) for n in numbers for mark in b",|;"], object)
-
-    def align(self, texts: list[str | None]) -> dict[str, list | np.ndarray]:
-        """Per text: token numbers, groups as a digest, and all linked pairs of token ids."""
-        if self._pieces is None:
-            self._prepare()
-        spaced = [" " + text if text else "" for text in texts]
-        by_b = self._pieces.encode(spaced)
-        by_a = [self.encoder.encode(text) if len(ids) else ids for text, ids in zip(spaced, by_b, strict=True)]
-        n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (by_a, by_b))
-        a_ids, b_ids = (np.concatenate([np.zeros(0, np.uint32), *side]).astype(np.int64) for side in (by_a, by_b))
-        a, b = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
-        a_bounds, b_bounds = np.concatenate([[0], np.cumsum(n_a)]), np.concatenate([[0], np.cumsum(n_b)])
-        a_cut = np.flatnonzero(shared_cuts(a, b, a_bounds[1:][n_a > 0] - 1))
-        b_cut = np.searchsorted(b, a[a_cut])
-        groups = np.searchsorted(a_cut, a_bounds)
+            if parts and None not in parts:
+                sizes, written, links = zip(*parts, strict=True)
+                n_a, n_b = divmod(sum(sizes), 1 << 32)
+                groups = b"".join(written)
+                yield n_a, n_b, groups.count(b";"), hashlib.sha256(groups[:-1]).hexdigest(), b"".join(links)
+            else:
+                yield 0, 0, 0, "", b""
+        for stretch in missing:
+            if len(stretch) > LONG_STRETCH:
+                del known[stretch]
+
+    def _align_stretches(self, stretches: list[str]) -> Iterator[tuple[int, bytes, bytes] | None]:
+        """Sizes (``a`` in the upper half), written groups and links; None if ``b`` does not spell the text."""
+        by_b = self._pieces.encode([s[1:] for s in stretches], num_threads=1)  # adds the space itself
+        data = [s.encode("utf-8", "replace") for s in stretches]
+        spell = self._b_tokens.__getitem__
+        if b"".join(map(spell, chain.from_iterable(by_b))) != b"".join(data):
+            data = [own if b"".join(map(spell, ids)) == own else b"" for own, ids in zip(data, by_b, strict=True)]
+            by_b = [ids if own else [] for own, ids in zip(data, by_b, strict=True)]
+        # Put together, stretches are cut like texts, unless white space at the end of one meets the next.
+        parts, together = [], []
+        for stretch, own in zip(stretches, data, strict=True):
+            if own:
+                together.append(stretch)
+                if stretch[-1].isspace():
+                    parts.append(self.encoder.encode("".join(together)))
+                    together = []
+        a_ids = np.concatenate([*parts, self.encoder.encode("".join(together))]).astype(np.int64)
+        b_ids = np.fromiter(chain.from_iterable(by_b), np.int64)
+        a, b = np.cumsum(self._a_sizes[a_ids]), np.cumsum(self._b_sizes[b_ids])
+        sizes = np.array([len(own) for own in data], np.int64)
+        a_bounds, b_bounds = (np.searchsorted(side, np.concatenate([[0], np.cumsum(sizes)]), side="right") for side in (a, b))
+        a_cut = np.flatnonzero(shared_cuts(a, b, a_bounds[1:][sizes > 0] - 1))
+        written = self._write(a_ids, b_ids, a_cut, np.searchsorted(b, a[a_cut])).tolist()
 
         ends = np.sort(np.concatenate([a, b]), kind="stable")  # merges two sorted runs
         ends = ends[np.diff(ends, prepend=0) > 0]  # between two neighbours lies the overlap of exactly one pair
-        linked = np.searchsorted(ends, np.concatenate([[0], a])[a_bounds], side="right")
-        return {
-            "n_a": n_a, "n_b": n_b, "n_groups": np.diff(groups), "n_links": np.diff(linked), "bounds": linked,
-            "groups_sha256": self._digests(a_ids, b_ids, a_cut, b_cut, a_bounds + b_bounds),
-            "a": a_ids[np.searchsorted(a, ends)], "b": b_ids[np.searchsorted(b, ends)],
-        }
-
-    def _digests(self, a_ids: np.ndarray, b_ids: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """Digest of every text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
+        pairs = np.stack([a_ids[np.searchsorted(a, ends)], b_ids[np.searchsorted(b, ends)]], axis=1).astype(self.id_type).tobytes()
+        linked = np.searchsorted(ends, np.concatenate([[0], a])[a_bounds], side="right") * 2 * self.id_type.itemsize
+        numbers, bounds, linked = (np.diff(a_bounds) << 32 | np.diff(b_bounds)).tolist(), (a_bounds + b_bounds).tolist(), linked.tolist()
+        for i, own in enumerate(data):
+            yield (numbers[i], b"".join(written[bounds[i] : bounds[i + 1]]), pairs[linked[i] : linked[i + 1]]) if own else None
+
+    def _write(self, a_ids: np.ndarray, b_ids: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray) -> np.ndarray:
+        """All ids with the mark behind each, group by group."""
         a_marks, b_marks = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
         a_marks[a_cut], b_marks[b_cut] = 1, 2
         a_group, b_group = np.cumsum(a_marks > 0) - (a_marks > 0), np.cumsum(b_marks > 0) - (b_marks > 0)
         order = np.empty(len(a_ids) + len(b_ids), np.int64)
         order[np.arange(len(a_ids)) + np.concatenate([[0], b_cut + 1])[a_group]] = 3 * a_ids + a_marks
         order[np.arange(len(b_ids)) + a_cut[b_group] + 1] = 3 * b_ids + b_marks
-        written = self._written[order].tolist()
-        return [hashlib.sha256(b"".join(written[i:j])[:-1]).hexdigest() if j > i else "" for i, j in zip(bounds[:-1], bounds[1:])]
+        return self._written[order]
 
 
 def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -162,25 +169,23 @@ def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return spread << np.uint64(32) | b.astype(np.uint64)
 
 
-def _pairs(batch: pa.RecordBatch, kinds: tuple[np.dtype, np.dtype]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all links of a batch, and the row each is in."""
-    a, b = (np.frombuffer(b"".join(batch.column(name).to_pylist()), kind) for name, kind in zip(("a", "b"), kinds, strict=True))
-    return pair_keys(a, b), np.repeat(np.arange(batch.num_rows), batch.column("n_links").to_numpy())
+def _links(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all links of a batch, and where those of each row begin."""
+    links = batch.column("links")
+    ids = np.frombuffer(b"".join(links.to_pylist()), id_type).reshape(-1, 2)
+    return pair_keys(ids[:, 0], ids[:, 1]), np.concatenate([[0], np.cumsum(batch.column("n_links").to_numpy())])
 
 
-def count_pairs(links: DataFrame, kinds: tuple[np.dtype, np.dtype], folder: str, bits: int) -> SortedTable:
+def count_pairs(rows: DataFrame, id_type: np.dtype, folder: str, bits: int) -> SortedTable:
     """In how many rows each pair of ids is linked, and whether no pair of its first id is in more."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            found, row = _pairs(batch, kinds)
-            order = np.lexsort((found, row))
-            found, row = found[order], row[order]
-            new = np.ones(len(found), bool)
-            new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-            found = found[new]
-            keys, counts = group_sums(np.concatenate([keys, found]), np.concatenate([counts, np.ones(len(found), np.int64)]))
+            found, bounds = _links(batch, id_type)
+            distinct = [np.unique(found[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct]), return_counts=True)
+            keys, counts = group_sums(np.concatenate([keys, found]), np.concatenate([counts, times]))
             if len(keys) > FLUSH_PAIRS:
                 yield packed(bucket_of(keys, bits), bits, {"keys": keys, "counts": counts})
                 keys, counts = keys[:0], counts[:0]
@@ -195,7 +200,7 @@ def count_pairs(links: DataFrame, kinds: tuple[np.dtype, np.dtype], folder: str,
         path = write_arrays(folder, f"pairs-{bucket}", {"key": keys, "count": counts, "best": (counts == most).astype(np.int8)})
         return pa.table({"bucket": pa.array([bucket], pa.int32()), "path": [path]})
 
-    sent = links.select("n_links", "a", "b").mapInArrow(send, "bucket int, keys binary, counts binary")
+    sent = rows.select("n_links", "links").mapInArrow(send, "bucket int, keys binary, counts binary")
     files = sent.groupBy("bucket").applyInArrow(merge, "bucket int, path string").collect()  # one row per bucket
     return SortedTable(bits, {f.bucket: f.path for f in files}, ("count", "best"))
 
@@ -213,33 +218,29 @@ def align_tokens(docs: DataFrame, rank_file: str, piece_model: str, id_col: str
     spark = docs.sparkSession
     folder = fresh_dir(spark, "token-alignment")
     aligner = Aligner(Path(rank_file).read_bytes(), Path(piece_model).read_bytes())
-    kinds = (np.min_scalar_type(len(aligner.encoder.ranks.splitlines())), np.min_scalar_type(SentencePieceProcessor(model_proto=aligner.model).get_piece_size()))
-    tool = shared_tool(spark, aligner)
-    id_type = docs.schema[id_col].dataType.simpleString()
-    numbers = ["n_a", "n_b", "n_groups", "n_links"]
+    id_type, tool = aligner.id_type, shared_tool(spark, aligner)
+    kept_id = docs.schema[id_col].dataType.simpleString()
 
     def align(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = tool().align(part.column(1).to_pylist())
-        links = [found[side].astype(kind) for side, kind in zip(("a", "b"), kinds, strict=True)]
-        cuts = list(zip(found["bounds"][:-1].tolist(), found["bounds"][1:].tolist(), strict=True))
-        columns = [part.column(0), *[pa.array(found[n], pa.int64()) for n in numbers], pa.array(found["groups_sha256"], pa.string())]
-        columns += [pa.array([side[i:j].tobytes() for i, j in cuts], pa.binary()) for side in links]
-        return pa.RecordBatch.from_arrays(columns, ["id", *numbers, "groups_sha256", "a", "b"])
-
-    schema = f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-    map_texts(docs, id_col, text_col, schema + ", a binary, b binary", align).write.parquet(f"{folder}/aligned")
+        n_a, n_b, n_groups, digests, links = zip(*tool().align(part.column(1).to_pylist()), strict=True)
+        n_links = [len(own) // (2 * id_type.itemsize) for own in links]
+        numbers = [pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups, n_links)]
+        return pa.RecordBatch.from_arrays([part.column(0), *numbers, pa.array(digests), pa.array(links, pa.binary())], names)
+
+    numbers = "n_a long, n_b long, n_groups long, n_links long"
+    names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"]
+    schema = f"id {kept_id}, {numbers}, groups_sha256 string, links binary"
+    map_texts(docs, id_col, text_col, schema, align).write.parquet(f"{folder}/aligned")
     aligned = spark.read.parquet(f"{folder}/aligned")
     bits = bucket_bits(int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    table = shared_tool(spark, count_pairs(aligned, kinds, f"{folder}/pairs", bits))
+    table = shared_tool(spark, count_pairs(aligned, id_type, f"{folder}/pairs", bits))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, row = _pairs(batch, kinds)
+            keys, bounds = _links(batch, id_type)
             _, count, best = table().find(keys)
-            sums = [np.zeros(batch.num_rows, np.int64) for _ in range(2)]
-            for own, values in zip(sums, (best, count), strict=True):
-                np.add.at(own, row, values)
-            columns = [batch.column(name) for name in ("id", *numbers)] + [pa.array(s, pa.int64()) for s in sums] + [batch.column("groups_sha256")]
-            yield pa.RecordBatch.from_arrays(columns, [id_col, *numbers, "n_best", "count_sum", "groups_sha256"])
+            sums = [np.diff(np.concatenate([[0], np.cumsum(values)])[bounds]) for values in (best, count)]
+            columns = [*batch.columns[:5], *map(pa.array, sums), batch.column("groups_sha256")]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, *names[1:5], "n_best", "count_sum", "groups_sha256"])
 
-    return aligned.mapInArrow(total, f"`{id_col}` {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    return aligned.mapInArrow(total, f"`{id_col}` {kept_id}, {numbers}, n_best long, count_sum long, groups_sha256 string")

@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from sluice.llm.arrays import SortedTable, bucket_bits, bucket_of, group_sums, packed, unpacked, write_arrays
 from sluice.llm.byte_bpe import RankedEncoder
-from sluice.llm.rows import map_texts, shared_tool
+from sluice.llm.rows import map_texts, shared_tool, sliced
 from sluice.session import fresh_dir
 
 FLUSH_PAIRS = 2_000_000
@@ -181,7 +181,7 @@ def count_pairs(rows: DataFrame, id_type: np.dtype, folder: str, bits: int) -> S
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in chain.from_iterable(sliced(batch, 1) for batch in batches):
             found, bounds = _links(batch, id_type)
             distinct = [np.unique(found[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
             found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct]), return_counts=True)
@@ -236,7 +236,7 @@ def align_tokens(docs: DataFrame, rank_file: str, piece_model: str, id_col: str
     table = shared_tool(spark, count_pairs(aligned, id_type, f"{folder}/pairs", bits))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(sliced(batch, 6) for batch in batches):
             keys, bounds = _links(batch, id_type)
             _, count, best = table().find(keys)
             sums = [np.diff(np.concatenate([[0], np.cumsum(values)])[bounds]) for values in (best, count)]

@@ -9,8 +9,10 @@ belong to none. Regions are then joined one by one: distances to a pivot link mo
 documents at once, and only those left outside are pivots in turn. A region too large for
 one task is cut into parts that all hold the pivot. If that leaves documents outside, the
 region is split into smaller ones, as before but with its common shingles last in the order,
-so a passage that many documents share no longer holds them together. This repeats until
-regions fit; one that does not shrink is joined part by part.
+so a passage that many documents share no longer holds them together. The smaller document of
+a pair then looks at fewer shingles, as all its partners are at least as large. This repeats
+until regions fit. Of one that does not shrink, the documents that may still have links visit
+all parts.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import bucket_bits
@@ -33,6 +35,7 @@ from sluice.session import fresh_dir
 SHINGLE = 5
 PERCENT = 80
 PART_SHINGLES = 250_000
+BROADCAST_REGIONS = 200_000  # large ones, at under 100 bytes each
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +66,15 @@ def surplus(sizes: np.ndarray) -> np.ndarray:
     return sizes // 10 + 1
 
 
-def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
+def prefix_sizes(sizes: np.ndarray, percent: int, smaller: bool = False) -> np.ndarray:
     """How many low shingles to look at.
 
-    Of ``n`` shingles a partner lacks at most ``n - ceil(percent * n / 100)``. Looking at
-    ``k`` more on both sides, two partners have at least ``k`` of those looked at in common.
+    Of ``n`` shingles a partner lacks at most ``n - ceil(percent * n / 100)``, and fewer if it is
+    no ``smaller`` one. Looking at ``k`` more on both sides, two partners have at least ``k`` of
+    those looked at in common.
     """
-    return np.minimum(sizes, sizes - -(-percent * sizes // 100) + surplus(sizes))
+    common = -(-2 * percent * sizes // (100 + percent)) if smaller else -(-percent * sizes // 100)
+    return np.minimum(sizes, sizes - common + surplus(sizes))
 
 
 def _segments(sizes: np.ndarray) -> np.ndarray:
@@ -77,19 +82,19 @@ def _segments(sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def low_shingles(shingles: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    taken = prefix_sizes(np.diff(starts), percent)
+def low_shingles(shingles: np.ndarray, starts: np.ndarray, percent: int, smaller: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    taken = prefix_sizes(np.diff(starts), percent, smaller)
     return shingles[np.repeat(starts[:-1], taken) + _segments(taken)], np.repeat(np.arange(len(taken)), taken)
 
 
-def regions(owner: np.ndarray, pivot: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def regions(owner: np.ndarray, pivot: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(text, pivot)`` for every region a text must enter, given the pivots its low shingles name.
 
-    The smallest partner still shares ``need`` of them. With fewer there is none. If
+    The smallest of its ``partners`` still shares ``need`` of them. With fewer there is none. If
     both partners leave out regions that fewer than half of ``need`` name in all, at
     least one region remains that both enter.
     """
-    need = surplus(-(-percent * sizes // 100))
+    need = surplus(partners)
     order = np.lexsort((pivot, owner))
     owner, pivot = owner[order], pivot[order]
     new = np.ones(len(owner), bool)
@@ -99,7 +104,7 @@ def regions(owner: np.ndarray, pivot: np.ndarray, sizes: np.ndarray, percent: in
     owner, pivot = owner[first], pivot[first]
     order = np.lexsort((votes, owner))
     owner, pivot, votes = owner[order], pivot[order], votes[order]
-    total = np.bincount(owner, votes, minlength=len(sizes))
+    total = np.bincount(owner, votes, minlength=len(partners))
     upto = np.cumsum(votes) - (np.cumsum(total) - total)[owner]
     entered = (total >= need)[owner] & (upto > ((need - 1) // 2)[owner])
     return owner[entered], pivot[entered]
@@ -147,10 +152,11 @@ def common_shingles(part: pa.Table) -> pa.Table:
 
 
 def split_regions(large: DataFrame, percent: int) -> DataFrame:
-    """New regions for the documents of large ones: ``(region, id, within)``, ``within`` being the new region.
+    """New regions for the documents of large ones: ``(region, id, within, smaller)``, ``within`` being the new region.
 
     ``large`` has ``region``, ``parts``, ``id`` and ``shingles``. One part of a region tells which
     shingles are common. Any order of shingles gives right regions; this one gives small ones.
+    A document enters as the ``smaller`` of a pair, as the larger, or as both.
     """
     own_part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     dealt = large.select("region", "parts", own_part.alias("part"), "id", "shingles")
@@ -172,25 +178,33 @@ def split_regions(large: DataFrame, percent: int) -> DataFrame:
             at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
             rank = np.where(common[at] == shingles, counts[at], np.uint64(0))
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        keys, owner = low_shingles(shingles[np.lexsort((shingles, rank, owner))], starts, percent)
-        return pa.table({
-            "region": pa.array(np.full(len(keys), part.column("region")[0].as_py(), np.int64)), "id": ids[owner],
-            "size": sizes[owner], "key": keys.view(np.int64),
-        })
-
-    keys = dealt.unionByName(tables).repartition("region", "part").groupBy("region", "part").applyInArrow(low, "region long, id long, size long, key long")
-    pivots = keys.groupBy("region", "key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    named = keys.join(pivots, ["region", "key"]).groupBy("region", "id", "size").agg(F.collect_list("pivot").alias("pivots"))
+        ordered = shingles[np.lexsort((shingles, rank, owner))]
+        roles = []
+        for smaller, partners in ((True, sizes), (False, -(-percent * sizes // 100))):
+            keys, owner = low_shingles(ordered, starts, percent, smaller)
+            region = np.full(len(keys), part.column("region")[0].as_py(), np.int64)
+            roles.append(pa.table({
+                "region": region, "id": ids[owner], "smaller": pa.array([smaller] * len(keys), pa.bool_()),
+                "partners": partners[owner], "key": keys.view(np.int64),
+            }))
+        return pa.concat_tables(roles)
+
+    keys = dealt.unionByName(tables).repartition("region", "part").groupBy("region", "part").applyInArrow(
+        low, "region long, id long, smaller boolean, partners long, key long")
+    pivots = keys.groupBy("region", "key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"), F.max("smaller").alias("any"))
+    pivots = pivots.filter("any and last > pivot").drop("last", "any")
+    named = keys.join(pivots, ["region", "key"]).groupBy("region", "id", "smaller", "partners").agg(F.collect_list("pivot").alias("pivots"))
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(3)
+            lists = batch.column("pivots")
             owner = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-            text, pivot = regions(owner, lists.flatten().to_numpy(), batch.column(2).to_numpy(), percent)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(pivot)], ["region", "id", "pivot"])
+            text, pivot = regions(owner, lists.flatten().to_numpy(), batch.column("partners").to_numpy())
+            kept = [batch.column(name).take(pa.array(text)) for name in ("region", "id", "smaller")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(pivot)], ["region", "id", "smaller", "pivot"])
 
-    entered = named.mapInArrow(enter, "region long, id long, pivot long")
-    return entered.select("region", "id", F.xxhash64("region", "pivot").alias("within"))
+    entered = named.mapInArrow(enter, "region long, id long, smaller boolean, pivot long")
+    return entered.groupBy("region", "id", F.xxhash64("region", "pivot").alias("within")).agg(F.max("smaller").alias("smaller"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -223,7 +237,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 sizes = np.diff(starts)
                 keys, owner = low_shingles(shingles, starts, percent)
                 hit, pivot, _ = pivots().find(keys)
-                text, region = regions(owner[hit], pivot[hit], sizes, percent)
+                text, region = regions(owner[hit], pivot[hit], -(-percent * sizes // 100))
                 copies: dict[int, int] = {}
                 if len(equal) > 200_000:
                     equal.clear()
@@ -257,44 +271,55 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             return part.slice(0, 0).select(["region", "id"]).append_column("least", pa.array([], pa.int64())).append_column("outside", pa.array([], pa.bool_()))
         least = join_region(ids, np.frombuffer(b"".join(sets), np.uint64), starts, guests, percent)
         pivot = part.column("pivot")[0].as_py()
-        outside = least != least[np.flatnonzero(ids == pivot)[0]] if pivot in ids else np.ones(len(ids), bool)
+        outside = np.zeros(len(ids), bool) if pivot is None else least != least[np.flatnonzero(ids == pivot)[0]]
         return pa.table({"region": part.column("region"), "id": ids, "least": least, "outside": outside})
 
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    own_part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    columns = ["region", "part", "other", "pivot", "id", "shingles", "guest"]
+    def one_of(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+
+    def each_of(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    def tasks(rows: DataFrame, part: Column, other: Column = F.lit(-1), guest: bool = False) -> DataFrame:
+        return rows.withColumn("part", part).withColumn("other", other).withColumn("guest", F.lit(guest)).select(
+            "region", "part", "other", "pivot", "id", "shingles", "guest")
+
     schema = "region long, id long, least long, outside boolean"
     # ``open``: may have links that are not known yet. ``before``: documents of the region this one was split from.
     members = assigned.filter("region is not null").select(
-        "region", "id", "n_shingles", "shingles", F.lit(True).alias("open"), F.lit(None).cast("long").alias("before")
+        "region", "id", "n_shingles", "shingles", F.lit(True).alias("open"), F.lit(True).alias("smaller"), F.lit(None).cast("long").alias("before")
     )
     found = []
     while True:
         step = len(found)
-        spread = members.groupBy("region").agg(
+        members.groupBy("region").agg(
             F.count("*").alias("n"), F.min("id").alias("pivot"), F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"),
-            F.max("open").alias("any_open"), F.max("before").alias("was"),
-        ).filter("n > 1 and any_open").withColumn("stuck", F.expr("parts > 1 and coalesce(2 * n > was, false)")).drop("any_open", "was")
-        sized = members.join(spread, "region")
-        fresh = sized.filter("not stuck").withColumn("other", F.lit(-1)).withColumn("guest", F.lit(False))
-        parts = fresh.filter("id <> pivot or parts = 1").withColumn("part", own_part).select(columns)
-        shared_pivots = fresh.filter("id = pivot and parts > 1").withColumn("part", everywhere).select(columns)
-        # Where splitting does not help, the open documents of each part meet every part in a task of its own.
-        stuck = sized.filter("stuck")
-        hosts = stuck.withColumn("part", own_part).withColumn("other", everywhere).withColumn("guest", F.lit(False)).select(columns)
-        guests = stuck.filter("open").withColumn("other", own_part).withColumn("part", everywhere).withColumn("guest", F.lit(True)).select(columns)
-        tasks = parts.unionByName(shared_pivots).unionByName(hosts).unionByName(guests)
-        # Dealt out by part: left to itself, Spark would keep a whole region in the task that joined it.
-        tasks.repartition("region", "part", "other").groupBy("region", "part", "other").applyInArrow(join, schema).write.parquet(f"{folder}/links-{step}")
+            F.ceil(F.sum(F.when(F.col("open"), F.col("n_shingles"))) / PART_SHINGLES).cast("int").alias("open_parts"),
+            F.max("smaller").alias("any_smaller"), F.max("before").alias("was"),
+        ).filter("parts > 1").withColumn("stuck", F.expr("coalesce(2 * n > was, false)")).drop("was").write.parquet(f"{folder}/large-{step}")
+        large = spark.read.parquet(f"{folder}/large-{step}")
+        if large.count() <= BROADCAST_REGIONS:
+            large = F.broadcast(large)
+        small = members.join(large, "region", "left_anti").withColumn("pivot", F.lit(None).cast("long"))
+        sized = members.join(large.filter("any_smaller and open_parts > 0"), "region")
+        fresh, stuck = sized.filter("not stuck"), sized.filter("stuck").withColumn("pivot", F.lit(None).cast("long"))
+        dealt = [
+            tasks(small, F.lit(0)),
+            tasks(fresh.filter("id <> pivot"), one_of("parts")), tasks(fresh.filter("id = pivot"), each_of("parts")),
+            # Where splitting does not help, the open documents visit every part, as many at a time as fit one task.
+            tasks(stuck, one_of("parts"), each_of("open_parts")), tasks(stuck.filter("open"), each_of("parts"), one_of("open_parts"), guest=True),
+        ]
+        dealt = reduce(DataFrame.unionByName, dealt).repartition("region", "part", "other")
+        dealt.groupBy("region", "part", "other").applyInArrow(join, schema).write.parquet(f"{folder}/links-{step}")
         found.append(spark.read.parquet(f"{folder}/links-{step}"))
 
-        outside = found[-1].filter("outside").join(spread.filter("parts > 1 and not stuck").select("region"), "region").select("region", "id").distinct()
+        outside = found[-1].filter("outside").select("region", "id").distinct()
         if outside.isEmpty():
             break
-        large = sized.filter("parts > 1 and not stuck").join(outside.select("region").distinct(), "region", "left_semi")
-        flagged = large.drop("open", "before").join(outside.withColumn("open", F.lit(True)), ["region", "id"], "left")
-        split_regions(large, percent).join(flagged, ["region", "id"]).select(
-            F.col("within").alias("region"), "id", "n_shingles", "shingles", F.coalesce("open", F.lit(False)).alias("open"), F.col("n").alias("before")
+        split = fresh.join(outside.select("region").distinct(), "region", "left_semi")
+        flagged = split.drop("open", "smaller", "before").join(outside.withColumn("open", F.lit(True)), ["region", "id"], "left")
+        split_regions(split, percent).join(flagged, ["region", "id"]).select(
+            F.col("within").alias("region"), "id", "n_shingles", "shingles", F.coalesce("open", F.lit(False)).alias("open"), "smaller", F.col("n").alias("before")
         ).write.parquet(f"{folder}/regions-{step}")
         members = spark.read.parquet(f"{folder}/regions-{step}")
 

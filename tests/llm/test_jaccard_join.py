@@ -81,6 +81,25 @@ def test_a_passage_shared_by_many_documents(make_docs, monkeypatch, share):
     assert held and (share > 80 or held[0][0] > 50 and held[0][1] <= 2)
 
 
+def test_data_grows_in_proportion_where_nearly_near_copies_abound(spark, make_docs, monkeypatch, tmp_path):
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 2000)
+    base, compared = [f"p{i}" for i in range(90)], []
+    for n in (100, 400):
+        rnd = random.Random(n)
+        texts = []
+        for _ in range(n):  # three words changed in the middle of the base, so most pairs share 70 % of their shingles
+            words = list(base)
+            for at in (20, 45, 70):
+                words[at + rnd.randrange(-8, 9)] = f"w{rnd.randrange(10**6)}"
+            texts.append(" ".join(words))
+        folder = str(tmp_path / str(n))
+        monkeypatch.setattr(jaccard_join, "fresh_dir", lambda spark, name, folder=folder: folder)
+        rows = jaccard_join.similar_documents(make_docs(texts)).collect()
+        assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(plain_components(texts)[0]))
+        compared.append(sum(spark.read.parquet(str(p)).count() for p in (tmp_path / str(n)).glob("links-*")))
+    assert compared[1] < 5 * compared[0]  # documents sent to all tasks together, for four times as many
+
+
 def test_empty_table(make_docs):
     assert jaccard_join.similar_documents(make_docs([])).count() == 0
 

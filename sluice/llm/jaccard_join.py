@@ -298,10 +298,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             F.max("smaller").alias("any_smaller"), F.max("before").alias("was"),
         ).filter("parts > 1").withColumn("stuck", F.expr("coalesce(2 * n > was, false)")).drop("was").write.parquet(f"{folder}/large-{step}")
         large = spark.read.parquet(f"{folder}/large-{step}")
-        if large.count() <= BROADCAST_REGIONS:
-            large = F.broadcast(large)
-        small = members.join(large, "region", "left_anti").withColumn("pivot", F.lit(None).cast("long"))
-        sized = members.join(large.filter("any_smaller and open_parts > 0"), "region")
+        held = F.broadcast if large.count() <= BROADCAST_REGIONS else (lambda regions: regions)
+        small = members.join(held(large), "region", "left_anti").withColumn("pivot", F.lit(None).cast("long"))
+        sized = members.join(held(large.filter("any_smaller and open_parts > 0")), "region")
         fresh, stuck = sized.filter("not stuck"), sized.filter("stuck").withColumn("pivot", F.lit(None).cast("long"))
         dealt = [
             tasks(small, F.lit(0)),
@@ -316,7 +315,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         outside = found[-1].filter("outside").select("region", "id").distinct()
         if outside.isEmpty():
             break
-        split = fresh.join(outside.select("region").distinct(), "region", "left_semi")
+        # The few regions are looked up first: joined to the documents, they would have all of those shuffled.
+        split = members.join(held(large.join(outside.select("region").distinct(), "region", "left_semi")), "region")
         flagged = split.drop("open", "smaller", "before").join(outside.withColumn("open", F.lit(True)), ["region", "id"], "left")
         split_regions(split, percent).join(flagged, ["region", "id"]).select(
             F.col("within").alias("region"), "id", "n_shingles", "shingles", F.coalesce("open", F.lit(False)).alias("open"), "smaller", F.col("n").alias("before")

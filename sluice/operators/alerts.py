@@ -71,6 +71,24 @@ def toggle_alerts(
     return _alerts(armed, key, time_col, hold_ms, clock_end)
 
 
+def toggle_state(df: DataFrame, key: str, order: list[str], level: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """One or two rows per key that stand for all its rows so far: followed by later rows,
+    they give the same further alerts under the toggle rule.
+
+    An odd number of rises is one row, which as a first row is a rise, at the time of the
+    last one. An even number is a rise that the next one cancels at once.
+    """
+    time_col, rest = order
+    changes = _with_changes(df, key, order, level, chunk_ms)
+    at = F.struct(*order)
+    seen = changes.groupBy(key).agg(
+        F.count_if("is_rise").alias("__rises"), F.max(F.when(F.col("is_rise"), at)).alias("__at"), F.max_by(level, at).alias(level))
+    lower = F.when(F.col("__rises") % 2 == 0, F.array(F.lit(1), F.lit(0))).otherwise(F.array(F.lit(0)))
+    return seen.withColumn("__lower", F.explode(lower)).select(
+        key, F.col(f"__at.{time_col}").alias(time_col), (F.col(f"__at.{rest}") - F.col("__lower")).alias(rest),
+        (F.col(level) - F.col("__lower")).alias(level))
+
+
 def no_drop_alerts(
     df: DataFrame, key: str, order: list[str], level: str, *, hold_ms: int, clock_end: Column,
     chunk_ms: int = DEFAULT_CHUNK_MS,

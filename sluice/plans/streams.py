@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import alerts, cdc
+from sluice.operators import cdc
 from sluice.operators.routing import parity_tag
 from sluice.plans.cdc import TARGET_COLUMNS, replicate_orders
-from sluice.plans.lines import PARSED_CODE_TIMES_SQL, PARSED_WATER_LEVELS_SQL
-from sluice.plans.sequences import ARRIVAL_CHUNK_US, OUTPUT_COLUMNS
-from sluice.plans.user_code import median_and_spread_per_window
+from sluice.plans.lines import PARSED_CODE_TIMES_SQL, PARSED_TSV_RECORDS_SQL, PARSED_WATER_LEVELS_SQL
+from sluice.plans.sequences import OUTPUT_COLUMNS
+from sluice.plans.user_code import STATISTICS_SCHEMA, median_and_spread_per_window
 from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, read_table, stream_table_file
-from sluice.streaming import jobs, stateful
+from sluice.streaming import jobs, live, stateful
 from sluice.streaming.runner import run, start, until_timers_fired
 
 
@@ -118,11 +118,19 @@ def streaming_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_window_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """User window code on a live reading stream: rows that arrive on time are kept as they
-    come, and the code runs over whole windows of what has arrived."""
-    out, ck = fresh_dir(spark, "on-time-readings"), fresh_dir(spark, "on-time-readings-ck")
-    jobs.tag_late_per_batch(_readings(spark, folder), out, ck, keep_on_time=True)
-    return median_and_spread_per_window(jobs.batch_outputs(spark, out, "on_time", SCHEMAS["readings"]))
+    """User window code on a live reading stream: it runs once on each window, when that closes,
+    and at the end on those still open. Late rows are left out."""
+    out, ck = fresh_dir(spark, "window-results"), fresh_dir(spark, "window-results-ck")
+    live.apply_to_closed_windows(_readings(spark, folder), median_and_spread_per_window, out, ck)
+    return live.window_results(spark, out, median_and_spread_per_window, STATISTICS_SCHEMA)
+
+
+def revised_window_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Live sensor records averaged per 5-second window: a result when the window closes, and a
+    revised one for each late record within 15 seconds' grace."""
+    out, ck = fresh_dir(spark, "revised-averages"), fresh_dir(spark, "revised-averages-ck")
+    live.publish_revised_averages(stream_table_file(spark, folder, "record_lines"), out, ck)
+    return live.revised_averages(spark, out)
 
 
 def streaming_window_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,22 +151,13 @@ def code_summaries(spark: SparkSession, out: str) -> DataFrame:
 def live_water_level_monitoring(spark: SparkSession, folder: str) -> DataFrame:
     """One live water-level stream feeding window sums (``main``) and rise alerts (``side``)."""
     out, ck = fresh_dir(spark, "level-monitoring"), fresh_dir(spark, "level-monitoring-ck")
-    jobs.monitor_levels(stream_table_file(spark, folder, "water_lines"), out, ck)
+    live.monitor_levels(stream_table_file(spark, folder, "water_lines"), out, ck)
     return level_sums_and_alerts(spark, out)
 
 
-def level_sums_and_alerts(spark: SparkSession, out: str, hold_ms: int = 10000) -> DataFrame:
+def level_sums_and_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Sums and alerts as of the latest line that ``monitor_levels`` has taken in."""
-    parts = jobs.batch_outputs(spark, out, "sums", jobs.LEVEL_SUM_PARTS)
-    sums = parts.groupBy("sensor_id", "window_start", "window_end").agg(
-        F.sum("level_sum").alias("level_sum"), F.min("first")["ts_ms"].alias("first_ts"))
-    clock = F.unix_micros("received_at").alias("clock_us")
-    levels = jobs.batch_outputs(spark, out, "levels", jobs.LEVELS).select("seq", "sensor_id", "level", clock)
-    bad = jobs.batch_outputs(spark, out, "quarantine", jobs.BAD_LINES).select(clock)
-    now = levels.select("clock_us").unionByName(bad).select(F.max("clock_us")).scalar()
-    raised = alerts.toggle_alerts(levels, "sensor_id", ["clock_us", "seq"], "level", hold_ms=hold_ms * 1000,
-                                  clock_end=now, chunk_ms=ARRIVAL_CHUNK_US)
-    raised = raised.select("sensor_id", *[F.timestamp_micros(c).alias(c) for c in ("armed_at", "fired_at")])
+    sums, raised = live.sums_and_alerts(spark, out)
     return sums.withColumn("output", F.lit("main")).unionByName(
         raised.withColumn("output", F.lit("side")), allowMissingColumns=True).select(*OUTPUT_COLUMNS)
 
@@ -260,3 +259,21 @@ UNION ALL
 SELECT 'side', sensor_id, NULL, NULL, NULL, NULL, armed_at, fired_at FROM rises
 WHERE n % 2 = 1 AND (next_rise IS NULL OR next_rise >= fired_at) AND fired_at <= (SELECT max(received_at) FROM water_lines)
 """
+
+REVISED_WINDOW_AVERAGES_SQL = """
+WITH typed AS (""" + PARSED_TSV_RECORDS_SQL + """),
+w AS (
+  SELECT *, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS window_start, max(ts_ms) OVER (
+           ORDER BY received_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3001 AS wm
+  FROM typed),
+kept AS (
+  SELECT *, coalesce(window_start + 4999 <= wm, false)::INT AS late FROM w
+  WHERE NOT coalesce(window_start + 19999 <= wm, false)),
+story AS (
+  SELECT *, sum(late) OVER s - (min(late) OVER (PARTITION BY sensor_id, window_start)) AS revision,
+         count(*) OVER s AS n, sum(temperature) OVER s AS total
+  FROM kept WINDOW s AS (PARTITION BY sensor_id, window_start ORDER BY received_at, seq))
+SELECT sensor_id, window_start, window_start + 5000 AS window_end, revision::BIGINT AS revision, max(n) AS row_count,
+       arg_max(total, n) / max(n) AS avg_temperature, arg_max(seq, n) AS last_seq
+FROM story GROUP BY sensor_id, window_start, revision
+"""

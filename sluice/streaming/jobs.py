@@ -173,9 +173,8 @@ def batch_outputs(spark: SparkSession, out: str, label: str, schema: str) -> Dat
 
 
 def tag_late_per_batch(readings: DataFrame, out: str, checkpoint: str, *, delay_ms: int = 3000, size_ms: int = 5000,
-                       keep_on_time: bool = False, every_ms: int | None = None) -> StreamingQuery:
-    """Write rows whose window had closed when they arrived, unchanged, as output
-    ``late``, and the others as ``on_time`` if they are to be kept.
+                       every_ms: int | None = None) -> StreamingQuery:
+    """Write rows whose window had closed when they arrived, unchanged, as output ``late``.
 
     A row meets the watermark of every row that arrived before it: the largest
     event time of earlier micro-batches, combined with the running maximum in
@@ -187,8 +186,7 @@ def tag_late_per_batch(readings: DataFrame, out: str, checkpoint: str, *, delay_
     def outputs(batch: DataFrame, earlier: int | None) -> dict[str, DataFrame]:
         marked = wm.with_watermark(batch, list(ARRIVAL), "ts_ms", delay_ms, carried_max=earlier)
         tagged = wm.tag_late(marked, "ts_ms", size_ms).drop("watermark")
-        found = {"late": tagged.where("is_late").drop("is_late")}
-        return found | ({"on_time": tagged.where("NOT is_late").drop("is_late")} if keep_on_time else {})
+        return {"late": tagged.where("is_late").drop("is_late")}
 
     return per_batch_outputs(readings, "ts_ms", outputs, out, checkpoint, every_ms=every_ms)
 
@@ -211,31 +209,6 @@ def _split(parsed: DataFrame, time_col: str) -> DataFrame:
     return parsed.withColumn("event_ms", F.when(F.col("reason").isNull(), F.col(time_col)))
 
 
-LEVEL_SUM_PARTS = "sensor_id string, window_start bigint, window_end bigint, level_sum bigint, first struct<received_at:timestamp,seq:bigint,ts_ms:bigint>"
-LEVELS = "seq bigint, received_at timestamp, sensor_id string, level int"
-BAD_LINES = "seq bigint, received_at timestamp, line string, reason string"
-
-
-def monitor_levels(lines: DataFrame, out: str, checkpoint: str, *, delay_ms: int = 2000, size_ms: int = 5000,
-                   every_ms: int | None = None) -> StreamingQuery:
-    """One live water-level feed to three outputs: ``sums`` (what each micro-batch adds to
-    a sensor's windows, late rows left out), ``levels`` (all typed rows, for alerts) and
-    ``quarantine``."""
-
-    def outputs(batch: DataFrame, earlier: int | None) -> dict[str, DataFrame]:
-        good = F.col("reason").isNull()
-        marked = wm.with_watermark(batch, list(LINE_ARRIVAL), "event_ms", delay_ms, carried_max=earlier)
-        on_time = wm.tag_late(marked, "event_ms", size_ms).where(good & ~F.col("is_late"))
-        sums = windows.assign_window(on_time, "ts_ms", size_ms).groupBy("sensor_id", "window_start", "window_end").agg(
-            F.sum(F.col("level").cast("bigint")).alias("level_sum"),
-            F.min(F.struct("received_at", "seq", "ts_ms")).alias("first"))
-        return {"sums": sums, "levels": batch.where(good).select("seq", "received_at", "sensor_id", "level"),
-                "quarantine": batch.where(~good).select("seq", "received_at", "line", "reason")}
-
-    return per_batch_outputs(_split(ingest.parse_water_levels(lines), "ts_ms"), "event_ms", outputs, out, checkpoint,
-                             every_ms=every_ms)
-
-
 WINDOW_COUNTS = "code string, window_start bigint, window_end bigint, row_count bigint, first_time_ms bigint, last_time_ms bigint"
 
 

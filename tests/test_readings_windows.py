@@ -37,15 +37,27 @@ def test_job_matches_reference_sql(spark, request, folder, job, sql, key):
 
 # The twelve out-of-order readings of the late-data example: one sensor,
 # 5 s windows, 3 s delay, arriving one per second.
-LATE_TEMPS = [20, 20, 22, 23, 22, 22, 25, 22, 22, 22, 25, 22]
-LATE_TIMES = [0, 4000, 6800, 4900, 8001, 8100, 4950, 8200, 10001, 15001, 4988, 15120]
+LATE_READINGS = [
+    ("sensor01", 20.0, 0),
+    ("sensor01", 20.0, 4000),
+    ("sensor01", 22.0, 6800),
+    ("sensor01", 23.0, 4900),
+    ("sensor01", 22.0, 8001),
+    ("sensor01", 22.0, 8100),
+    ("sensor01", 25.0, 4950),
+    ("sensor01", 22.0, 8200),
+    ("sensor01", 22.0, 10001),
+    ("sensor01", 22.0, 15001),
+    ("sensor01", 25.0, 4988),
+    ("sensor01", 22.0, 15120),
+]
 
 
 def _late_example(spark):
     base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = [
-        (i + 1, "sensor01", t, float(v), None, base + dt.timedelta(seconds=i))
-        for i, (v, t) in enumerate(zip(LATE_TEMPS, LATE_TIMES))
+        (i + 1, sensor, t, temperature, None, base + dt.timedelta(seconds=i))
+        for i, (sensor, temperature, t) in enumerate(LATE_READINGS)
     ]
     return spark.createDataFrame(rows, "seq bigint, sensor_id string, ts_ms bigint, temperature double, level int, arrived_at timestamp")
 

@@ -12,8 +12,9 @@ from sluice.plans import cdc as C
 from sluice.plans import lines as L
 from sluice.plans import readings as R
 from sluice.plans import streams as S
+from sluice.plans.user_code import STATISTICS_SCHEMA, median_and_spread_per_window
 from sluice.sources.tables import SCHEMAS, read_table, stream_table
-from sluice.streaming import jobs, stateful
+from sluice.streaming import jobs, live, stateful
 from tests.helpers import assert_matches_sql
 
 
@@ -104,18 +105,28 @@ def test_late_stream_equals_batch_over_arrival_ordered_batches(spark, sf0001, tm
     assert _same(got, R.late_side_output(spark, sf0001))
 
 
-@pytest.mark.parametrize("table, order, live, read, sql", [
-    ("water_lines", ["received_at", "seq"], jobs.monitor_levels, S.level_sums_and_alerts, S.LIVE_LEVEL_SUMS_AND_ALERTS_SQL),
+def apply_statistics(readings, out, ck):
+    return live.apply_to_closed_windows(readings, median_and_spread_per_window, out, ck)
+
+
+def read_statistics(spark, out):
+    return live.window_results(spark, out, median_and_spread_per_window, STATISTICS_SCHEMA)
+
+
+@pytest.mark.parametrize("table, order, job, read, sql", [
+    ("water_lines", ["received_at", "seq"], live.monitor_levels, S.level_sums_and_alerts, S.LIVE_LEVEL_SUMS_AND_ALERTS_SQL),
+    ("record_lines", ["received_at", "seq"], live.publish_revised_averages, live.revised_averages, S.REVISED_WINDOW_AVERAGES_SQL),
+    ("readings", ["arrived_at", "seq"], apply_statistics, read_statistics, R.ON_TIME_WINDOW_STATS_SQL),
     ("code_lines", ["received_at", "seq"], jobs.summarize_codes, S.code_summaries, S.LIVE_CODE_SUMMARIES_SQL),
 ])
-def test_live_jobs_do_not_depend_on_cuts_or_stops(spark, odd, tmp_path, table, order, live, read, sql):
+def test_live_jobs_do_not_depend_on_cuts_or_stops(spark, odd, tmp_path, table, order, job, read, sql):
     files = _slices(spark, read_table(spark, odd, table), str(tmp_path / "all"), table, order, 4)
     src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
     os.makedirs(src)
     for i, f in enumerate(files):
         os.link(f, os.path.join(src, os.path.basename(f)))
         if i in (0, 3):
-            live(stream_table(spark, src, table, max_files_per_trigger=1), out, ck)
+            job(stream_table(spark, src, table, max_files_per_trigger=1), out, ck)
     assert_matches_sql(read(spark, out), odd, sql)
 
 

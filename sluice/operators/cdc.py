@@ -100,12 +100,24 @@ def latest_per_key(eff: DataFrame, value_cols: list[str]) -> DataFrame:
     return eff.groupBy("id").agg(last.alias("last")).select("id", "last.*")
 
 
+BEFORE_ALL = 1 << 62  # taken off a log position, puts it before the snapshot's
+
+
+def kept_images(eff: DataFrame) -> DataFrame:
+    """Effects on a target to which source deletes are not applied.
+
+    A delete leaves the key its last image. Its own before image only counts for a key that
+    nothing else tells of, so it takes a position before the snapshot."""
+    gone = F.col("kind") == DELETE
+    known = eff.where(~gone | F.col("id").isNotNull())
+    return known.withColumns({"file": F.when(gone, "").otherwise(F.col("file")),
+                              "pos": F.when(gone, F.col("pos") - F.lit(BEFORE_ALL)).otherwise(F.col("pos"))})
+
+
 def upsert_state(feed: DataFrame) -> DataFrame:
-    """Latest image per key with source deletes not applied: deletes leave a
-    key's last image; a key-changing update leaves the old key its before
-    image. Columns id, product_name, create_time (ms) and the position."""
-    eff = effects(feed).where(F.col("kind") != DELETE)
-    return latest_per_key(eff, ["product_name", "create_time", *POSITION])
+    """Latest image per key ever seen, source deletes not applied; a key-changing update
+    leaves the old key its before image. Columns id, product_name, create_time (ms) and the position."""
+    return latest_per_key(kept_images(effects(feed)), ["product_name", "create_time", *POSITION])
 
 
 def delete_sign_state(feed: DataFrame) -> DataFrame:

@@ -114,9 +114,8 @@ def stale_warehouse_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_load_rows(feed: DataFrame) -> DataFrame:
-    """Load rows for a target without deletes: every set or moved-from image."""
-    eff = cdc.effects(feed).where(F.col("kind") != cdc.DELETE)
-    return cdc.as_typed_target(eff).withColumn("delete_sign", F.lit(0))
+    """Load rows for a target to which source deletes are not applied."""
+    return cdc.as_typed_target(cdc.kept_images(cdc.effects(feed))).withColumn("delete_sign", F.lit(0))
 
 
 def delete_sign_load_rows(feed: DataFrame) -> DataFrame:
@@ -355,14 +354,16 @@ _ALL_CHANGES = "9223372036854775807"
 
 UPSERT_TARGET_SQL = _ORDER_EFFECTS_CTE.format(as_of=_ALL_CHANGES) + """
 SELECT id, product_name, make_timestamp(create_time * 1000) AS create_time
-FROM eff WHERE kind <> 'delete'
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY file DESC, pos DESC, row_in_event DESC) = 1
+FROM eff WHERE kind <> 'delete' OR id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY kind = 'delete', CASE kind WHEN 'delete' THEN '' ELSE file END DESC, pos DESC,
+                           row_in_event DESC) = 1
 """
 
 UPSERT_TARGET_WITH_SIGN_SQL = _ORDER_EFFECTS_CTE.format(as_of=_ALL_CHANGES) + """
 SELECT id, product_name, make_timestamp(create_time * 1000) AS create_time, 0 AS delete_sign
-FROM eff WHERE kind <> 'delete'
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY file DESC, pos DESC, row_in_event DESC) = 1
+FROM eff WHERE kind <> 'delete' OR id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY kind = 'delete', CASE kind WHEN 'delete' THEN '' ELSE file END DESC, pos DESC,
+                           row_in_event DESC) = 1
 """
 
 _VISIBLE_TAIL = """

@@ -8,11 +8,13 @@ the row with the greatest position (merge on read). So loads may be replayed,
 arrive twice or out of order, and the state never moves backwards; and no
 load ever rewrites another load's files.
 
-Loads can be stored as Parquet, as JSON lines (one object per line, nulls
-written as null) or as JSON arrays of at most N rows per line.
+Loads can be stored as Parquet, as JSON lines (one object of the table's own
+columns per line, nulls written as null; signs and positions lie in a table
+beside them) or as JSON arrays of at most N rows per line.
 
 ``compact`` folds the current state into one new load marked as a base;
-reads then start from the latest base and the loads committed after it, so
+reads then start from the latest base and the loads committed after it. A
+target compacts itself once ``max_loads`` have come since the last base, so
 the cost of a read stays bounded however many loads a long-running job has
 made. Older loads stay in place.
 """
@@ -42,7 +44,7 @@ class LoadTarget:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str = "id",
-                 fmt: str = "parquet", batch_rows: int = 5, max_retries: int = 3):
+                 fmt: str = "parquet", batch_rows: int = 5, max_retries: int = 3, max_loads: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
@@ -50,6 +52,8 @@ class LoadTarget:
         self.fmt = fmt
         self.batch_rows = batch_rows
         self.max_retries = max_retries
+        self.max_loads = max_loads
+        self._beside = [f.name for f in self.schema.fields if f.name in ("delete_sign", *POSITION)]
         self._known: list[tuple[str, int, bool]] | None = None
 
     # ------------------------------------------------------------- commits
@@ -80,8 +84,11 @@ class LoadTarget:
         if self.fmt == "parquet":
             rows.write.mode("overwrite").parquet(folder)
         elif self.fmt == "json_lines":
-            line = F.to_json(F.struct(*[F.col(f.name) for f in self.schema.fields]), {"ignoreNullFields": "false"})
-            rows.select(line.alias("value")).write.mode("overwrite").text(folder)
+            # One row per key, the last, so that an object and what lies beside it can be told by the key.
+            rows = self._latest(rows)
+            objects = F.struct(*[F.col(f.name) for f in self.schema.fields if f.name not in self._beside])
+            rows.select(self.key, *self._beside).write.mode("overwrite").parquet(f"{folder}/positions")
+            rows.select(F.to_json(objects, {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(f"{folder}/objects")
         elif self.fmt == "json_arrays":
             json_array_batches(rows, self.batch_rows).select("payload").write.mode("overwrite").text(folder)
         else:
@@ -105,6 +112,8 @@ class LoadTarget:
                     raise
                 time.sleep(min(2.0 ** attempt, 30.0) * 0.1)
         self._commit(label)
+        if len(self._live_labels()) > self.max_loads:
+            self.compact()
         return True
 
     # ---------------------------------------------------------------- read
@@ -122,12 +131,22 @@ class LoadTarget:
         paths = [f"{self.path}/load={lb}" for lb in labels]
         if self.fmt == "parquet":
             return self.spark.read.schema(self.schema).parquet(*paths)
-        text = self.spark.read.text(paths)
         if self.fmt == "json_lines":
-            return text.select(F.from_json("value", self.schema).alias("r")).select("r.*")
+            return self._objects_with_positions(paths)
+        text = self.spark.read.text(paths)
         arr = F.from_json("value", f"array<{self.schema.simpleString()}>")
         return text.select(F.explode(arr).alias("r")).select("r.*")
 
+    def _objects_with_positions(self, paths: list[str]) -> DataFrame:
+        load = F.regexp_extract("_metadata.file_path", "/load=([^/]+)/", 1).alias("load")
+        objects = self.spark.read.text([f"{p}/objects" for p in paths]).select(load, F.from_json("value", self.schema).alias("r"))
+        objects = objects.select("load", *[F.col(f"r.{f.name}") for f in self.schema.fields if f.name not in self._beside])
+        beside = StructType([f for f in self.schema.fields if f.name in (self.key, *self._beside)])
+        positions = self.spark.read.schema(beside).parquet(*[f"{p}/positions" for p in paths]).select(load, "*")
+        joined = objects.join(positions.withColumnRenamed(self.key, "_key").withColumnRenamed("load", "_load"),
+                              (F.col("load") == F.col("_load")) & F.col(self.key).eqNullSafe(F.col("_key")))
+        return joined.select(*[f.name for f in self.schema.fields])
+
     def compact(self, label: str | None = None) -> str:
         """Write the current state as one base load; later reads start there."""
         label = label or f"compact-{max((c[1] for c in self._commits()), default=0) + 1}"
@@ -136,8 +155,11 @@ class LoadTarget:
         self._commit(label, base=True)
         return label
 
-    def current(self) -> DataFrame:
-        """Per key, the stored row with the greatest log position."""
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name != self.key]
         last = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in POSITION]))
-        return self.rows().groupBy(self.key).agg(last.alias("last")).select(self.key, "last.*")
+        return rows.groupBy(self.key).agg(last.alias("last")).select(self.key, "last.*")
+
+    def current(self) -> DataFrame:
+        """Per key, the stored row with the greatest log position."""
+        return self._latest(self.rows())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluice.operators import cdc
 from sluice.plans import cdc as C
 from sluice.sinks.loads import LoadTarget
+from sluice.sources.tables import read_table
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -124,6 +125,33 @@ def test_load_target_replays_and_compaction(spark, sf0001, tmp_path, fmt):
     assert target._live_labels()[0].startswith("compact-")
 
 
+def test_a_key_seen_only_in_a_delete_keeps_the_image_before_it(spark, odd):
+    changes = read_table(spark, odd, "order_changes")
+    seen = read_table(spark, odd, "order_snapshot").select("id").union(changes.select("after_id")).union(changes.where("op = 'u'").select("before_id"))
+    gone = changes.where("op = 'd' AND before_id IS NOT NULL").join(seen.toDF("before_id"), "before_id", "left_anti")
+    expected = {(r.before_id, r.before_product_name) for r in gone.collect()}
+    kept = C.cdc_upsert_sink(spark, odd)
+    assert expected and expected <= {(r.id, r.product_name) for r in kept.collect()}
+
+
+def test_stored_json_lines_hold_the_columns_of_the_table(spark, sf0001, tmp_path):
+    target = C.replicate_orders(spark, sf0001, fmt="json_lines", target_path=str(tmp_path / "t"))
+    lines = [r.value for r in spark.read.text(f"{target.path}/load=*/objects").collect()]
+    assert lines and all(list(json.loads(line)) == C.TARGET_COLUMNS for line in lines)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json_lines"])
+def test_many_loads_leave_few_to_read(spark, tmp_path, fmt):
+    target = LoadTarget(spark, str(tmp_path / "t"), C.TARGET_SCHEMA, fmt=fmt, max_loads=4)
+    for n in range(12):
+        rows = spark.range(2).selectExpr("id", f"'v{n}' AS product_name", "timestamp_ntz'2026-03-01' AS create_time",
+                                         "0 AS delete_sign", "'log' AS file", f"{n}L AS pos", "0 AS row_in_event")
+        target.load(rows, f"batch-{n}")
+        assert len(target._live_labels()) <= 4
+    again = LoadTarget(spark, target.path, C.TARGET_SCHEMA, fmt=fmt)
+    assert not again.load(rows, "batch-3") and [r.product_name for r in again.current().collect()] == ["v11", "v11"]
+
+
 def test_merge_survives_a_stop_between_write_and_commit(spark, odd, tmp_path, monkeypatch):
     path = str(tmp_path / "merge")
     commit = LoadTarget._commit

@@ -122,6 +122,8 @@ def _replay(snapshot, log, deletes):
             state[after] = (name, True)
         elif deletes:
             state[before] = (state.get(before, (None, True))[0], False)
+        else:  # a key that only a delete tells of keeps the image from before it
+            state.setdefault(before, (f"was-{before}", True))
     return {k: v[0] for k, v in state.items() if v[1]}
 
 

@@ -73,26 +73,34 @@ def passages(at: np.ndarray, gains: np.ndarray, cost: float) -> list[tuple[int,
     """All maximal scoring passages ``(first word, last word, sum)`` in one pass.
 
     ``at`` and ``gains`` give the telling words; each other word costs ``cost``.
-    A candidate is merged leftwards as long as that raises its sum, and each
-    remembers the running sum before it, so every word is visited once.
+    A candidate is merged leftwards as long as that raises its sum. Each remembers the
+    running sum before it and the nearest candidate with a lower one, so a search skips what an
+    earlier one has passed; where there is none lower, all candidates so far are final. Every
+    candidate is thus met a bounded number of times.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, running sum before and after
+    final: list[tuple[int, int, float, float, int]] = []
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, running sum before and after, nearest lower
     running, last = 0.0, -1
     for place, gain in zip(at.tolist(), gains.tolist(), strict=True):
         running -= cost * (place - last - 1)
         left, first = running, place
         running += gain
         last = place
-        while found:
-            j = len(found) - 1
+        j = len(found) - 1
+        while True:
             while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= running:
+                j = found[j][4]
+            if j < 0:
+                final += found
+                found.clear()
                 break
-            first, left = found[j][0], found[j][2]
+            if found[j][3] >= running:
+                break
+            first, _, left, _, lower = found[j]
             del found[j:]
-        found.append((first, place, left, running))
-    return [(a, b, after - before) for a, b, before, after in found]
+            j = lower
+        found.append((first, place, left, running, j))
+    return [(a, b, after - before) for a, b, before, after, _ in final + found]
 
 
 class ToxicityModel:

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -101,6 +102,31 @@ def test_passages_are_the_best_disjoint_sums():
             assert sorted(found) == found and all(x[1] < y[0] for x, y in zip(found, found[1:]))
 
 
+def best_then_rest(scores, first=0):
+    """The passage with the greatest sum, then those of what lies left and right of it."""
+    sums = {(a, b): sum(scores[a : b + 1]) for a in range(len(scores)) for b in range(a, len(scores))}
+    if not sums or max(sums.values()) <= 0:
+        return []
+    a, b = max(sums, key=sums.get)
+    return [*best_then_rest(scores[:a], first), (first + a, first + b), *best_then_rest(scores[b + 1 :], first + b + 1)]
+
+
+def test_passages_are_found_in_order_of_their_sums():
+    rnd = random.Random(8)
+    for _ in range(300):
+        scores = [rnd.choice([-1.0, -1.0, -1.0, rnd.uniform(0.1, 4)]) for _ in range(rnd.randrange(25))]
+        at = np.array([i for i, s in enumerate(scores) if s > 0], int)
+        found = passages(at, np.array([scores[i] for i in at]), 1.0)
+        assert [(a, b) for a, b, _ in found] == best_then_rest(scores)
+
+
+@pytest.mark.parametrize("cost", [0.02, 2.0])
+def test_very_many_telling_words_take_a_moment(cost):
+    at, began = np.arange(100_000) * 3, time.process_time()
+    passages(at, np.where(np.arange(len(at)) % 7, 1.0, 1.5), cost)
+    assert time.process_time() - began < 1
+
+
 def test_held_out_toxicity(spark, make_docs):
     # Made-up insults among neutral words; every third document is labelled toxic.
     rnd = random.Random(6)

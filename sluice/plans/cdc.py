@@ -425,7 +425,7 @@ INSERT_SELECT_ROWS_SQL = """
 SELECT *, 0 AS delete_sign FROM (""" + CHANGELOG_ROWS_SQL + """)
 """
 
-_RAW_CTE = """
+RAW_MESSAGES_CTE = """
 WITH raw AS (SELECT DISTINCT msg_offset, value FROM change_json),
 j AS (
   SELECT msg_offset, value,
@@ -445,7 +445,7 @@ WHERE json_valid(value) AND json_type(value) = 'OBJECT'
   AND value->>'$.source.db' = 'test' AND value->>'$.source.table' = 'bin_log'
 """
 
-BIN_LOG_LOAD_ROWS_SQL = _RAW_CTE + """
+BIN_LOG_LOAD_ROWS_SQL = RAW_MESSAGES_CTE + """
 SELECT msg_offset, op,
        (CASE WHEN op = 'd' THEN before ELSE after END ->> '$.id')::BIGINT AS id,
        TRY_CAST(CASE WHEN op = 'd' THEN before ELSE after END ->> '$.price' AS DECIMAL(4, 0)) AS price,
@@ -453,7 +453,7 @@ SELECT msg_offset, op,
 FROM c WHERE db = 'test' AND tbl = 'bin_log'
 """
 
-BIN_LOG_CHANGELOG_SQL = _RAW_CTE + """,
+BIN_LOG_CHANGELOG_SQL = RAW_MESSAGES_CTE + """,
 b AS (SELECT * FROM c WHERE db = 'test' AND tbl = 'bin_log')
 SELECT msg_offset, '+I' AS kind, file, pos, row_in_event, (after->>'$.id')::BIGINT AS id,
        TRY_CAST(after->>'$.price' AS DECIMAL(4, 0)) AS price FROM b WHERE op IN ('r', 'c')
@@ -468,7 +468,7 @@ SELECT msg_offset, '-D', file, pos, row_in_event, (before->>'$.id')::BIGINT,
        TRY_CAST(before->>'$.price' AS DECIMAL(4, 0)) FROM b WHERE op = 'd'
 """
 
-LATEST_IMAGE_PER_TABLE_KEY_SQL = _RAW_CTE + """,
+LATEST_IMAGE_PER_TABLE_KEY_SQL = RAW_MESSAGES_CTE + """,
 k AS (
   SELECT db, tbl AS table_name,
          (CASE WHEN op = 'd' THEN before ELSE after END ->> '$.id')::BIGINT AS id,
@@ -480,7 +480,7 @@ QUALIFY row_number() OVER (PARTITION BY db, table_name, id
                            ORDER BY is_change DESC, file DESC, pos DESC, row_in_event DESC, msg_offset DESC) = 1
 """
 
-ORDER_LOADED_FROM_FEED_SQL = _RAW_CTE + """,
+ORDER_LOADED_FROM_FEED_SQL = RAW_MESSAGES_CTE + """,
 k AS (
   SELECT (CASE WHEN op = 'd' THEN before ELSE after END ->> '$.id')::BIGINT AS id,
          CASE WHEN op = 'd' THEN before ELSE after END ->> '$.product_name' AS product_name,

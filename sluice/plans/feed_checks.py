@@ -9,7 +9,7 @@ from sluice.functions.timefmt import window_start
 from sluice.operators import watermark as wm
 from sluice.operators.cdc import CHANGE_OPS, LOG_CHUNK_BITS
 from sluice.operators.sequence import CHUNK, with_previous
-from sluice.plans.cdc import _RAW_CTE
+from sluice.plans.cdc import RAW_MESSAGES_CTE
 from sluice.plans.readings import ARRIVAL, DELAY_MS, WINDOW_MS, readings
 
 
@@ -131,7 +131,7 @@ FROM lost JOIN cause c ON c.ts_ms = lost.latest GROUP BY ALL
 """
 
 # Assumes that members of an image always come in the same order.
-LOST_CHANGES_SQL = _RAW_CTE + """,
+LOST_CHANGES_SQL = RAW_MESSAGES_CTE + """,
 m AS (SELECT *, op <> 'r' AS is_change, (before->>'$.id')::BIGINT AS b, (after->>'$.id')::BIGINT AS a FROM c),
 t AS (
   SELECT *, b AS id, 'image' AS chk, CASE WHEN op = 'u' AND a = b THEN after::VARCHAR END AS leaves FROM m WHERE op IN ('u', 'd') AND b IS NOT NULL
@@ -148,7 +148,7 @@ q AS (
 SELECT msg_offset, db, table_name, id, problem, previous_offset FROM q WHERE problem IS NOT NULL
 """
 
-CAPTURED_COLUMNS_SQL = _RAW_CTE + """,
+CAPTURED_COLUMNS_SQL = RAW_MESSAGES_CTE + """,
 i AS (SELECT msg_offset, db, tbl, before AS image FROM c UNION ALL SELECT msg_offset, db, tbl, after FROM c),
 k AS (SELECT *, unnest(json_keys(image)) AS column_name FROM i WHERE json_type(image) = 'OBJECT'),
 v AS (SELECT *, json_extract(image, '$."' || column_name || '"') AS value FROM k),

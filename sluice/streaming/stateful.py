@@ -161,10 +161,15 @@ class LevelChangeProcessor(StatefulProcessor):
     """Example keyed process with tagged outputs: each reading is tagged
     ``rise``, ``drop`` or ``same`` against the sensor's previous level (state),
     and an event-time timer tags the sensor ``idle`` once the watermark passes
-    its latest reading plus ``idle_ms`` with no newer reading."""
+    its latest reading plus ``idle_ms`` with no newer reading.
 
-    def __init__(self, idle_ms: int = 10000):
-        self.idle_ms = idle_ms
+    With ``forget_ms``, which must be longer, a sensor silent for that time leaves the
+    state, so sensors that are gone for good take no room; one that comes back starts afresh."""
+
+    def __init__(self, idle_ms: int = 10000, forget_ms: int | None = None):
+        if forget_ms is not None and forget_ms <= idle_ms:
+            raise ValueError("a sensor is forgotten after it has been idle")
+        self.idle_ms, self.forget_ms = idle_ms, forget_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -192,9 +197,13 @@ class LevelChangeProcessor(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        state = self.last.get() if self.last.exists() else None
-        if state and state[2] == expiredTimerInfo.getExpiryTimeInMs():
+        state, due = self.last.get() if self.last.exists() else None, expiredTimerInfo.getExpiryTimeInMs()
+        if state and state[2] == due:
+            if self.forget_ms is not None:
+                self.handle.registerTimer(state[1] + self.forget_ms)
             yield pd.DataFrame({"sensor_id": [key[0]], "tag": ["idle"], "ts_ms": [state[1]], "level": [state[0]]})
+        elif state and self.forget_ms is not None and state[1] + self.forget_ms == due:
+            self.last.clear()
 
     def close(self) -> None:
         pass

@@ -105,3 +105,16 @@ def test_level_tags_against_previous_level():
     first = list(proc.handleInputRows(("s",), iter(_rows([3, 3, 1])), TimerValues(-1, -1)))
     second = list(proc.handleInputRows(("s",), iter(_rows([2], start_seq=4)), TimerValues(-1, -1)))
     assert list(first[0]["tag"]) == ["rise", "same", "drop"] and list(second[0]["tag"]) == ["rise"]
+
+
+def test_a_silent_sensor_is_forgotten_and_starts_afresh():
+    proc, handle = LevelChangeProcessor(idle_ms=10_000, forget_ms=60_000), _Handle()
+    proc.init(handle)
+    list(proc.handleInputRows(("s",), iter(_rows([3])), TimerValues(-1, -1)))
+    idle = list(proc.handleExpiredTimer(("s",), TimerValues(-1, 20_000), ExpiredTimerInfo(10_000)))
+    assert [df["tag"][0] for df in idle] == ["idle"] and 60_000 in handle.timers and proc.last.exists()
+    assert list(proc.handleExpiredTimer(("s",), TimerValues(-1, 70_000), ExpiredTimerInfo(60_000))) == []
+    assert not proc.last.exists()
+    # Level 1 is below the forgotten 3, but a first reading counts as a rise.
+    back = list(proc.handleInputRows(("s",), iter(_rows([1])), TimerValues(-1, -1)))
+    assert list(back[0]["tag"]) == ["rise"]

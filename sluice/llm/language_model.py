@@ -156,7 +156,7 @@ def train(texts: DataFrame) -> BigramModel:
         keys = keys[order]
         # Most pairs occur once; these need no count beside their key.
         once = write_arrays(folder, f"pairs-once-{bucket}", {"key": keys[single]})
-        more = write_arrays(folder, f"pairs-{bucket}", {"key": keys[~single], "count": counts[order][~single].astype(np.uint32)})
+        more = write_arrays(folder, f"pairs-{bucket}", {"key": keys[~single], "count": counts[order][~single]})
         heads, *about = group_sums(context, counts, *((counts == k).astype(np.int64) for k in (1, 2)), (counts > 2).astype(np.int64))
         followers, total, contexts = group_sums(words, counts, np.ones(len(words), np.int64))
         none = np.zeros(len(heads), np.int64)
@@ -164,7 +164,7 @@ def train(texts: DataFrame) -> BigramModel:
             np.concatenate([heads, followers]), np.concatenate([none, total]), np.concatenate([none, contexts]),
             *(np.concatenate([a, np.zeros(len(followers), np.int64)]) for a in about),
         )
-        part = packed(bucket_of(keys, bits), bits, {"keys": keys, **{n: s.astype(np.uint32) for n, s in zip(VOCABULARY, sums, strict=True)}})
+        part = packed(bucket_of(keys, bits), bits, {"keys": keys, **dict(zip(VOCABULARY, sums, strict=True))})
         part = pa.Table.from_batches([part])
         files = [f"{bucket} {once} {more}"] + [None] * (part.num_rows - 1)
         tally = [_counts_of_counts(counts).tolist()] + [None] * (part.num_rows - 1)
@@ -172,7 +172,7 @@ def train(texts: DataFrame) -> BigramModel:
 
     def merge_words(rows: pa.Table) -> pa.Table:
         bucket = rows.column("bucket")[0].as_py()
-        keys, *sums = group_sums(unpacked(rows, "keys", np.uint64), *(unpacked(rows, n, np.uint32).astype(np.int64) for n in VOCABULARY))
+        keys, *sums = group_sums(unpacked(rows, "keys", np.uint64), *(unpacked(rows, n, np.int64) for n in VOCABULARY))
         path = write_arrays(folder, f"words-{bucket}", {"key": keys, **dict(zip(VOCABULARY, sums, strict=True))})
         count, contexts = sums[0], sums[1]
         spared = [int((contexts == 1).sum()), int((contexts == 2).sum()), int((contexts > 2).sum())]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.llm import language_model
 from sluice.llm.language_model import discounts, score_texts, train
 from sluice.llm.toxicity import bare_words, fit, passages, score_toxicity
 from sluice.llm.words import blocks
@@ -102,6 +103,25 @@ def test_passages_are_the_best_disjoint_sums():
             assert sorted(found) == found and all(x[1] < y[0] for x, y in zip(found, found[1:]))
 
 
+def test_counts_beyond_32_bits(spark, make_docs, monkeypatch):
+    """Every pair of words is counted 2**33 times over where the tasks' counts are added up."""
+    count_pairs = language_model._distinct_pairs
+
+    def enlarged(context, words, counts):
+        context, words, summed = count_pairs(context, words, counts)
+        return context, words, summed << 33 if counts.dtype == np.int64 else summed
+
+    texts = ["a b a b", "b a", "c"]
+    docs = make_docs(texts)
+    monkeypatch.setattr(language_model, "_distinct_pairs", enlarged)
+    rows = score_texts(docs, train(docs.select("text"))).collect()
+    n, counts = sum(len(tokens(t)) for t in texts) << 33, Counter(t for text in texts for t in tokens(text))
+    for row in rows:
+        assert row.train_tokens == n and row.n_known == row.n_tokens
+        expected = sum(math.log10(((counts[t] << 33) + 0.5) / (n + 0.5 * (len(counts) + 1))) for t in tokens(texts[row.doc_id]))
+        assert math.isclose(row.base_score, expected) and math.isfinite(row.score)
+
+
 def best_then_rest(scores, first=0):
     """The passage with the greatest sum, then those of what lies left and right of it."""
     sums = {(a, b): sum(scores[a : b + 1]) for a in range(len(scores)) for b in range(a, len(scores))}

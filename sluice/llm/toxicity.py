@@ -5,8 +5,8 @@ documents, shrunk by a Dirichlet prior in proportion to how common each is.
 Reading a text, telling words add their log-odds and every other word costs a little;
 one linear scan cuts out all maximal passages whose sum stands out. What sums
 chance alone would reach in a text of that length follows an extreme-value
-law, so passages of long and short texts are put on one scale before they are
-added up and turned into a probability.
+law, fitted to clean texts, so passages of long and short texts are put on one scale
+before they are added up and turned into a probability.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from sluice.llm.words import Block, blocks, mix, word_hashes
 from sluice.session import fresh_dir
 
 MAX_LABELLED = 20_000
-MIN_DEVIATIONS = 3.5  # from chance, so that few of very many words are telling by accident
+# How far from chance a word must be to count as telling: labelled texts kept aside while learning choose among these.
+DEVIATIONS = (2.5, 3.0, 3.5, 4.0, 5.0)
 MIN_GAIN = 1.0
 MIN_SURROUNDINGS = 2.5
 
@@ -104,10 +105,15 @@ def passages(at: np.ndarray, gains: np.ndarray, cost: float) -> list[tuple[int,
 
 
 class ToxicityModel:
-    """Word log-odds (``codes``, ascending, and ``scores``) with the extreme-value parameters and the final calibration."""
+    """Word log-odds (``codes``, ascending, and ``scores``), the law of chance passages, and the final calibration.
 
-    def __init__(self, codes: np.ndarray, scores: np.ndarray, cost: float, rate: float):
-        self.codes, self.scores, self.cost, self.rate = codes, scores, cost, rate
+    In clean text, passages begin at ``density`` a word, and their sums beyond the least gain
+    fall off exponentially at ``rate``; the largest of a text then follows an extreme-value law.
+    """
+
+    def __init__(self, codes: np.ndarray, scores: np.ndarray, cost: float = 0.02):
+        self.codes, self.scores, self.cost = codes, scores, cost
+        self.rate, self.density = 1.0, 1.0
         self.slope, self.intercept = 1.0, 0.0
 
     def gains(self, block: Block) -> np.ndarray:
@@ -117,31 +123,46 @@ class ToxicityModel:
         place = np.minimum(np.searchsorted(self.codes, own), len(self.codes) - 1)
         return np.where(self.codes[place] == own, self.scores[place], 0.0)
 
-    def evidence(self, block: Block) -> Iterator[tuple[float, list[tuple[int, int, float]]]]:
-        """Per text: how far its best passages together exceed chance, and those passages."""
+    def passages(self, block: Block) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
+        """Per text: its number of words, and all its maximal scoring passages."""
         gains = self.gains(block)
         hits = np.flatnonzero(gains)
         cuts = np.searchsorted(hits, block.bounds)
         for i in range(len(block)):
             own = hits[cuts[i] : cuts[i + 1]]
-            if not len(own):
-                yield 0.0, []
-                continue
-            n_words = int(block.bounds[i + 1] - block.bounds[i])
-            found = sorted(passages(own - block.bounds[i], gains[own], self.cost), key=lambda p: -p[2])
-            chance = math.log(max(n_words, 2)) * 0.5
-            significant = [p for p in found if self.rate * p[2] > chance]
-            total, best = 0.0, 0.0
-            for r, p in enumerate(significant, start=1):
-                total += self.rate * p[2] - chance
-                best = max(best, total + math.lgamma(r + 1))
-            yield best, sorted(significant)
+            yield int(block.bounds[i + 1] - block.bounds[i]), passages(own - block.bounds[i], gains[own], self.cost)
+
+    def excess(self, total: float, n_words: int) -> float:
+        """Minus the log of how many passages of at least this sum chance puts into a clean text of that length."""
+        return self.rate * (total - MIN_GAIN) - math.log(max(n_words, 1) * self.density)
+
+    def combined(self, sums: list[float], n_words: int) -> float:
+        """How far the best passages of a text together exceed chance."""
+        total, best = 0.0, 0.0
+        for r, passage in enumerate(sorted(sums, reverse=True), start=1):
+            over = self.excess(passage, n_words)
+            if over <= 0:
+                break
+            total += over
+            best = max(best, total + math.lgamma(r + 1))
+        return best
+
+    def evidence(self, block: Block) -> Iterator[tuple[float, list[tuple[int, int, float]]]]:
+        """Per text: how far its best passages together exceed chance, and those that do so alone."""
+        for n_words, found in self.passages(block):
+            significant = sorted(p for p in found if self.excess(p[2], n_words) > 0)
+            yield self.combined([p[2] for p in significant], n_words), significant
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.intercept, -30, 30)))
 
-    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Fit the two numbers that turn evidence into a probability (ridge logistic regression)."""
+    def fit_chance(self, n_words: int, sums: np.ndarray) -> None:
+        """Fit the law of chance passages to those of clean texts with ``n_words`` in all; one more passage of each kind is assumed."""
+        self.density = (len(sums) + 1) / (n_words + 1)
+        self.rate = (len(sums) + 1) / (float(np.sum(np.maximum(sums - MIN_GAIN, 0))) + 1)
+
+    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> float:
+        """Fit the two numbers that turn evidence into a probability (ridge logistic regression); returns the log loss."""
         x = np.column_stack([np.log1p(evidence), np.ones(len(evidence))])
         beta, ridge = np.zeros(2), np.diag([1.0, 0.1])
         for _ in range(30):
@@ -149,6 +170,7 @@ class ToxicityModel:
             curve = x.T @ (x * (p * (1 - p))[:, None]) + ridge
             beta += np.linalg.solve(curve, x.T @ (toxic - p) - ridge @ beta)
         self.slope, self.intercept = beta.tolist()
+        return float(-np.sum(np.log(np.where(toxic > 0, self.probability(evidence), 1 - self.probability(evidence)))))
 
 
 def fold(id_column: Column, folds: int) -> Column:
@@ -156,8 +178,8 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.encode(F.coalesce(id_column.cast("string"), F.lit("")), "utf-8")), F.lit(folds))
 
 
-def telling_words(code: np.ndarray, toxic: np.ndarray, docs: np.ndarray, n_toxic: int, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words that stand out in toxic documents, ascending, and their log-odds less one standard error.
+def telling_words(code: np.ndarray, toxic: np.ndarray, docs: np.ndarray, n_toxic: int, n_docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words that stand out in toxic documents, ascending, their log-odds less one standard error, and their deviations from chance.
 
     Given are how many documents, and how many toxic ones, hold each word. A likelihood
     ratio tells words from chance: unlike the error of the log-odds, it is also right for rare ones.
@@ -168,9 +190,10 @@ def telling_words(code: np.ndarray, toxic: np.ndarray, docs: np.ndarray, n_toxic
     gain = np.log(y / (n_toxic + 1)) - np.log(x / (n_clean + 1)) - np.sqrt(1 / y + 1 / x)
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = np.where(toxic > 0, toxic * np.log(toxic / (docs * rate)), 0) + np.where(clean > 0, clean * np.log(clean / (docs * (1 - rate))), 0)
-    kept = np.flatnonzero((2 * ratio > MIN_DEVIATIONS**2) & (gain > MIN_GAIN))
+    deviations = np.sqrt(2 * np.maximum(ratio, 0))
+    kept = np.flatnonzero((deviations > min(DEVIATIONS)) & (gain > MIN_GAIN))
     kept = kept[np.argsort(code[kept])]
-    return code[kept], gain[kept]
+    return code[kept], gain[kept], deviations[kept]
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
@@ -179,8 +202,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labe
     ``labels`` holds the id and ``toxic`` (1 or 0); rows with null in either, and
     ids that repeat, count once or not at all. Copies and near copies of a single text must
     not make all its words telling: equal texts count once, and a telling word must
-    occur in different surroundings. A quarter of the texts calibrates what was learned
-    from the others; the words are then learned anew from all.
+    occur in different surroundings. A quarter of the texts tests and calibrates what was
+    learned from the others: how far from chance telling words must be, what passages
+    chance makes, and how likely the rest is toxic. The words are then learned anew from all.
     """
     picked = (
         labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
@@ -222,7 +246,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labe
     rows = counts.filter(likely("learned_toxic", "learned", *totals[:2]) | likely("toxic", "docs", *totals[2:])).toPandas()
     code = rows["code"].to_numpy(np.int64).view(np.uint64)
 
-    def learn(toxic: str, docs: str, n_toxic: int, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    def learn(toxic: str, docs: str, n_toxic: int, n_docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         enough = rows[toxic].to_numpy() >= 3
         return telling_words(code[enough], rows[toxic].to_numpy(float)[enough], rows[docs].to_numpy(float)[enough], n_toxic, n_docs)
 
@@ -242,17 +266,38 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labe
     varied = placed.groupBy("code", "around").agg(F.count("*").cast("double").alias("n")).groupBy("code").agg(
         (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("varied")
     ).filter(F.col("varied") >= MIN_SURROUNDINGS).toPandas()["code"].to_numpy(np.int64).view(np.uint64)
-    first, final = ((codes[own], gains[own]) for codes, gains in (first, final) for own in [np.isin(codes, varied)])
-    model = ToxicityModel(*first, cost=0.02, rate=1.0)
+
+    def at_least(words: tuple[np.ndarray, np.ndarray, np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+        codes, gains, deviations = words
+        own = (deviations > least) & np.isin(codes, varied)
+        return codes[own], gains[own]
+
+    models = [ToxicityModel(*at_least(first, least)) for least in DEVIATIONS]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [e for _, block in blocks(batch.column(0), fold_case=True) for e, _ in model.evidence(block)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], ["evidence", "toxic"])
-
-    held = sample.filter("held").select("text", "toxic").mapInArrow(measure, "evidence double, toxic int").toPandas()
-    model.calibrate(held["evidence"].to_numpy(float), held["toxic"].to_numpy(float))
-    model.codes, model.scores = final
+            toxic = batch.column(1).to_numpy(zero_copy_only=False)
+            for row, block in blocks(batch.column(0), fold_case=True):
+                for m, model in enumerate(models):
+                    found = [(n_words, [p[2] for p in own]) for n_words, own in model.passages(block)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([m] * len(found), pa.int32()), pa.array(toxic[row : row + len(found)], pa.int32()),
+                         pa.array([n for n, _ in found], pa.int64()), pa.array([sums for _, sums in found], pa.list_(pa.float64()))],
+                        ["model", "toxic", "n_words", "sums"],
+                    )
+
+    schema = "model int, toxic int, n_words long, sums array<double>"
+    held = sample.filter("held").select("text", "toxic").mapInArrow(measure, schema).toPandas()
+    losses = []
+    for m, model in enumerate(models):
+        own = held[held["model"] == m]
+        clean = own[own["toxic"] == 0]
+        model.fit_chance(int(clean["n_words"].sum()), np.concatenate([np.zeros(0), *clean["sums"]]))
+        evidence = np.array([model.combined(list(sums), n) for sums, n in zip(own["sums"], own["n_words"], strict=True)], float)
+        losses.append(model.calibrate(evidence, own["toxic"].to_numpy(float)))
+    best = int(np.argmin(losses))
+    model = models[best]
+    model.codes, model.scores = at_least(final, DEVIATIONS[best])
     return model
 
 

@@ -76,6 +76,15 @@ def with_next(events: DataFrame, key: str, order: list[str], value: str, out_col
         out_col, F.coalesce(F.col("__lead"), F.col("__after"))["v"]).drop("__lead", "__after")
 
 
+def last_rows(df: DataFrame, key: str, order: list[str], n: int, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """The last ``n`` rows of every key: first those of each chunk, then of these."""
+    latest = [F.col(c).desc() for c in order]
+    x = df.withColumn(CHUNK, chunk_of(order[0], chunk_ms))
+    for part in ([key, CHUNK], [key]):
+        x = x.withColumn(_RN, F.row_number().over(Window.partitionBy(*part).orderBy(*latest))).where(F.col(_RN) <= n)
+    return x.drop(CHUNK, _RN)
+
+
 def prev_name(col: str, i: int = 1) -> str:
     return f"prev{i}_{col}"
 

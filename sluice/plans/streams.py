@@ -16,7 +16,7 @@ from sluice.operators import cdc
 from sluice.operators.routing import parity_tag
 from sluice.plans.cdc import TARGET_COLUMNS, replicate_orders
 from sluice.plans.lines import PARSED_CODE_TIMES_SQL, PARSED_TSV_RECORDS_SQL, PARSED_WATER_LEVELS_SQL
-from sluice.plans.sequences import OUTPUT_COLUMNS
+from sluice.plans.sequences import OUTPUT_COLUMNS, PATTERN_MATCH_SEQS_SQL
 from sluice.plans.user_code import STATISTICS_SCHEMA, median_and_spread_per_window
 from sluice.session import fresh_dir
 from sluice.sources.tables import SCHEMAS, read_table, stream_table_file
@@ -163,16 +163,11 @@ def level_sums_and_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def streaming_pattern_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Three successive non-decreasing temperatures per sensor in event time,
-    rows behind the 3 s watermark dropped."""
+    """Three successive non-decreasing temperatures per sensor in event time on a live stream,
+    without readings that arrive behind the 3 s watermark."""
     out, ck = fresh_dir(spark, "rising-runs"), fresh_dir(spark, "rising-runs-ck")
-    rows = _readings(spark, folder).where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull())
-    rows = rows.select("sensor_id", "seq", "ts_ms", "temperature", F.timestamp_millis("ts_ms").alias("event_time"))
-    rows = rows.withWatermark("event_time", "3 seconds")
-    matches = stateful.keyed_process(rows, "sensor_id", stateful.RisingRunProcessor(3), stateful.MATCH_SCHEMA,
-                                     time_mode="EventTime")
-    jobs.file_sink(matches, out, ck)
-    return spark.read.parquet(out)
+    live.match_rising_runs(_readings(spark, folder), out, ck)
+    return live.rising_runs(spark, out)
 
 
 def streaming_level_timer_alert(spark: SparkSession, folder: str, hold_ms: int = 10000) -> DataFrame:
@@ -240,6 +235,10 @@ SELECT code, window_start, window_start + 3000 AS window_end, count(*) AS row_co
 FROM w WHERE NOT (window_start + 2999 <= wm) GROUP BY 1, 2
 """)
 
+LIVE_RISING_RUNS_SQL = PATTERN_MATCH_SEQS_SQL.replace("FROM readings WHERE", """FROM (
+    SELECT *, max(ts_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3001 AS wm
+    FROM readings) WHERE coalesce(ts_ms > wm, true) AND""")
+
 LIVE_LEVEL_SUMS_AND_ALERTS_SQL = """
 WITH typed AS (""" + PARSED_WATER_LEVELS_SQL + """),
 w AS (

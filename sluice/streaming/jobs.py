@@ -20,6 +20,9 @@ from sluice.operators import watermark as wm
 from sluice.operators.routing import parity_tag
 from sluice.sinks.labelled import write_outputs
 from sluice.streaming.runner import run
+from sluice.streaming.seen import write_once
+
+OFFSETS_PER_SHELF = 10_000_000
 
 # ------------------------------------------------------------------ helpers
 
@@ -253,40 +256,26 @@ def ingest_text_files(spark: SparkSession, folder: str, out: str, checkpoint: st
 # --------------------------------------------------------------- change data
 
 
-def changelog_stream(changes: DataFrame, out: str, checkpoint: str, *, every_ms: int | None = None,
-                     dedupe_watermark: str | None = None) -> StreamingQuery:
-    """Changelog rows of a live change stream. Identical envelopes count once
-    even across micro-batches: a streaming ``dropDuplicates`` on the log
-    position keeps the positions seen in the state store (bounded when a
-    ``dedupe_watermark`` on commit time is given)."""
-    if dedupe_watermark:
-        changes = changes.withColumn("__commit", F.timestamp_millis("ts_ms")).withWatermark("__commit",
-                                                                                           dedupe_watermark)
-        distinct = changes.dropDuplicates([*cdc.ENVELOPE_KEY, "__commit"]).drop("__commit")
-    else:
-        distinct = changes.dropDuplicates(cdc.ENVELOPE_KEY)
-    rows = cdc.changelog_rows(cdc.change_feed(distinct, distinct=False)).select(
-        *cdc.POSITION, "kind", "id", "product_name", "create_time")
-    return file_sink(rows, out, checkpoint, every_ms=every_ms)
+def changelog_stream(changes: DataFrame, out: str, checkpoint: str, *, every_ms: int | None = None) -> StreamingQuery:
+    """Changelog rows of a live change stream. Identical envelopes count once, however
+    late a copy comes: positions seen are kept on disk, by log file."""
+
+    def result(new: DataFrame) -> DataFrame:
+        return cdc.changelog_rows(cdc.change_feed(new, distinct=False)).select(
+            *cdc.POSITION, "kind", "id", "product_name", "create_time")
+
+    return write_once(changes, cdc.ENVELOPE_KEY, F.xxhash64("source_db", "source_file"), "source_pos", result, out, checkpoint,
+                      every_ms=every_ms)
 
 
 def capture_json(raw: DataFrame, out: str, checkpoint: str, databases: list[str], tables: list[str], *,
-                 every_ms: int | None = 3000, follow: bool = False, dedupe_watermark: str | None = None
-                 ) -> StreamingQuery:
+                 every_ms: int | None = 3000, follow: bool = False) -> StreamingQuery:
     """Captured messages of the listed tables as unchanged JSON text, each
-    kept message once across restarts (``dropDuplicates`` on msg_offset).
-
-    Copies of a message share its receive time, so for a feed read in arrival
-    order a ``dedupe_watermark`` on ``received_at`` bounds the state without
-    letting a copy through; without it every offset seen stays in state."""
+    message once across restarts, however late a copy comes: offsets seen are kept on disk."""
     env = F.from_json(F.col("value"), cdc.ROUTING_SCHEMA)
-    # Filtered first: only offsets of the listed tables are kept in state.
+    # Filtered first: only offsets of the listed tables are remembered.
     kept = raw.withColumn("env", env).where(
         cdc.is_change() & cdc.capture_filter(databases, tables, F.col("env.source.db"), F.col("env.source.table")))
-    rows = kept.select("msg_offset", "received_at", F.col("env.op").alias("op"), F.col("value").alias("json"))
-    if dedupe_watermark:
-        rows = rows.withWatermark("received_at", dedupe_watermark).dropDuplicates(["msg_offset", "received_at"])
-    else:
-        rows = rows.dropDuplicates(["msg_offset"])
-    rows = rows.drop("received_at")
-    return file_sink(rows, out, checkpoint, every_ms=every_ms, follow=follow)
+    rows = kept.select("msg_offset", F.col("env.op").alias("op"), F.col("value").alias("json"))
+    shelf = F.floor(F.col("msg_offset") / F.lit(OFFSETS_PER_SHELF))
+    return write_once(rows, ["msg_offset"], shelf, "msg_offset", lambda new: new, out, checkpoint, every_ms=every_ms, follow=follow)

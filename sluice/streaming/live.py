@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators import alerts, ingest, windows
+from sluice.operators import alerts, ingest, patterns, windows
 from sluice.operators import watermark as wm
+from sluice.operators.sequence import last_rows
 from sluice.sinks.labelled import write_outputs
 from sluice.streaming.jobs import ARRIVAL, LINE_ARRIVAL, batch_outputs
 from sluice.streaming.runner import run
@@ -187,6 +188,52 @@ def window_results(spark: SparkSession, out: str, code: Callable[[DataFrame], Da
     return batch_outputs(spark, out, "results", schema).unionByName(code(carried(spark, out, "readings", HELD_READINGS)))
 
 
+# ------------------------------------------------------------- rising runs
+
+HELD_TEMPERATURES = "sensor_id string, ts_ms bigint, seq bigint, temperature double, rising boolean"
+RISING_RUNS = "sensor_id string, first_seq bigint, seqs array<bigint>"
+MATCHED = "sensor_id IS NOT NULL AND temperature IS NOT NULL"
+TIME_ORDER = ["ts_ms", "seq"]
+
+
+def match_rising_runs(readings: DataFrame, out: str, checkpoint: str, *, n: int = 3, delay_ms: int = 3000,
+                      every_ms: int | None = None) -> StreamingQuery:
+    """Publish every ``n`` successive readings of a sensor that are not below the one before them.
+
+    Readings count in event-time order, once the watermark has reached them; those already
+    behind it when they arrive are left out. Of what has been matched, a sensor keeps its last reading and
+    the last ``n - 1`` that qualified. A busy sensor's readings are spread over tasks by time.
+    """
+
+    def step(batch: DataFrame, before: Marks, after: Marks, states: Tables) -> tuple[Tables, Tables]:
+        marked = wm.with_watermark(batch, list(ARRIVAL), "ts_ms", delay_ms, carried_max=before.event_ms)
+        in_time = marked.where(MATCHED).where("watermark IS NULL OR ts_ms > watermark").withColumn("rising", F.lit(None).cast("boolean"))
+        rows = states["readings"].unionByName(in_time.select(*states["readings"].columns))
+        reached = after.passed(F.col("ts_ms"), delay_ms)
+        flagged = _flagged(rows.where(reached))
+        context = last_rows(flagged, "sensor_id", TIME_ORDER, 1).unionByName(
+            last_rows(flagged.where("rising"), "sensor_id", TIME_ORDER, n - 1)).distinct()
+        return {"matches": _runs(flagged, n)}, {"readings": rows.where(~reached).unionByName(context)}
+
+    return run_carrying(readings, "ts_ms", "arrived_at", {"readings": HELD_TEMPERATURES}, step, out, checkpoint, every_ms=every_ms)
+
+
+def _flagged(rows: DataFrame) -> DataFrame:
+    """Readings kept from earlier keep their flag: what came before them is gone."""
+    compared = patterns.non_decreasing_flag(rows, "sensor_id", TIME_ORDER, "temperature")
+    return compared.withColumn("rising", F.coalesce("rising", "qualifies")).select(*rows.columns)
+
+
+def _runs(flagged: DataFrame, n: int) -> DataFrame:
+    found = patterns.pattern_matches(flagged, "sensor_id", TIME_ORDER, ["seq"], n=n, flag_col="rising")
+    return found.select("sensor_id", F.col("seqs")[0].alias("first_seq"), "seqs")
+
+
+def rising_runs(spark: SparkSession, out: str, n: int = 3) -> DataFrame:
+    """All matches published so far, and those with readings that the watermark has not reached."""
+    return batch_outputs(spark, out, "matches", RISING_RUNS).unionByName(_runs(_flagged(carried(spark, out, "readings", HELD_TEMPERATURES)), n))
+
+
 # ------------------------------------------------------------ sums and alerts
 
 OPEN_SUMS = "sensor_id string, window_start bigint, window_end bigint, level_sum bigint, first struct<received_at:timestamp,seq:bigint,ts_ms:bigint>"

@@ -23,7 +23,6 @@ from pyspark.sql.streaming.stateful_processor import (
 from sluice.session import ROCKSDB_PROVIDER
 
 ALERT_SCHEMA = "sensor_id string, armed_at bigint, fired_at bigint"
-MATCH_SCHEMA = "sensor_id string, first_seq bigint, seqs array<bigint>"
 TAGGED_SCHEMA = "sensor_id string, tag string, ts_ms bigint, level int"
 
 
@@ -97,66 +96,6 @@ class RiseTimerProcessor(StatefulProcessor):
         pass
 
 
-class RisingRunProcessor(StatefulProcessor):
-    """Event-time pattern matching per sensor: runs of ``n`` successive
-    non-decreasing temperatures, gaps and overlaps allowed.
-
-    Rows arrive out of order; they are buffered in list state and released in
-    ``(ts_ms, seq)`` order once the watermark has passed them (an event-time
-    timer per buffered time). Rows behind the watermark never reach the
-    processor. State keeps the previous released temperature and the last
-    ``n - 1`` qualifying rows, so it is bounded by the rows not yet released."""
-
-    def __init__(self, n: int = 3):
-        self.n = n
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", "seq bigint, ts_ms bigint, temperature double")
-        self.prev = handle.getValueState("prev", "temperature double")
-        self.recent = handle.getValueState("recent", "seqs array<bigint>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        entries = [(int(s), int(t), float(v)) for s, t, v in zip(batch["seq"], batch["ts_ms"], batch["temperature"])]
-        if entries:
-            self.buffer.appendList(entries)
-            for t in sorted({e[1] for e in entries}):
-                self.handle.registerTimer(t)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
-        held = list(self.buffer.get()) if self.buffer.exists() else []
-        ready = sorted((e for e in held if e[1] <= watermark), key=lambda e: (e[1], e[0]))
-        if not ready:
-            return
-        keep = [e for e in held if e[1] > watermark]
-        if keep:
-            self.buffer.put(keep)
-        else:
-            self.buffer.clear()
-        prev = self.prev.get()[0] if self.prev.exists() else None
-        recent = list(self.recent.get()[0]) if self.recent.exists() else []
-        seqs = np.array([e[0] for e in ready], dtype="int64")
-        temps = np.array([e[2] for e in ready], dtype="float64")
-        before = np.concatenate([[np.nan if prev is None else prev], temps[:-1]])
-        with np.errstate(invalid="ignore"):
-            ok = ~np.isnan(before) & ~np.isnan(temps) & (temps >= before)
-        chain = np.concatenate([np.array(recent, dtype="int64"), seqs[ok]])
-        starts = len(chain) - self.n + 1
-        matches = [chain[i:i + self.n].tolist() for i in range(max(0, len(recent) - self.n + 1), max(0, starts))]
-        self.prev.update((float(temps[-1]),))
-        self.recent.update((chain[-(self.n - 1):].tolist(),))
-        if matches:
-            yield pd.DataFrame({"sensor_id": [key[0]] * len(matches), "first_seq": [m[0] for m in matches],
-                                "seqs": matches})
-
-    def close(self) -> None:
-        pass
-
-
 class LevelChangeProcessor(StatefulProcessor):
     """Example keyed process with tagged outputs: each reading is tagged
     ``rise``, ``drop`` or ``same`` against the sensor's previous level (state),

@@ -76,3 +76,14 @@ def test_alerts_are_raised_during_the_stream(spark, tmp_path):
     raised = published(spark, out, "alerts", live.RISE_ALERTS, ["sensor_id"])
     assert raised == {1: [("a",)], 2: [("c",)]}
     assert live.carried(spark, out, "levels", live.HELD_LEVELS).count() == 4  # two for "b", whose rises are even
+
+
+def test_runs_are_matched_across_deliveries_in_event_time(spark, tmp_path):
+    # Values 1, 2, 3, 0, 4, 5 at seconds 0 to 5, delivered out of order; "b" only moves the watermark on.
+    deliveries = [[("a", 3.0, 2000), ("a", 1.0, 0), ("a", 2.0, 1000), ("a", 0.0, 3000)], [("b", 9.0, 6500)],
+                  [("a", 5.0, 5000), ("a", 4.0, 4000), ("a", 7.0, 1500)], [("b", 8.0, 60000)]]
+    out = str(tmp_path / "out")
+    live.match_rising_runs(deliver(spark, str(tmp_path / "in"), "readings", deliveries), out, str(tmp_path / "ck"))
+    assert published(spark, out, "matches", live.RISING_RUNS, ["seqs"]) == {3: [([0, 6, 5],), ([2, 0, 6],)]}
+    held = live.carried(spark, out, "readings", live.HELD_TEMPERATURES).where("sensor_id = 'a'")
+    assert sorted(r.ts_ms for r in held.collect()) == [4000, 5000]

@@ -4,7 +4,7 @@ state handle, so their rules can be checked without running a query."""
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
-from sluice.streaming.stateful import LevelChangeProcessor, RiseTimerProcessor, RisingRunProcessor
+from sluice.streaming.stateful import LevelChangeProcessor, RiseTimerProcessor
 
 
 class _Value:
@@ -24,26 +24,6 @@ class _Value:
         self.value = None
 
 
-class _List:
-    def __init__(self):
-        self.items = []
-
-    def exists(self):
-        return bool(self.items)
-
-    def get(self):
-        return iter(self.items)
-
-    def put(self, items):
-        self.items = list(items)
-
-    def appendList(self, items):
-        self.items.extend(items)
-
-    def clear(self):
-        self.items = []
-
-
 class _Handle:
     def __init__(self):
         self.timers = set()
@@ -51,9 +31,6 @@ class _Handle:
     def getValueState(self, name, schema, ttl=None):
         return _Value()
 
-    def getListState(self, name, schema, ttl=None):
-        return _List()
-
     def registerTimer(self, ms):
         self.timers.add(ms)
 
@@ -86,19 +63,6 @@ def test_rise_timer_toggles_per_rise():
     assert fired[0].to_dict("records") == [{"sensor_id": "s", "armed_at": 4_000, "fired_at": 14_000}]
 
 
-def test_rising_runs_release_in_event_time_order():
-    proc, handle = RisingRunProcessor(3), _Handle()
-    proc.init(handle)
-    # Out-of-order arrival: values 1, 2, 3, 0, 4, 5 at times 0..5 arrive shuffled.
-    batch = pd.DataFrame({"seq": [3, 1, 6, 2, 5, 4], "ts_ms": [2, 0, 5, 1, 4, 3],
-                          "temperature": [3.0, 1.0, 5.0, 2.0, 4.0, 0.0]})
-    list(proc.handleInputRows(("s",), iter([batch]), TimerValues(-1, -1)))
-    out = list(proc.handleExpiredTimer(("s",), TimerValues(-1, 3), ExpiredTimerInfo(3)))
-    assert [m for df in out for m in df["seqs"]] == []
-    out = list(proc.handleExpiredTimer(("s",), TimerValues(-1, 10), ExpiredTimerInfo(5)))
-    assert [m for df in out for m in df["seqs"]] == [[2, 3, 5], [3, 5, 6]]
-
-
 def test_level_tags_against_previous_level():
     proc, handle = LevelChangeProcessor(idle_ms=10_000), _Handle()
     proc.init(handle)

@@ -14,7 +14,7 @@ from sluice.plans import readings as R
 from sluice.plans import streams as S
 from sluice.plans.user_code import STATISTICS_SCHEMA, median_and_spread_per_window
 from sluice.sources.tables import SCHEMAS, read_table, stream_table
-from sluice.streaming import jobs, live, stateful
+from sluice.streaming import jobs, live, seen
 from tests.helpers import assert_matches_sql
 
 
@@ -74,6 +74,34 @@ def test_changelog_stream_drops_copies_across_batches(spark, odd, tmp_path):
     assert _same(got.select(*expected.columns), expected)
 
 
+def test_captured_messages_count_once_however_late_a_copy_comes(spark, tmp_path):
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    os.makedirs(src)
+    # Made-up messages: offset 1 comes again after messages that lie on another shelf of offsets.
+    far = 3 * jobs.OFFSETS_PER_SHELF
+    value = '{"op": "c", "source": {"db": "test", "table": "orders"}, "after": {"id": 1}}'
+    for i, offsets in enumerate([[1, 2, 2], [far, far + 1], [1, far + 1, 3]]):
+        frame = spark.createDataFrame([(o, None, value) for o in offsets], "msg_offset bigint, received_at timestamp, value string")
+        path = os.path.join(src, f"{i}.parquet")
+        pq.write_table(frame.toArrow(), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        if i != 1:  # the second delivery waits for a restart
+            jobs.capture_json(stream_table(spark, src, "change_json", max_files_per_trigger=1), out, ck, ["test"], ["test.orders"])
+    found = spark.read.parquet(out).select("batch", "msg_offset").collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (0, 2), (1, far), (1, far + 1), (2, 3)]
+
+
+def test_a_repeated_micro_batch_does_not_find_its_own_keys(spark, tmp_path):
+    index = str(tmp_path / "index")
+    rows = spark.createDataFrame([(5, 0), (6, 0)], "pos bigint, __shelf bigint")
+    assert seen.seen_before(rows, 0, ["pos"], "pos", index) is None
+    for batch, pos in ((0, 5), (1, 6), (1, 900)):
+        spark.createDataFrame([(pos, 0, batch)], "pos bigint, __shelf bigint, __batch bigint").write.mode("append").partitionBy(
+            "__shelf", "__batch").parquet(index)
+    assert [r.pos for r in seen.seen_before(rows, 1, ["pos"], "pos", index).collect()] == [5]
+    assert sorted(r.pos for r in seen.seen_before(rows, 2, ["pos"], "pos", index).collect()) == [5, 6]
+
+
 def test_streaming_delete_sign_equals_batch(spark, sf0001):
     assert _same(S.streaming_delete_sign_replication(spark, sf0001), C.cdc_delete_sign(spark, sf0001))
 
@@ -118,6 +146,7 @@ def read_statistics(spark, out):
     ("record_lines", ["received_at", "seq"], live.publish_revised_averages, live.revised_averages, S.REVISED_WINDOW_AVERAGES_SQL),
     ("readings", ["arrived_at", "seq"], apply_statistics, read_statistics, R.ON_TIME_WINDOW_STATS_SQL),
     ("code_lines", ["received_at", "seq"], jobs.summarize_codes, S.code_summaries, S.LIVE_CODE_SUMMARIES_SQL),
+    ("readings", ["arrived_at", "seq"], live.match_rising_runs, live.rising_runs, S.LIVE_RISING_RUNS_SQL),
 ])
 def test_live_jobs_do_not_depend_on_cuts_or_stops(spark, odd, tmp_path, table, order, job, read, sql):
     files = _slices(spark, read_table(spark, odd, table), str(tmp_path / "all"), table, order, 4)
@@ -185,28 +214,6 @@ def test_replication_resumes_after_a_stop(spark, sf0001, tmp_path, monkeypatch):
     assert len(calls) == 5
 
 
-def test_pattern_stream_on_example(spark, tmp_path):
-    # The five-reading example, shifted away from the epoch, and a far later
-    # reading that moves the watermark past them.
-    base = 1_000_000
-    rows = [(1, "sensor01", base + 0, 20.0), (2, "sensor01", base + 1000, 19.0), (3, "sensor01", base + 1010, 31.0),
-            (4, "sensor01", base + 1020, 31.0), (5, "sensor01", base + 1030, 32.0), (6, "other", base + 60000, 1.0)]
-    df = spark.createDataFrame(rows, "seq bigint, sensor_id string, ts_ms bigint, temperature double")
-    src = str(tmp_path / "src")
-    os.makedirs(src)
-    for i, part in enumerate([df.where("seq <= 5"), df.where("seq = 6")]):
-        path = os.path.join(src, f"p{i}.parquet")
-        pq.write_table(part.toArrow(), path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", "1").parquet(src)
-    stream = stream.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", "3 seconds")
-    matches = stateful.keyed_process(stream, "sensor_id", stateful.RisingRunProcessor(3), stateful.MATCH_SCHEMA,
-                                     time_mode="EventTime")
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    jobs.file_sink(matches, out, ck)
-    assert [r.seqs for r in spark.read.parquet(out).collect()] == [[3, 4, 5]]
-
-
 @pytest.mark.parametrize("job", [S.streaming_tumbling_avg, S.restartable_window_aggregation])
 def test_closed_windows_match_batch_windows(spark, sf0001, job):
     # The table arrives as one micro-batch, so no row is late and every window

@@ -40,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents chosen to meet the mixture's weights, each once. Rows without an id cannot be chosen."""
+    """Documents chosen to meet the mixture's weights, each once. Rows without an id stay."""
     chosen = choose_mixture(docs, mixing_levels(), mixture_weights(), share=MIXTURE_SHARE, max_epochs=1, seed=17)
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

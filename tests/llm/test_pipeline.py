@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 from sluice.llm.exact_dedup import equal_texts
@@ -27,3 +29,11 @@ def test_empty_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0, name
+
+
+def test_the_mixture_keeps_rows_without_an_id(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
+    kept = corpus_pipeline.balance_sources(spark, docs.unionByName(nameless), sf0001)
+    assert kept.filter("doc_id IS NULL").count() == docs.count()
+    assert 0 < kept.filter("doc_id IS NOT NULL").count() <= docs.count()

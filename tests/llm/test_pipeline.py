@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-
 from sluice.llm.exact_dedup import equal_texts
 
 

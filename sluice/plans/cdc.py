@@ -200,9 +200,9 @@ def idempotent_load(spark: SparkSession, folder: str, batch_changes: int = 1_000
 def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | None = None) -> DataFrame:
     """Merge the change log into the target one log file at a time.
 
-    The log is split by file in one pass; each file is then one labelled load. A run on
-    the same target skips files that were merged, and repeats one whose load had not
-    been committed when an earlier run stopped."""
+    The log is split by file in one pass; each file is then one labelled load, committed
+    in log order. A run on the same target skips files that were merged, and repeats those
+    whose load had not been committed when an earlier run stopped."""
     target = LoadTarget(spark, target_path or fresh_dir(spark, "order-merge"), TARGET_SCHEMA)
     target.load(upsert_load_rows(cdc.snapshot_feed(read_table(spark, folder, "order_snapshot"))), "snapshot")
     changes = read_table(spark, folder, "order_changes")
@@ -210,9 +210,12 @@ def incremental_cdc_merge(spark: SparkSession, folder: str, target_path: str | N
     changes.repartition("source_file", F.pmod(F.col("source_pos"), F.lit(8))).write.partitionBy("source_file").parquet(split)
     by_file = spark.read.schema(changes.schema).parquet(split)
     # The log files, in log order; one row per file name.
-    for name in sorted(r.source_file for r in by_file.select("source_file").distinct().collect()):
-        part = by_file.where(F.col("source_file") == name)
-        target.load(upsert_load_rows(cdc.change_feed(part, distinct=False)), f"log-{name}")
+    names = {f"log-{r.source_file}": r.source_file for r in by_file.select("source_file").distinct().orderBy("source_file").collect()}
+
+    def changes_in_file(label: str) -> DataFrame:
+        return upsert_load_rows(cdc.change_feed(by_file.where(F.col("source_file") == names[label]), distinct=False))
+
+    target.load_series(list(names), changes_in_file)
     return target.current().select(*TARGET_COLUMNS)
 
 

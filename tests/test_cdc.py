@@ -2,6 +2,7 @@
 changelog, and the laws that tie the jobs together."""
 
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,41 @@ def test_many_loads_leave_few_to_read(spark, tmp_path, fmt):
     assert not again.load(rows, "batch-3") and [r.product_name for r in again.current().collect()] == ["v11", "v11"]
 
 
+def _one_key(spark, n):
+    return spark.range(1).selectExpr("id", f"'v{n}' AS product_name", "timestamp_ntz'2026-03-01' AS create_time",
+                                     "0 AS delete_sign", "'log' AS file", f"{n}L AS pos", "0 AS row_in_event")
+
+
+def test_loads_are_folded_without_rewriting_the_first_each_time(spark, tmp_path):
+    target = LoadTarget(spark, str(tmp_path / "t"), C.TARGET_SCHEMA, max_loads=3)
+    target.load(_one_key(spark, 0).withColumn("id", F.lit(7)), "snapshot")
+    for n in range(1, 12):
+        target.load(_one_key(spark, n), f"batch-{n}")
+        live = LoadTarget(spark, target.path, C.TARGET_SCHEMA)._live_labels()
+        assert live[0] == "snapshot" and len(live) <= 3
+        assert {r.id: r.product_name for r in target.current().collect()} == {7: "v0", 0: f"v{n}"}
+
+
+def test_a_series_writes_loads_together_and_commits_them_in_order(spark, tmp_path):
+    target = LoadTarget(spark, str(tmp_path / "t"), C.TARGET_SCHEMA)
+    both, broken = threading.Barrier(2, timeout=60), {"3"}
+
+    def rows(label):
+        if label in broken:
+            raise ValueError("made-up fault")
+        if label in ("1", "2"):
+            both.wait()  # passes only while the other load is under way too
+        return _one_key(spark, int(label))
+
+    with pytest.raises(ValueError):
+        target.load_series(["1", "2", "3", "4"], rows)
+    assert [c.label for c in target._commits()] == ["1", "2"]
+    broken.clear()
+    target.load_series(["1", "2", "3", "4"], rows)
+    assert [c.label for c in target._commits()] == ["1", "2", "3", "4"]
+    assert [r.product_name for r in target.current().collect()] == ["v4"]
+
+
 def test_merge_survives_a_stop_between_write_and_commit(spark, odd, tmp_path, monkeypatch):
     path = str(tmp_path / "merge")
     commit = LoadTarget._commit

order_history: follow each order in one shuffle, and only busy ones in chunks

Symptom: order_history shuffled 347 MB for 22 MB of tables and ran the step that drops copies several times over.
Evidence: The plan cut every order's changes into chunks of log, so nearly every row got its own chunk summary; those were shuffled and joined back twice, each time from a new scan of the log.
Fix: Changes are shuffled once by order. A sketch of fixed size finds the orders with very many changes, and only these are still cut into chunks and get summaries. Images that a change replaced are no longer carried along.
Effect: at 1 GB of input CPU 628 -> 285 s, shuffle 3.55 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 117 MB; at 6 GB of input CPU 2205 -> 696 s, shuffle 21.67 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 624 -> 418 s, shuffle 3.92 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.44 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 235 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import millis_from_ntz, ntz_from_millis
 from sluice.operators.sequence import CHUNK, with_next, with_previous
+from sluice.session import default_buckets
 
 POSITION = ["file", "pos", "row_in_event"]
 ENVELOPE_KEY = ["source_db", "source_table", "source_file", "source_pos", "source_row"]
@@ -148,23 +149,40 @@ def removed_keys(feed: DataFrame) -> DataFrame:
 
 
 LOG_CHUNK_BITS = 26  # 64 MB of log
+FEW_CHANGES = 100_000  # about 10 MB, which one task follows in less than a second
+MOST_BUSY_KEYS = 10_000
 
 
-def versions(feed: DataFrame) -> DataFrame:
+def busy_keys(feed: DataFrame) -> list[int]:
+    """Keys with so many changes that following one of them would take up a good part of a task.
+
+    They are found by a sketch of fixed size, in one pass over the keys of the log and without
+    a shuffle of rows. ``feed`` may hold copies."""
+    most = min(default_buckets(feed.sparkSession), MOST_BUSY_KEYS)
+    key = F.when(F.col("op") == "d", F.col("before_id")).otherwise(F.col("after_id"))
+    keys = feed.where(F.col("op") != "r").select(key.alias("id"))
+    rows, top = keys.agg(F.count(F.lit(1)), F.expr(f"approx_top_k(id, {most}, {MOST_BUSY_KEYS})")).first()
+    return [k.item for k in top or [] if k.item is not None and k["count"] > max(FEW_CHANGES, rows / most)]
+
+
+def versions(feed: DataFrame, busy: list[int]) -> DataFrame:
     """Every version of every key: its image, the position and commit time that opened it
     (``valid_from``) and the commit time that ended it (``valid_to``, null while open).
 
-    A change that repeats the open version's image opens none. Keys are followed through
-    the log in chunks of its positions, so a key that changes all the time is spread over
-    tasks. ``feed`` must hold each envelope once."""
-    eff = effects(feed).where(F.col("id").isNotNull()).withColumn("state", F.struct("kind", "product_name", "create_time"))
-    eff = eff.withColumn(CHUNK, F.struct("file", F.shiftright("pos", LOG_CHUNK_BITS).alias("part")))
-    x = with_previous(eff, "id", POSITION, "state", "before")
-    # A key's version is open exactly when its previous effect set an image.
-    kept = x.where((F.col("kind") != SET) | ~F.col("state").eqNullSafe(F.col("before")))
-    ended = with_next(kept, "id", POSITION, "ts_ms", "valid_to")
-    return ended.where(F.col("kind") == SET).select(
-        "id", *POSITION, "product_name", "create_time", F.col("ts_ms").alias("valid_from"), "valid_to")
+    A change that repeats the open version's image opens none. Rows are shuffled once, by key.
+    Only ``busy`` keys are followed through the log in chunks of its positions, so that they are
+    spread over tasks. ``feed`` must hold each envelope once."""
+    # What a change replaced or deleted is no part of a version: its image needn't be read or shuffled.
+    feed = feed.withColumns({"before_product_name": F.lit(None).cast("string"), "before_create_time": F.lit(None).cast("bigint")})
+    image = F.when(F.col("kind") == SET, F.struct("product_name", "create_time"))
+    is_busy = F.col("id").isin(busy)
+    chunk = F.when(is_busy, F.struct("file", F.shiftright("pos", LOG_CHUNK_BITS).alias("part")))
+    eff = effects(feed).where(F.col("id").isNotNull()).select("id", *POSITION, "ts_ms", image.alias("open"), chunk.alias(CHUNK))
+    x = with_previous(eff, "id", POSITION, "open", "before", cut=is_busy)
+    kept = x.where(F.col("open").isNull() | ~F.col("open").eqNullSafe(F.col("before")))
+    ended = with_next(kept, "id", POSITION, "ts_ms", "valid_to", cut=is_busy)
+    return ended.where(F.col("open").isNotNull()).select(
+        "id", *POSITION, "open.product_name", "open.create_time", F.col("ts_ms").alias("valid_from"), "valid_to")
 
 
 def as_typed_target(state: DataFrame) -> DataFrame:

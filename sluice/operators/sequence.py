@@ -37,7 +37,7 @@ def chunk_of(time_col: str, chunk_ms: int) -> Column:
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], value: str, out_col: str,
-                  chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                  chunk_ms: int = DEFAULT_CHUNK_MS, cut: Column | None = None) -> DataFrame:
     """Add ``out_col``, the previous row's ``value`` of the same key, with one
     shuffle of the rows by ``(key, chunk)``.
 
@@ -46,7 +46,8 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, out_col
     joined back on ``(key, chunk)``. The result keeps ``__chunk`` and
     ``__rn`` (the row's rank in its chunk) and stays partitioned by
     ``(key, chunk)``, so windows on the same key and chunk need no new shuffle.
-    Rows that already carry ``__chunk`` keep it, and their partitioning.
+    Rows that already carry ``__chunk`` keep it, and their partitioning. ``cut`` tells
+    which rows have a key of several chunks (by default any may): only those get a summary.
     """
     x = df if CHUNK in df.columns else df.withColumn(CHUNK, chunk_of(order[0], chunk_ms))
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
@@ -56,21 +57,22 @@ def with_previous(df: DataFrame, key: str, order: list[str], value: str, out_col
         .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull())
     )
     # The chunk's last row is known in the same window pass: no second scan.
-    last = x.where("__is_last").select(key, CHUNK, F.col(value).alias("__last"))
+    last = (x if cut is None else x.where(cut)).where("__is_last").select(key, CHUNK, F.col(value).alias("__last"))
     carry = last.select(key, CHUNK, F.lag("__last").over(Window.partitionBy(key).orderBy(CHUNK)).alias("__carry"))
     y = x.join(carry, [key, CHUNK], "left").drop("__is_last")
     prev = F.when(F.col(_RN) == 1, F.col("__carry")).otherwise(F.col("__lag"))
     return y.withColumn(out_col, prev).drop("__lag", "__carry")
 
 
-def with_next(events: DataFrame, key: str, order: list[str], value: str, out_col: str) -> DataFrame:
+def with_next(events: DataFrame, key: str, order: list[str], value: str, out_col: str, cut: Column | None = None) -> DataFrame:
     """Add ``out_col``, the next row's ``value`` of the same key, to rows that carry
     ``__chunk``: a ``lead`` within the chunk, and at a chunk's end the first value of
-    the key's next chunk that has rows, from a per-chunk summary."""
+    the key's next chunk that has rows, from a per-chunk summary (of the keys that are
+    ``cut``, as in ``with_previous``)."""
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
     held = F.struct(F.col(value).alias("v"))
     ranked = events.withColumn("__lead", F.lead(held).over(w))
-    firsts = ranked.groupBy(key, CHUNK).agg(F.min_by(held, F.struct(*order)).alias("__first"))
+    firsts = (ranked if cut is None else ranked.where(cut)).groupBy(key, CHUNK).agg(F.min_by(held, F.struct(*order)).alias("__first"))
     after = firsts.select(key, CHUNK, F.lead("__first").over(Window.partitionBy(key).orderBy(CHUNK)).alias("__after"))
     return ranked.join(after, [key, CHUNK], "left").withColumn(
         out_col, F.coalesce(F.col("__lead"), F.col("__after"))["v"]).drop("__lead", "__after")

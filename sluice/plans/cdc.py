@@ -102,7 +102,8 @@ def cdc_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each order, with the time it became valid and the time it ended."""
-    return cdc.as_typed_target(cdc.versions(order_feed(spark, folder)))
+    busy = cdc.busy_keys(order_feed(spark, folder, distinct=False))
+    return cdc.as_typed_target(cdc.versions(order_feed(spark, folder), busy))
 
 
 def stale_warehouse_orders(spark: SparkSession, folder: str) -> DataFrame:

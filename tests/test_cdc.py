@@ -2,6 +2,7 @@
 changelog, and the laws that tie the jobs together."""
 
 import json
+import random
 import threading
 
 import pytest
@@ -217,3 +218,52 @@ def test_a_text_key_does_not_stop_replication(spark, tmp_path):
     feed = spark.createDataFrame(rows, "msg_offset bigint, value string").withColumn("received_at", F.current_timestamp())
     feed.write.parquet(str(tmp_path / "change_json.parquet"))
     assert [r.id for r in C.multi_table_replication(spark, str(tmp_path)).collect()] == [8]
+
+
+def _made_up_log(spark):
+    """Five orders over two log files, made up for the test. Order 1 changes all the time, takes its number
+    from order 2 once and is deleted and inserted again; some changes have no number or repeat the last image."""
+    rng = random.Random(5)
+    rows, at = [("", 0, 0, "r", None, None, None, None, k, "n0", 0) for k in (1, 2, 3)], 0
+    for i in range(600):
+        at += rng.choice([10, 1 << 24])
+        place = (f"log.{1 + i // 300}", at, i % 2)
+        key, name = rng.choice([1, 1, 1, 1, 2, 3, 4, 5, None]), rng.choice(["a", "b", None])
+        op = rng.choice("cuuuud")
+        before = (None, None, None) if op == "c" else (rng.choice([key, key, key, 2]), "old", 5)
+        after = (None, None, None) if op == "d" else (key, name, rng.choice([5, None]))
+        rows.append((*place, op, 1000 + i, *before, *after))
+    return rows, spark.createDataFrame(rows, "file string, pos bigint, row_in_event int, op string, ts_ms bigint, before_id bigint, "
+                                       "before_product_name string, before_create_time bigint, after_id bigint, "
+                                       "after_product_name string, after_create_time bigint")
+
+
+def _replayed_versions(rows):
+    done, still_open = [], {}
+
+    def end(key, at):
+        if key in still_open:
+            done.append((*still_open.pop(key), at))
+
+    for file, pos, row, op, ts, before_id, _, _, after_id, name, created in sorted(rows, key=lambda r: r[:3]):
+        if op == "d" or (op == "u" and before_id != after_id):
+            end(before_id, ts)
+        if op != "d" and after_id is not None and still_open.get(after_id, ())[4:6] != (name, created):
+            end(after_id, ts)
+            still_open[after_id] = (after_id, file, pos, row, name, created, ts)
+    return sorted([*done, *((*v, None) for v in still_open.values())], key=str)
+
+
+@pytest.mark.parametrize("busy", [[], [1], [1, 2, 9]])
+def test_versions_are_the_same_whichever_orders_are_busy(spark, busy):
+    rows, feed = _made_up_log(spark)
+    got = [tuple(r) for r in cdc.versions(feed, busy).collect()]
+    assert sorted(got, key=str) == _replayed_versions(rows)
+
+
+def test_busy_orders_are_found_by_their_changes(spark, monkeypatch):
+    _, feed = _made_up_log(spark)
+    assert cdc.busy_keys(feed) == []  # few changes, however uneven
+    monkeypatch.setattr(cdc, "FEW_CHANGES", 100)
+    assert cdc.busy_keys(feed) == [1]
+    assert cdc.busy_keys(feed.limit(0)) == []

@@ -62,3 +62,8 @@ def test_per_sensor_jobs_shuffle_readings_by_sensor_and_chunk(spark, sf0001):
         # Readings leave their scan only through a shuffle keyed by sensor and chunk.
         exchange = _first_exchange_above(lines, i)
         assert exchange is not None and "__chunk" in exchange, exchange
+
+
+def test_order_history_shuffles_changes_once_for_copies_and_once_by_order(spark, sf0001):
+    shuffled = re.findall(r"Exchange hashpartitioning\((\w+)", _plan(C.order_history(spark, sf0001)))
+    assert sorted(shuffled) == ["id", "source_pos"]

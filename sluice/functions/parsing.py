water_level_sums_with_alerts: read each number of a line with one pattern

Symptom: water_level_sums_with_alerts took 3633 CPU seconds a GB, most of it in the stages that parse lines.
Evidence: Integer parsing named its text twice, with a trim and a match each time, and Spark computes an expression in a filter anew wherever it occurs. Finding arrival ranges parsed all lines too, only to leave out bad ones.
Fix: One pattern trims, checks and takes the digits. Bad lines go through the watermark without a time and are dropped after it, so the pass over arrival times parses no numbers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 897 -> 429 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 248 -> 248 MB; at 6 GB of input CPU 2324 -> 1206 s, shuffle 1.51 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 699 -> 487 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 248 -> 248 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Surrounding white space allowed around numbers: space, tab, line breaks
 # (a trailing carriage return included), vertical tab and form feed.
 _TRIM = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*\z"
 _DOUBLE = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 
 # Characters other than ASCII letters, digits and underscore split code/time lines.
@@ -26,9 +26,10 @@ def trim_ws(c: Column) -> Column:
 
 def parse_integer(c: Column, type_name: str = "bigint") -> Column:
     """Decimal integer with optional sign and surrounding white space; null when
-    the text is not an integer or does not fit ``type_name``."""
-    t = trim_ws(c)
-    return F.when(t.rlike(_INTEGER), t.try_cast(type_name))
+    the text is not an integer or does not fit ``type_name``.
+
+    The text is named once here: filters compute an expression anew each time it occurs."""
+    return F.regexp_extract(c, _INTEGER, 1).try_cast(type_name)
 
 
 def parse_double(c: Column) -> Column:

@@ -156,10 +156,12 @@ def water_level_sums_with_alerts(spark: SparkSession, folder: str) -> DataFrame:
     parsed = ingest.parse_water_levels(lines)
     bad = parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
     rows = parsed.where(F.col("reason").isNull()).select("seq", "received_at", "sensor_id", "ts_ms", "level")
-    tagged = wm.lateness(rows, ["received_at", "seq"], "ts_ms", size_ms=5000, delay_ms=2000)
-    main = windows.tumbling_sum(tagged.where(~F.col("is_late")), "sensor_id", "ts_ms", "level", 5000,
+    # Bad lines have no time here and are left out after the watermark, so that a pass over arrivals only parses nothing.
+    timed = parsed.select("seq", "received_at", "sensor_id", F.when(F.col("reason").isNull(), F.col("ts_ms")).alias("ts_ms"), "level")
+    tagged = wm.lateness(timed, ["received_at", "seq"], "ts_ms", size_ms=5000, delay_ms=2000)
+    main = windows.tumbling_sum(tagged.where(~F.col("is_late") & F.col("ts_ms").isNotNull()), "sensor_id", "ts_ms", "level", 5000,
                                 ["received_at", "seq"])
-    side = alerts.toggle_alerts(rows, "sensor_id", EVENT_ORDER, "level", hold_ms=HOLD_MS, clock_end=_clock_end(rows))
+    side = alerts.toggle_alerts(rows, "sensor_id", EVENT_ORDER, "level", hold_ms=HOLD_MS, clock_end=_clock_end(timed))
     main, side = _outputs(main, side)
     written = write_outputs({"quarantine": bad, "main": main, "side": side}, fresh_dir(spark, "water-level-outputs"),
                             label_col="output")

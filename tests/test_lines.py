@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.functions.parsing import parse_integer
 from sluice.operators import ingest
 from sluice.operators import watermark as wm
 from sluice.plans import lines as L
@@ -132,3 +133,16 @@ def test_plain_number_text(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(plain_double_text(F.col("x")).alias("t")).collect()]
     assert got == ["21.0", "22.6", "10000000.0", "12345678.5", "0.0001", "NaN", "Infinity", "-Infinity", "-3.25"]
+
+
+# Made-up number texts, corrupted on purpose.
+@pytest.mark.parametrize("text,value", [
+    ("7", 7), ("+07", 7), (" \t-7\r\n", -7), ("2147483647", 2147483647), ("2147483648", None), ("", None), (" ", None), (None, None),
+    ("7.0", None), ("1e3", None), ("7 7", None), ("7\n7", None), ("+ 7", None), ("--7", None), ("7\x00", None), ("7\u0085", None),
+    ("7\u2028", None), ("7\xa0", None), ("\u0667", None)])
+def test_integer_texts(spark, text, value):
+    assert spark.createDataFrame([(text,)], "n string").select(parse_integer(F.col("n"), "int")).first()[0] == value
+
+
+def test_an_integer_reads_its_text_once(spark):
+    assert str(parse_integer(F.col("level_text"))).count("level_text") == 1

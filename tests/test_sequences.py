@@ -9,6 +9,7 @@ from pyspark.sql import Window
 
 from sluice.operators import alerts, patterns, sequence
 from sluice.plans import sequences as S
+from sluice.sources.tables import SCHEMAS
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -132,3 +133,13 @@ def test_small_chunks_match_reference_sql(spark, sf001):
     assert_matches_sql(toggle, sf001, S.TOGGLE_ALERTS_SQL, key=["sensor_id", "armed_at"])
     nodrop = alerts.no_drop_alerts(src, "sensor_id", order, "level", hold_ms=10000, clock_end=end, chunk_ms=300_000)
     assert_matches_sql(nodrop, sf001, S.NO_DROP_ALERTS_SQL, key=["sensor_id", "armed_at"])
+
+
+def test_bad_lines_move_neither_watermark_nor_clock(spark, tmp_path):
+    # Made-up lines; the bad ones claim a far later time.
+    lines = ["a,100,1", "a,900,x", "b,900", "a,101,2", ",,", "a,99999999999999999999,3", "a,102,2"]
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, at + dt.timedelta(seconds=i), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, SCHEMAS["water_lines"]).write.parquet(str(tmp_path / "water_lines.parquet"))
+    got = [tuple(r) for r in S.water_level_sums_with_alerts(spark, str(tmp_path)).collect()]
+    assert got == [("main", "a", 100000, 105000, 5, 100000, None, None)]

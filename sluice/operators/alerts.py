live_water_level_monitoring: compute sums and level changes once per micro-batch

Symptom: live_water_level_monitoring ran 42 stages and shuffled 135 MB for one micro-batch of 700,000 lines.
Evidence: The source was read once, but window sums were computed for the results and again for the state carried on, and each sensor's level changes several times for alerts and once more for the state.
Fix: Sums and level changes are persisted within the micro-batch, used for both results and state, and released at its end. They spill to disk if memory is short.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 491 -> 512 s, shuffle 1.29 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 3.72 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 253 -> 126 MB; at 6 GB of input CPU 1374 -> 1115 s, shuffle 7.60 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 39.62 -> 21.65 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 916 -> 369 MB; with hot keys, at 1 GB of input CPU 487 -> 574 s, shuffle 1.29 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 3.72 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 253 -> 126 MB.

@@ -27,7 +27,11 @@ from pyspark.sql import functions as F
 from sluice.operators.sequence import CHUNK, DEFAULT_CHUNK_MS, with_next, with_previous
 
 
-def _with_changes(df: DataFrame, key: str, order: list[str], level: str, chunk_ms: int) -> DataFrame:
+def with_changes(df: DataFrame, key: str, order: list[str], level: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Rows with a key and a level, and whether each ``is_rise`` or ``is_drop``. A caller that needs both
+    alerts and state finds the changes once and passes them on: rows that already carry them are kept as they are."""
+    if "is_rise" in df.columns:
+        return df
     rows = df.where(F.col(key).isNotNull() & F.col(level).isNotNull())
     p = with_previous(rows, key, order, level, "__before", chunk_ms)
     prev = F.col("__before")
@@ -59,7 +63,7 @@ def toggle_alerts(
 ) -> DataFrame:
     """Alerts under the toggle rule: (key, armed_at, fired_at)."""
     time_col = order[0]
-    rises = _with_changes(df, key, order, level, chunk_ms).where("is_rise")
+    rises = with_changes(df, key, order, level, chunk_ms).where("is_rise")
     w = Window.partitionBy(key, CHUNK).orderBy(*order)
     rises = rises.withColumn("__k", F.row_number().over(w))
     counts = rises.groupBy(key, CHUNK).agg(F.count(F.lit(1)).alias("__n"))
@@ -79,7 +83,7 @@ def toggle_state(df: DataFrame, key: str, order: list[str], level: str, chunk_ms
     last one. An even number is a rise that the next one cancels at once.
     """
     time_col, rest = order
-    changes = _with_changes(df, key, order, level, chunk_ms)
+    changes = with_changes(df, key, order, level, chunk_ms)
     at = F.struct(*order)
     seen = changes.groupBy(key).agg(
         F.count_if("is_rise").alias("__rises"), F.max(F.when(F.col("is_rise"), at)).alias("__at"), F.max_by(level, at).alias(level))
@@ -95,7 +99,7 @@ def no_drop_alerts(
 ) -> DataFrame:
     """Alerts under the no-drop rule: (key, armed_at, fired_at)."""
     time_col = order[0]
-    changes = _with_changes(df, key, order, level, chunk_ms).where("is_rise OR is_drop")
+    changes = with_changes(df, key, order, level, chunk_ms).where("is_rise OR is_drop")
     # A rise opens its segment's timer when the change before it is a drop or absent.
     marked = with_previous(changes, key, order, "is_drop", "__drop_before", chunk_ms)
     before = F.col("__drop_before")

@@ -40,7 +40,7 @@ class Marks:
 
 
 Tables = dict[str, DataFrame]
-Step = Callable[[DataFrame, Marks, Marks, Tables], tuple[Tables, Tables]]
+Step = Callable[[DataFrame, Marks, Marks, Tables], tuple]
 
 
 def _last_marks(spark: SparkSession, out: str, before: int | None = None) -> tuple[int, Marks]:
@@ -66,7 +66,8 @@ def run_carrying(rows: DataFrame, event_col: str, arrival_col: str, states: dict
     """Run ``step`` on every micro-batch, with the tables that the one before carried over.
 
     ``step(batch, before, after, states)`` gets the marks before and after the micro-batch and
-    returns its outputs, written under ``out/batch=<id>/label=<name>``, and the new states. States
+    returns its outputs, written under ``out/batch=<id>/label=<name>``, and the new states. Tables
+    that it persists because both need them follow these two and are released here. States
     alternate between two folders: a micro-batch that is run again after a failure finds
     what it found before and overwrites what it wrote, and old states take no space.
     """
@@ -75,17 +76,19 @@ def run_carrying(rows: DataFrame, event_col: str, arrival_col: str, states: dict
         spark = batch.sparkSession
         last, before = _last_marks(spark, out, batch_id)
         batch = batch.persist()
+        shared: list[DataFrame] = []
         try:
             event, clock = batch.agg(F.max(event_col), F.max(F.unix_micros(arrival_col))).first()
             latest = [max((v for v in pair if v is not None), default=None) for pair in ((before.event_ms, event), (before.clock_us, clock))]
             held = {name: carried(spark, out, name, schema, last) for name, schema in states.items()}
-            outputs, after = step(batch, before, Marks(*latest), held)
+            outputs, after, *shared = step(batch, before, Marks(*latest), held)
             write_outputs(outputs, f"{out}/batch={batch_id}")
             for name, table in after.items():
                 table.write.mode("overwrite").parquet(f"{out}/_carried/{name}/{batch_id % 2}")
             spark.createDataFrame([(batch_id, *latest)], MARKS).coalesce(1).write.mode("overwrite").parquet(f"{out}/_carried/marks/{batch_id % 2}")
         finally:
-            batch.unpersist()
+            for table in (*shared, batch):
+                table.unpersist()
 
     return run(rows.writeStream.foreachBatch(handle), checkpoint, every_ms=every_ms, follow=follow)
 
@@ -257,20 +260,21 @@ def monitor_levels(lines: DataFrame, out: str, checkpoint: str, *, delay_ms: int
         in_time = wm.tag_late(marked, "event_ms", size_ms).where("reason IS NULL AND NOT is_late")
         new = windows.assign_window(in_time, "ts_ms", size_ms).select(
             *WINDOW, F.col("level").cast("bigint").alias("level_sum"), F.struct("received_at", "seq", "ts_ms").alias("first"))
-        sums = states["sums"].unionByName(new).groupBy(*WINDOW).agg(F.sum("level_sum").alias("level_sum"), F.min("first").alias("first"))
+        sums = states["sums"].unionByName(new).groupBy(*WINDOW).agg(F.sum("level_sum").alias("level_sum"), F.min("first").alias("first")).persist()
         closed = after.passed(F.col("window_end") - 1, delay_ms)
 
         levels = batch.where("reason IS NULL").select(
             "sensor_id", F.unix_micros("received_at").alias("clock_us"), "seq", F.col("level").cast("bigint").alias("level"))
-        levels = states["levels"].unionByName(levels)
         order = ["clock_us", "seq"]
-        raised = alerts.toggle_alerts(levels, "sensor_id", order, "level", hold_ms=hold_ms * 1000,
+        changes = alerts.with_changes(states["levels"].unionByName(levels), "sensor_id", order, "level", ARRIVAL_CHUNK_US).persist()
+        raised = alerts.toggle_alerts(changes, "sensor_id", order, "level", hold_ms=hold_ms * 1000,
                                       clock_end=F.lit(after.clock_us), chunk_ms=ARRIVAL_CHUNK_US)
         if before.clock_us is not None:
             raised = raised.where(F.col("fired_at") > before.clock_us)  # the others were raised then
         raised = raised.select("sensor_id", *[F.timestamp_micros(c).alias(c) for c in ("armed_at", "fired_at")])
         outputs = {"sums": _level_sums(sums.where(closed)), "alerts": raised, "quarantine": _bad_lines(batch)}
-        return outputs, {"sums": sums.where(~closed), "levels": alerts.toggle_state(levels, "sensor_id", order, "level", ARRIVAL_CHUNK_US)}
+        after_batch = {"sums": sums.where(~closed), "levels": alerts.toggle_state(changes, "sensor_id", order, "level", ARRIVAL_CHUNK_US)}
+        return outputs, after_batch, sums, changes
 
     return run_carrying(_typed(ingest.parse_water_levels(lines)), "event_ms", "received_at", {"sums": OPEN_SUMS, "levels": HELD_LEVELS},
                         step, out, checkpoint, every_ms=every_ms)

@@ -4,7 +4,9 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from sluice.operators import alerts
 from sluice.plans.user_code import median_and_spread_per_window
 from sluice.sources.tables import SCHEMAS, stream_table
 from sluice.streaming import live
@@ -87,3 +89,22 @@ def test_runs_are_matched_across_deliveries_in_event_time(spark, tmp_path):
     assert published(spark, out, "matches", live.RISING_RUNS, ["seqs"]) == {3: [([0, 6, 5],), ([2, 0, 6],)]}
     held = live.carried(spark, out, "readings", live.HELD_TEMPERATURES).where("sensor_id = 'a'")
     assert sorted(r.ts_ms for r in held.collect()) == [4000, 5000]
+
+
+def test_level_changes_are_found_once_for_alerts_and_state(spark, tmp_path):
+    # Made-up levels: rows without a sensor or level count for nothing, and one row comes twice.
+    rows = [("a", 0, 0, 1), ("a", 5, 1, 3), ("a", 5, 1, 3), ("a", 30, 2, 9), ("b", 7, 3, 4), (None, 8, 4, 5), ("b", 9, 5, None), ("c", 60, 6, 1)]
+    levels = spark.createDataFrame(rows, live.HELD_LEVELS)
+    order = ["clock_us", "seq"]
+    changes = alerts.with_changes(levels, "sensor_id", order, "level", chunk_ms=20)
+    assert alerts.with_changes(changes, "sensor_id", order, "level", chunk_ms=20) is changes
+
+    def found(table):
+        raised = alerts.toggle_alerts(table, "sensor_id", order, "level", hold_ms=10, clock_end=F.lit(60), chunk_ms=20)
+        return sorted(map(tuple, raised.collect())), sorted(map(tuple, alerts.toggle_state(table, "sensor_id", order, "level", 20).collect()))
+
+    assert found(changes) == found(levels)
+    assert found(changes)[0] == [("a", 30, 40), ("b", 7, 17)]
+
+    live.monitor_levels(deliver(spark, str(tmp_path / "in"), "water_lines", [["a,1,5"], ["a,9,6"]]), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()  # what a micro-batch shared is released
